@@ -57,3 +57,23 @@ def euler_leaf_correction(m: Column, gamma: float = 0.5772156649) -> Column:
     return F.when(
         m > 1, F.lit(2.0) * (F.log(m - 1) + F.lit(gamma)) - F.lit(2.0) * (m - 1) / m
     ).otherwise(F.lit(0.0))
+
+
+def join_groups(
+    left: DataFrame, right: DataFrame, on: list[str], how: str = "inner", broadcast: bool = False
+) -> DataFrame:
+    """Equi-join on ``on`` where null equals null (a null group is a group of its own).
+
+    The result keeps the left side's copies of the join columns. ``broadcast``
+    hints the right side; callers set it only for sides of a checked size.
+    """
+    renamed = right.select(
+        *[F.col(c).alias(f"_sg_r_{c}") for c in on], *[F.col(c) for c in right.columns if c not in on]
+    )
+    if broadcast:
+        renamed = F.broadcast(renamed)
+    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_sg_r_{c}"]) for c in on])
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
+        return out
+    return out.drop(*[f"_sg_r_{c}" for c in on])

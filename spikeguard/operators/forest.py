@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spikeguard.functions.columns import uniform
+from spikeguard.functions.columns import join_groups, uniform
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.session import reliable
 
@@ -145,12 +145,10 @@ def group_sizes(rows: DataFrame, spec: ForestSpec) -> DataFrame:
     )
 
 
-def _sizes_side(sizes: DataFrame, n_groups: int | None = None) -> DataFrame:
-    """Broadcast the per-group size table only when its row count is checked to be small."""
+def _small_groups(sizes: DataFrame, n_groups: int | None = None) -> bool:
+    """Whether a per-group table is checked to be small enough to broadcast."""
     n_groups = sizes.count() if n_groups is None else n_groups
-    if n_groups <= MAX_BROADCAST_GROUPS:
-        return F.broadcast(sizes)
-    return sizes
+    return n_groups <= MAX_BROADCAST_GROUPS
 
 
 def _candidates(
@@ -164,7 +162,9 @@ def _candidates(
     g = spec.group_cols
     keys = [F.col(k) for k in spec.key]
     gcols = [F.col(c) for c in g]
-    joined = rows.join(_sizes_side(sizes.select(*g, "_sg_psi", "_sg_tau"), n_groups), on=g, how="inner")
+    joined = join_groups(
+        rows, sizes.select(*g, "_sg_psi", "_sg_tau"), g, "inner", broadcast=_small_groups(sizes, n_groups)
+    )
     exploded = joined.select(
         *g, *spec.key, *spec.feature_cols, "_sg_psi", "_sg_tau",
         F.explode(F.sequence(F.lit(0), F.lit(spec.trees - 1))).alias("tree_id"),
@@ -204,7 +204,7 @@ def _short_groups(samples_or_roots: DataFrame, sizes: DataFrame, spec: ForestSpe
         F.count(F.lit(1)).alias("_sg_trees"), F.min(count_col).alias("_sg_least")
     )
     return (
-        sizes.join(per_group, on=g, how="left")
+        join_groups(sizes, per_group, g, "left")
         .where(
             F.col("_sg_trees").isNull()
             | (F.col("_sg_trees") < spec.trees)
@@ -224,9 +224,9 @@ def exact_samples(rows: DataFrame, spec: ForestSpec) -> DataFrame:
     if short.isEmpty():
         return samples
     redrawn = _top_per_tree(
-        _candidates(rows.join(short, on=g, how="left_semi"), sizes, spec, exhaustive=True), spec
+        _candidates(join_groups(rows, short, g, "left_semi"), sizes, spec, exhaustive=True), spec
     )
-    return samples.join(short, on=g, how="left_anti").unionByName(redrawn)
+    return join_groups(samples, short, g, "left_anti").unionByName(redrawn)
 
 
 # ---------------------------------------------------------------------------- growth
@@ -368,11 +368,11 @@ def fit_forest(df: DataFrame, spec: ForestSpec) -> ForestModel:
     if not short.isEmpty():
         g = spec.group_cols
         redrawn = _top_per_tree(
-            _candidates(rows.join(short, on=g, how="left_semi"), sizes, spec, exhaustive=True, n_groups=n_groups),
+            _candidates(join_groups(rows, short, g, "left_semi"), sizes, spec, exhaustive=True, n_groups=n_groups),
             spec,
         )
         nodes = reliable(
-            nodes.join(short, on=g, how="left_anti").unionByName(grow_forest(redrawn, spec))
+            join_groups(nodes, short, g, "left_anti").unionByName(grow_forest(redrawn, spec))
         )
     rows.unpersist()
     sizes.unpersist()
@@ -382,7 +382,9 @@ def fit_forest(df: DataFrame, spec: ForestSpec) -> ForestModel:
 # --------------------------------------------------------------------------- scoring
 
 
-def _score_batch(pdf: pd.DataFrame, spec: ForestSpec, flat: dict, per_tree: bool) -> pd.DataFrame | None:
+def _score_batch(
+    pdf: pd.DataFrame, spec: ForestSpec, flat: dict, per_tree: bool, prefixes: tuple[int, ...] = ()
+) -> pd.DataFrame | None:
     g = spec.group_cols
     fcols = spec.feature_cols
     outs = []
@@ -399,6 +401,12 @@ def _score_batch(pdf: pd.DataFrame, spec: ForestSpec, flat: dict, per_tree: bool
             rep["tree_id"] = np.tile(np.arange(t, dtype=np.int32), n)
             rep["h"] = h.ravel()
             outs.append(rep)
+        elif prefixes:
+            base = base.copy()
+            running = np.cumsum(h, axis=1)
+            for t in prefixes:
+                base[f"mean_path_{t}"] = running[:, t - 1] / t
+            outs.append(base)
         else:
             base = base.copy()
             base["mean_path"] = h.mean(axis=1)
@@ -408,10 +416,12 @@ def _score_batch(pdf: pd.DataFrame, spec: ForestSpec, flat: dict, per_tree: bool
     return pd.concat(outs, ignore_index=True)
 
 
-def _score_schema(df: DataFrame, spec: ForestSpec, per_tree: bool) -> T.StructType:
+def _score_schema(df: DataFrame, spec: ForestSpec, per_tree: bool, prefixes: tuple[int, ...] = ()) -> T.StructType:
     fields = [f for f in df.schema.fields if f.name not in set(spec.feature_cols)]
     if per_tree:
         extra = [T.StructField("tree_id", T.IntegerType()), T.StructField("h", T.DoubleType())]
+    elif prefixes:
+        extra = [T.StructField(f"mean_path_{t}", T.DoubleType()) for t in prefixes]
     else:
         extra = [T.StructField("mean_path", T.DoubleType())]
     return T.StructType(fields + extra)
@@ -421,9 +431,9 @@ def _empty_like(schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in schema.fields})
 
 
-def _score_broadcast(rows: DataFrame, model: ForestModel, per_tree: bool) -> DataFrame:
+def _score_broadcast(rows: DataFrame, model: ForestModel, per_tree: bool, prefixes: tuple[int, ...] = ()) -> DataFrame:
     spec = model.spec
-    schema = _score_schema(rows, spec, per_tree)
+    schema = _score_schema(rows, spec, per_tree, prefixes)
     # Broadcast plain arrays only: broadcast values are unpickled without this package.
     payload = {
         key: (f.kind, f.feature, f.split, f.terminal, f.max_depth) for key, f in model.flat_forests().items()
@@ -434,17 +444,17 @@ def _score_broadcast(rows: DataFrame, model: ForestModel, per_tree: bool) -> Dat
     def score(batches):
         flat = {key: K.FlatForest(*arrays) for key, arrays in bc.value.items()}
         for pdf in batches:
-            out = _score_batch(pdf, spec, flat, per_tree)
+            out = _score_batch(pdf, spec, flat, per_tree, prefixes)
             if out is not None and len(out):
                 yield out[names]
 
     return rows.mapInPandas(score, schema)
 
 
-def _score_cogroup(rows: DataFrame, model: ForestModel, per_tree: bool) -> DataFrame:
+def _score_cogroup(rows: DataFrame, model: ForestModel, per_tree: bool, prefixes: tuple[int, ...] = ()) -> DataFrame:
     spec = model.spec
     g = spec.group_cols
-    schema = _score_schema(rows, spec, per_tree)
+    schema = _score_schema(rows, spec, per_tree, prefixes)
     names = schema.names
     per_task = float(spec.rows_per_task)
     slices = (
@@ -453,10 +463,10 @@ def _score_cogroup(rows: DataFrame, model: ForestModel, per_tree: bool) -> DataF
         .select(*g, F.greatest(F.lit(1), F.ceil(F.col("_sg_rows") / per_task)).cast("int").alias("_sg_slices"))
     )
     row_hash = F.xxhash64(*[F.col(c) for c in rows.columns if c not in spec.feature_cols])
-    salted_rows = rows.join(slices, on=g, how="inner").withColumn(
+    salted_rows = join_groups(rows, slices, g, "inner").withColumn(
         "_sg_salt", F.pmod(row_hash, F.col("_sg_slices")).cast("int")
     ).drop("_sg_slices")
-    salted_nodes = model.nodes.join(slices, on=g, how="inner").select(
+    salted_nodes = join_groups(model.nodes, slices, g, "inner").select(
         "*", F.explode(F.sequence(F.lit(0), F.col("_sg_slices") - 1)).alias("_sg_salt")
     ).drop("_sg_slices")
     variant = spec.variant
@@ -466,7 +476,7 @@ def _score_cogroup(rows: DataFrame, model: ForestModel, per_tree: bool) -> DataF
             return _empty_like(schema)
         forest = _flatten_pdf(nodes, variant)
         key = tuple(pdf[c].iloc[0] for c in g)
-        out = _score_batch(pdf.drop(columns=["_sg_salt"]), spec, {_norm_key(key): forest}, per_tree)
+        out = _score_batch(pdf.drop(columns=["_sg_salt"]), spec, {_norm_key(key): forest}, per_tree, prefixes)
         return out[names] if out is not None else _empty_like(schema)
 
     return (
@@ -482,9 +492,13 @@ def score_paths(
     per_tree: bool = False,
     strategy: str = "auto",
     keep_group_placeholder: bool = False,
+    prefixes: tuple[int, ...] = (),
 ) -> DataFrame:
     """Append ``mean_path`` (or ``tree_id`` and ``h`` per tree) to every row of ``df``.
 
+    With ``prefixes``, append ``mean_path_<t>`` instead: the mean over the first
+    ``t`` trees, for each ``t`` (a forest of ``t`` trees is a prefix of this one).
+
     Rows whose group has no forest are dropped. ``strategy`` is ``broadcast``,
     ``cogroup`` or ``auto`` (broadcast when the forest fits the byte budget).
     """
@@ -493,9 +507,9 @@ def score_paths(
     if strategy == "auto":
         strategy = "broadcast" if model.forest_bytes() <= spec.broadcast_limit_bytes else "cogroup"
     if strategy == "broadcast":
-        out = _score_broadcast(rows, model, per_tree)
+        out = _score_broadcast(rows, model, per_tree, prefixes)
     elif strategy == "cogroup":
-        out = _score_cogroup(rows, model, per_tree)
+        out = _score_cogroup(rows, model, per_tree, prefixes)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
     return out.drop(GROUP_ALL) if not (spec.by or keep_group_placeholder) else out
