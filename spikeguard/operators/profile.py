@@ -111,7 +111,9 @@ def _bin_bounds(values: DataFrame, keys: list[str], bins: int) -> DataFrame:
 
 
 def _bin_of(value: Column, lo: Column, w: Column, bins: int) -> Column:
-    return F.least(F.floor((value - lo) / w), F.lit(bins - 1)).cast("int")
+    """``floor((x - lo) / w)``, the maximum in the last bin; null for a missing value
+    (``least`` alone would skip the null and answer the last bin)."""
+    return F.when(value.isNotNull(), F.least(F.floor((value - lo) / w), F.lit(bins - 1))).cast("int")
 
 
 def histogram(

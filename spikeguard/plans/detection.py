@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spikeguard.operators.bars import hourly_bars_from_ticks
+from spikeguard.operators import bars as B
 from spikeguard.operators.cleaning import (
     BAR_KEY,
     COPIES,
@@ -151,7 +151,7 @@ def multi_feature_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars built from ticks, scored per symbol on their open price."""
-    bars = hourly_bars_from_ticks(read_ticks(spark, data_dir)).select("symbol", "window_start", "open")
+    bars = B.hourly_bars_from_ticks(read_ticks(spark, data_dir)).select("symbol", "window_start", "open")
     spec = ForestSpec(features=("open",), by=("symbol",), key=("window_start",),
                       trees=FLAGSHIP_TREES, subsample=FLAGSHIP_SUBSAMPLE, seed=SEED)
     _, scored = detect(bars, spec)
