@@ -171,13 +171,33 @@ def _candidates(
     ).withColumn("u", uniform(F.lit(spec.seed), F.lit("sample"), *gcols, F.col("tree_id"), *keys))
     if not exhaustive:
         exploded = exploded.where(F.col("u") < F.col("_sg_tau"))
-    return exploded.drop("_sg_tau")
+    block = (F.col("tree_id") / F.lit(TREES_PER_TASK)).cast("int")
+    return exploded.drop("_sg_tau").withColumn("_sg_block", block)
 
 
-def _top_per_tree(cands: DataFrame, spec: ForestSpec) -> DataFrame:
+def _growth_partitions(spark: SparkSession, n_groups: int, trees: int) -> int:
+    """Partitions for the (group, tree block) shuffle of sampling and growth.
+
+    The rows are few but the per-row work (a sort, then Python tree growth) is
+    heavy, so the count is set from the number of tree blocks and the cluster's
+    parallelism rather than left to byte-based coalescing.
+    """
+    blocks = n_groups * -(-trees // TREES_PER_TASK)
+    return max(1, min(blocks, 4 * spark.sparkContext.defaultParallelism))
+
+
+def _top_per_tree(cands: DataFrame, spec: ForestSpec, partitions: int | None = None) -> DataFrame:
+    """The psi' candidates with the smallest draws per (group, tree).
+
+    Candidates are hash-partitioned on (group, tree block) once; the window and
+    the tree growth that follows both reuse that partitioning.
+    """
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*spec.group_cols, "tree_id").orderBy("u", *spec.key)
+    g = spec.group_cols
+    if partitions is not None:
+        cands = cands.repartition(partitions, *[F.col(c) for c in g], F.col("_sg_block"))
+    w = Window.partitionBy(*g, "_sg_block", "tree_id").orderBy("u", *spec.key)
     return (
         cands.withColumn("_sg_rank", F.row_number().over(w))
         .where(F.col("_sg_rank") <= F.col("_sg_psi"))
@@ -194,7 +214,9 @@ def draw_samples(
     Columns: group columns, key columns, feature columns, ``_sg_psi``, ``tree_id``, ``u``.
     """
     sizes = sizes if sizes is not None else group_sizes(rows, spec)
-    return _top_per_tree(_candidates(rows, sizes, spec, exhaustive=False, n_groups=n_groups), spec)
+    n_groups = sizes.count() if n_groups is None else n_groups
+    parts = _growth_partitions(rows.sparkSession, n_groups, spec.trees)
+    return _top_per_tree(_candidates(rows, sizes, spec, exhaustive=False, n_groups=n_groups), spec, parts)
 
 
 def _short_groups(samples_or_roots: DataFrame, sizes: DataFrame, spec: ForestSpec, count_col: str) -> DataFrame:
@@ -278,10 +300,9 @@ def grow_forest(samples: DataFrame, spec: ForestSpec) -> DataFrame:
     """Grow one tree per (group, tree_id) sample on the executors."""
     types = {f.name: f.dataType for f in samples.schema.fields}
     schema = _node_schema(spec, types)
-    cols = [*spec.group_cols, "tree_id", *spec.feature_cols]
-    block = (F.col("tree_id") / F.lit(TREES_PER_TASK)).cast("int").alias("_sg_block")
+    cols = [*spec.group_cols, "tree_id", *spec.feature_cols, "_sg_block"]
     return (
-        samples.select(*cols, _group_hash(spec).alias("_sg_gh"), block)
+        samples.select(*cols, _group_hash(spec).alias("_sg_gh"))
         .groupBy(*spec.group_cols, "_sg_block")
         .applyInPandas(_grow_fn(spec), schema)
     )
