@@ -77,3 +77,25 @@ def join_groups(
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
         return out
     return out.drop(*[f"_sg_r_{c}" for c in on])
+
+
+# Per-group tables (one row per symbol or per symbol and column) up to this many
+# rows are broadcast to the rows they annotate.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_small(
+    left: DataFrame, right: DataFrame, on: list[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join a per-group table onto rows, broadcasting it when it is checked to be small.
+
+    The small side is persisted and counted first (it is usually an aggregate of
+    the big side, so it is computed once). Up to ``max_rows`` rows it is
+    broadcast and the big side is not shuffled at all, so a hot group never
+    lands in one task; beyond that a shuffle join is used and adaptive execution
+    splits skewed partitions.
+    """
+    from pyspark import StorageLevel
+
+    small = right.persist(StorageLevel.MEMORY_AND_DISK)
+    return join_groups(left, small, on, how, broadcast=small.count() <= max_rows)

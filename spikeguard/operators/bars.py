@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikeguard.functions.columns import join_groups
+from spikeguard.functions.columns import join_small
 from spikeguard.operators.ticks import valid_ticks
 
 # Provider hourly bars open at minute 30 of each hour (14:30, 15:30, ... UTC).
@@ -64,7 +64,7 @@ def trailing_bars(
     """
     valid = valid_ticks(ticks)
     last = valid.groupBy("symbol").agg(F.max("ts").alias("_sg_last"))
-    recent = join_groups(valid, last, ["symbol"], "inner").where(
+    recent = join_small(valid, last, ["symbol"], "inner").where(
         (F.col("ts") > F.col("_sg_last") - F.expr(f"INTERVAL {period}")) & (F.col("ts") <= F.col("_sg_last"))
     )
     return _tick_ohlc(recent.drop("_sg_last"), F.window("ts", width, width, start_offset))

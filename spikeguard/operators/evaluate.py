@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikeguard.functions.columns import join_groups, uniform
+from spikeguard.functions.columns import join_small, uniform
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.operators.forest import ForestSpec, fit_forest, score_paths
 from spikeguard.operators.scoring import label, normalize_and_label, score_rows
@@ -46,7 +46,7 @@ def contamination_baseline(
     src = scored if keys else scored.withColumn("_sg_one", F.lit(0))
     keys = keys or ["_sg_one"]
     cut = src.groupBy(*keys).agg(F.percentile("score", 1.0 - contamination).alias("_sg_cut"))
-    out = join_groups(src, cut, keys, "inner").withColumn(
+    out = join_small(src, cut, keys, "inner").withColumn(
         "baseline_label", F.when(F.col("score") > F.col("_sg_cut"), F.lit(-1)).otherwise(F.lit(1)).cast("int")
     ).drop("_sg_cut")
     return out if by else out.drop("_sg_one")

@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spikeguard.functions.columns import join_groups, uniform
+from spikeguard.functions.columns import join_groups, join_small, uniform
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.session import reliable
 
@@ -484,7 +484,7 @@ def _score_cogroup(rows: DataFrame, model: ForestModel, per_tree: bool, prefixes
         .select(*g, F.greatest(F.lit(1), F.ceil(F.col("_sg_rows") / per_task)).cast("int").alias("_sg_slices"))
     )
     row_hash = F.xxhash64(*[F.col(c) for c in rows.columns if c not in spec.feature_cols])
-    salted_rows = join_groups(rows, slices, g, "inner").withColumn(
+    salted_rows = join_small(rows, slices, g, "inner").withColumn(
         "_sg_salt", F.pmod(row_hash, F.col("_sg_slices")).cast("int")
     ).drop("_sg_slices")
     salted_nodes = join_groups(model.nodes, slices, g, "inner").select(

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spikeguard.functions.columns import join_groups, nan_to_null
+from spikeguard.functions.columns import join_groups, join_small, nan_to_null
 
 QUARTILES = [0.25, 0.5, 0.75]
 DEFAULT_BINS = 20
@@ -126,7 +126,7 @@ def histogram(
     values = long_values(_with_key(df, by), columns, keys + list(ids or []))
     bounds = _bin_bounds(values, keys, bins)
     kc = keys + ["column_name"]
-    binned = join_groups(values, bounds, kc).withColumn("bin", _bin_of(F.col("value"), F.col("lo"), F.col("w"), bins))
+    binned = join_small(values, bounds, kc).withColumn("bin", _bin_of(F.col("value"), F.col("lo"), F.col("w"), bins))
     counts = binned.groupBy(*kc, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select(*kc, "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = join_groups(grid, counts, kc + ["bin"], "left").select(
@@ -165,7 +165,7 @@ def box_stats(df: DataFrame, columns: list[str], by: list[str] | None = None) ->
     inside_lo = F.when(v >= F.col("lo_fence"), v)
     inside_hi = F.when(v <= F.col("hi_fence"), v)
     outlier = (v < F.col("lo_fence")) | (v > F.col("hi_fence"))
-    whiskers = join_groups(values, fences.select(*kc, "lo_fence", "hi_fence"), kc).groupBy(*kc).agg(
+    whiskers = join_small(values, fences.select(*kc, "lo_fence", "hi_fence"), kc).groupBy(*kc).agg(
         F.min(inside_lo).alias("whisker_lo"),
         F.max(inside_hi).alias("whisker_hi"),
         F.count_if(outlier).cast("long").alias("n_outliers"),
@@ -184,7 +184,7 @@ def box_outliers(df: DataFrame, columns: list[str], by: list[str] | None, ids: l
     values = long_values(_with_key(df, by), columns, keys + [i for i in ids if i not in keys])
     fences = box_fences(values, keys)
     kc = keys + ["column_name"]
-    out = join_groups(values, fences.select(*kc, "lo_fence", "hi_fence"), kc).where(
+    out = join_small(values, fences.select(*kc, "lo_fence", "hi_fence"), kc).where(
         (F.col("value") < F.col("lo_fence")) | (F.col("value") > F.col("hi_fence"))
     )
     return _finish(out, by)
@@ -235,7 +235,7 @@ def pair_density(
     wide_bounds = bounds.groupBy(*keys).pivot("column_name", columns).agg(
         F.first("lo").alias("lo"), F.first("w").alias("w")
     )
-    rows = join_groups(src.select(*keys, *[_value(c).alias(c) for c in columns]), wide_bounds, keys, "inner")
+    rows = join_small(src.select(*keys, *[_value(c).alias(c) for c in columns]), wide_bounds, keys, "inner")
     binned = rows.select(
         *keys, *[_bin_of(F.col(c), F.col(f"{c}_lo"), F.col(f"{c}_w"), bins).alias(c) for c in columns]
     )
@@ -258,7 +258,7 @@ def standardize(df: DataFrame, columns: list[str], by: list[str] | None = None,
     stats = src.groupBy(*keys).agg(
         *[F.avg(c).alias(f"_mu_{c}") for c in columns], *[F.stddev_pop(c).alias(f"_sd_{c}") for c in columns]
     )
-    joined = join_groups(src, stats, keys, "inner")
+    joined = join_small(src, stats, keys, "inner")
     zs = [
         F.when(F.col(f"_sd_{c}") > 0, (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}"))
         .otherwise(F.lit(0.0))
@@ -311,7 +311,7 @@ def pca_project(df: DataFrame, columns: list[str], by: list[str] | None = None,
         + [T.StructField(f"axis{r + 1}", T.ArrayType(T.DoubleType())) for r in range(k)]
     )
     axes = cov.groupBy(*keys).applyInPandas(_principal_axes(columns, k), schema)
-    joined = join_groups(src, axes.drop("_n"), keys, "inner")
+    joined = join_small(src, axes.drop("_n"), keys, "inner")
     pcs = [
         reduce(lambda a, b: a + b, [F.col(c) * F.col(f"axis{r + 1}")[i] for i, c in enumerate(columns)]).alias(f"pc{r + 1}")
         for r in range(k)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikeguard.functions.columns import join_groups
+from spikeguard.functions.columns import join_groups, join_small
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.operators.forest import GROUP_ALL, ForestModel, ForestSpec, fit_forest, raw_score, sample_sizes, score_paths
 from spikeguard.session import reliable
@@ -44,7 +44,7 @@ def apply_bounds(scored: DataFrame, bounds: DataFrame, by: list[str], score_col:
     s = F.col(score_col)
     spread = F.col("max_raw") - F.col("min_raw")
     norm = F.when(spread > 0, (s - F.col("min_raw")) / spread).otherwise(F.lit(0.0))
-    out = join_groups(src, bounds.select(*keys, "min_raw", "max_raw"), keys, "inner").withColumn(
+    out = join_small(src, bounds.select(*keys, "min_raw", "max_raw"), keys, "inner").withColumn(
         "norm_score", norm
     )
     out = out.drop("min_raw", "max_raw")
@@ -58,7 +58,7 @@ def score_rows(df: DataFrame, model: ForestModel, strategy: str = "auto") -> Dat
         g = spec.group_cols
         out = score_paths(df, model, strategy=strategy, keep_group_placeholder=True)
         out = (
-            join_groups(out, sample_sizes(model), g, "inner")
+            join_small(out, sample_sizes(model), g, "inner")
             .withColumn("raw_score", raw_score(F.col("mean_path"), K.STANDARD, F.col("sample_size")))
             .drop("sample_size")
         )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikeguard.functions.columns import join_groups
+from spikeguard.functions.columns import join_small
 
 TICK_KEY = ["tick_id"]
 
@@ -96,7 +96,7 @@ def late_ticks(ticks: DataFrame, delay: str = "1 hour", bucket_seconds: int = 60
     ).select("_sg_bucket", "_sg_prior")
     within = Window.partitionBy("_sg_bucket").orderBy("_sg_rx").rangeBetween(Window.unboundedPreceding, -1)
     t = t.withColumn("_sg_inner", F.max("ts").over(within))
-    t = join_groups(t, before, ["_sg_bucket"], "inner")
+    t = join_small(t, before, ["_sg_bucket"], "inner")
     high = F.greatest(F.col("_sg_prior"), F.col("_sg_inner"))
     wm = high - F.expr(f"INTERVAL {delay}")
     return (
