@@ -321,6 +321,7 @@ class ForestModel:
     bounds: DataFrame | None = None
     n_groups: int | None = None
     _flat: dict | None = field(default=None, repr=False)
+    _broadcast: object | None = field(default=None, repr=False)
 
     @property
     def sparkSession(self) -> SparkSession:
@@ -341,6 +342,19 @@ class ForestModel:
         slots = 1 << (K.height_limit(self.spec.subsample) + 1)
         return int(self.n_groups) * self.spec.trees * slots * 21
 
+    def broadcast_forests(self):
+        """One broadcast of the dense arrays, reused by every scoring call (and stream batch).
+
+        Only plain arrays are broadcast: broadcast values are unpickled on
+        executors without this package.
+        """
+        if self._broadcast is None:
+            payload = {
+                key: (f.kind, f.feature, f.split, f.terminal, f.max_depth) for key, f in self.flat_forests().items()
+            }
+            self._broadcast = self.nodes.sparkSession.sparkContext.broadcast(payload)
+        return self._broadcast
+
     def flat_forests(self) -> dict:
         """Dense arrays per group key, collected once (only under the byte budget)."""
         if self._flat is None:
@@ -455,11 +469,7 @@ def _empty_like(schema: T.StructType) -> pd.DataFrame:
 def _score_broadcast(rows: DataFrame, model: ForestModel, per_tree: bool, prefixes: tuple[int, ...] = ()) -> DataFrame:
     spec = model.spec
     schema = _score_schema(rows, spec, per_tree, prefixes)
-    # Broadcast plain arrays only: broadcast values are unpickled without this package.
-    payload = {
-        key: (f.kind, f.feature, f.split, f.terminal, f.max_depth) for key, f in model.flat_forests().items()
-    }
-    bc = rows.sparkSession.sparkContext.broadcast(payload)
+    bc = model.broadcast_forests()
     names = schema.names
 
     def score(batches):
