@@ -73,7 +73,7 @@ class IsolationForestDetector(Estimator, _DetectorParams, MLWritable, MLReadable
 
     def _fit(self, dataset: DataFrame) -> "IsolationForestDetectorModel":
         forest = fit_forest(dataset, self.spec())
-        scored = reliable(score_rows(dataset, forest))
+        scored = reliable(score_rows(dataset, forest, n_rows=forest.n_rows))
         bounds = reliable(score_bounds(scored, list(forest.spec.by)))
         model = IsolationForestDetectorModel()
         self._copyValues(model)

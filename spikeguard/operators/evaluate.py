@@ -41,7 +41,9 @@ def contamination_baseline(
     spec = ForestSpec(features=tuple(features), by=tuple(by), key=tuple(key), trees=trees,
                       subsample=subsample, variant=K.STANDARD, seed=seed)
     model = fit_forest(df, spec)
-    scored = reliable(score_rows(df, model).drop("mean_path").withColumnRenamed("raw_score", "score"))
+    scored = reliable(
+        score_rows(df, model, n_rows=model.n_rows).drop("mean_path").withColumnRenamed("raw_score", "score")
+    )
     keys = list(by) if by else None
     src = scored if keys else scored.withColumn("_sg_one", F.lit(0))
     keys = keys or ["_sg_one"]
@@ -102,7 +104,7 @@ def sweep_scores(
         cell_spec = ForestSpec(features=spec.features, by=spec.by, key=spec.key, trees=most, subsample=psi,
                                variant=spec.variant, seed=spec.seed, dim=spec.dim)
         model = fit_forest(df, cell_spec)
-        means = score_paths(df, model, prefixes=tuple(tree_counts))
+        means = score_paths(df, model, prefixes=tuple(tree_counts), n_rows=model.n_rows)
         stacked = means.select(
             *by, *spec.key,
             F.explode(F.array(*[F.struct(F.lit(t).alias("trees"), F.col(f"mean_path_{t}").alias("mean_path"))

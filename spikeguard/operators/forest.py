@@ -60,6 +60,10 @@ NODE_FIELDS = [
 _MARGIN_SD = 10.0
 _MARGIN_ABS = 32.0
 
+# Inputs of at most this many row-tree walks (known row counts only) are spread
+# over every core before scoring.
+SPREAD_LIMIT_WALKS = 500_000_000
+
 # Trees grown per Python call; a call sees at most TREES_PER_TASK * psi rows.
 TREES_PER_TASK = 10
 
@@ -275,7 +279,7 @@ def _grow_fn(spec: ForestSpec):
         for idx in np.split(order, bounds):
             tree_id = int(tree_col[idx[0]])
             u_feature, u_split = K.tree_draws(seed, gh, tree_id, K.height_limit(idx.size))
-            nodes = np.array(K.grow_tree(x_all[idx], u_feature, u_split, variant), dtype=np.float64)
+            nodes = K.grow_tree(x_all[idx], u_feature, u_split, variant)
             parts.append(np.column_stack([np.full(len(nodes), tree_id, dtype=np.float64), nodes]))
         arr = np.vstack(parts)
         out = pd.DataFrame(
@@ -320,6 +324,7 @@ class ForestModel:
     nodes: DataFrame
     bounds: DataFrame | None = None
     n_groups: int | None = None
+    n_rows: int | None = None
     _flat: dict | None = field(default=None, repr=False)
     _broadcast: object | None = field(default=None, repr=False)
 
@@ -396,7 +401,8 @@ def fit_forest(df: DataFrame, spec: ForestSpec) -> ForestModel:
     rows = with_model_columns(df, spec).select(*spec.group_cols, *spec.key, *spec.feature_cols)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = group_sizes(rows, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    n_groups = sizes.count()
+    totals = sizes.agg(F.count(F.lit(1)).alias("groups"), F.sum("_sg_n").alias("rows")).first()
+    n_groups, n_rows = int(totals["groups"]), int(totals["rows"] or 0)
     nodes = reliable(grow_forest(draw_samples(rows, spec, sizes, n_groups), spec))
     roots = nodes.where(F.col("node_id") == 1)
     short = _short_groups(roots, sizes, spec, "n_rows")
@@ -411,7 +417,7 @@ def fit_forest(df: DataFrame, spec: ForestSpec) -> ForestModel:
         )
     rows.unpersist()
     sizes.unpersist()
-    return ForestModel(spec, nodes, n_groups=n_groups)
+    return ForestModel(spec, nodes, n_groups=n_groups, n_rows=n_rows)
 
 
 # --------------------------------------------------------------------------- scoring
@@ -524,9 +530,13 @@ def score_paths(
     strategy: str = "auto",
     keep_group_placeholder: bool = False,
     prefixes: tuple[int, ...] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Append ``mean_path`` (or ``tree_id`` and ``h`` per tree) to every row of ``df``.
 
+    ``n_rows``, when the caller knows it, lets a small input be spread over all
+    cores before the walk.
+
     With ``prefixes``, append ``mean_path_<t>`` instead: the mean over the first
     ``t`` trees, for each ``t`` (a forest of ``t`` trees is a prefix of this one).
 
@@ -535,6 +545,11 @@ def score_paths(
     """
     spec = model.spec
     rows = with_model_columns(df, spec)
+    if n_rows is not None and n_rows * spec.trees <= SPREAD_LIMIT_WALKS:
+        # A small input is few bytes but many tree walks per row; byte-based
+        # partition coalescing would leave it on one core. Spreading it costs a
+        # shuffle of a bounded number of rows.
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     if strategy == "auto":
         strategy = "broadcast" if model.forest_bytes() <= spec.broadcast_limit_bytes else "cogroup"
     if strategy == "broadcast":

@@ -88,51 +88,75 @@ def grow_tree(
     u_feature: np.ndarray,
     u_split: np.ndarray,
     variant: str = RAW,
-) -> list[tuple[int, int, int, int, int, float]]:
+) -> np.ndarray:
     """Grow one isolation tree over the sample ``x`` (rows x features).
 
-    Returns ``(node_id, depth, kind, n_rows, feature, split)`` tuples in
-    breadth-first order; ``feature`` is -1 and ``split`` NaN for terminal nodes.
+    Returns a float array with one row per node and the columns ``node_id,
+    depth, kind, n_rows, feature, split`` (``NODE_COLUMNS``); ``feature`` is -1
+    and ``split`` NaN for terminal nodes.
+
+    The tree is grown one level at a time: the rows still in play are sorted by
+    their node, every node's size, range and split come from segment reductions
+    over that order, and each row then moves to child ``2k`` or ``2k + 1``. The
+    arithmetic is the same as node-by-node recursion; only the loop is vectorised.
     """
     n, d = x.shape
+    if n == 0:
+        return np.array([[1, 0, KIND_EMPTY, 0, -1, np.nan]], dtype=np.float64)
     limit = height_limit(n)
     standard = variant == STANDARD
-    nodes: list[tuple[int, int, int, int, int, float]] = []
-    frontier = [(1, np.arange(n))]
+    blocks: list[np.ndarray] = []
+    rows = np.arange(n)
+    node = np.ones(n, dtype=np.int64)
     depth = 0
-    while frontier:
-        nxt = []
-        for node_id, rows in frontier:
-            m = rows.size
-            if m == 0:
-                nodes.append((node_id, depth, KIND_EMPTY, 0, -1, math.nan))
-                continue
-            if m == 1 or depth >= limit:
-                nodes.append((node_id, depth, KIND_LEAF, m, -1, math.nan))
-                continue
-            sub = x[rows]
-            if standard:
-                lo_all = sub.min(axis=0)
-                hi_all = sub.max(axis=0)
-                varying = np.flatnonzero(hi_all > lo_all)
-                if varying.size == 0:
-                    nodes.append((node_id, depth, KIND_LEAF, m, -1, math.nan))
-                    continue
-                pick = min(int(u_feature[node_id] * varying.size), varying.size - 1)
-                feature = int(varying[pick])
-                lo, hi = lo_all[feature], hi_all[feature]
-            else:
-                feature = min(int(u_feature[node_id] * d), d - 1)
-                column = sub[:, feature]
-                lo, hi = column.min(), column.max()
-            split = float(lo + (hi - lo) * u_split[node_id])
-            left = sub[:, feature] < split
-            nodes.append((node_id, depth, KIND_SPLIT, m, feature, split))
-            nxt.append((2 * node_id, rows[left]))
-            nxt.append((2 * node_id + 1, rows[~left]))
-        frontier = nxt
+    while rows.size:
+        order = np.argsort(node, kind="stable")
+        rows, node = rows[order], node[order]
+        ids, start, counts = np.unique(node, return_index=True, return_counts=True)
+        which = np.repeat(np.arange(ids.size), counts)
+        terminal = (counts == 1) | (depth >= limit)
+        sub = x[rows]
+        if standard:
+            lo_all = np.minimum.reduceat(sub, start, axis=0)
+            hi_all = np.maximum.reduceat(sub, start, axis=0)
+            varying = hi_all > lo_all
+            n_varying = varying.sum(axis=1)
+            terminal |= n_varying == 0
+            pick = np.minimum((u_feature[ids] * np.maximum(n_varying, 1)).astype(np.int64), np.maximum(n_varying - 1, 0))
+            feature = np.argmax(np.cumsum(varying, axis=1) > pick[:, None], axis=1)
+        else:
+            feature = np.minimum((u_feature[ids] * d).astype(np.int64), d - 1)
+        value = sub[np.arange(rows.size), feature[which]]
+        lo = np.minimum.reduceat(value, start)
+        hi = np.maximum.reduceat(value, start)
+        split = lo + (hi - lo) * u_split[ids]
+        right = value >= split[which]
+        n_right = np.add.reduceat(right.astype(np.int64), start)
+        inner = ~terminal
+        blocks.append(_node_block(ids[terminal], depth, KIND_LEAF, counts[terminal]))
+        blocks.append(np.column_stack([
+            ids[inner], np.full(inner.sum(), depth), np.full(inner.sum(), KIND_SPLIT), counts[inner],
+            feature[inner], split[inner],
+        ]).astype(np.float64))
+        no_left = inner & (n_right == counts)
+        no_right = inner & (n_right == 0)
+        blocks.append(_node_block(2 * ids[no_left], depth + 1, KIND_EMPTY, np.zeros(no_left.sum())))
+        blocks.append(_node_block(2 * ids[no_right] + 1, depth + 1, KIND_EMPTY, np.zeros(no_right.sum())))
+        keep = inner[which]
+        rows = rows[keep]
+        node = (2 * node + right)[keep]
         depth += 1
-    return nodes
+    return np.vstack(blocks)
+
+
+NODE_COLUMNS = ["node_id", "depth", "kind", "n_rows", "feature", "split"]
+
+
+def _node_block(ids: np.ndarray, depth: int, kind: int, n_rows: np.ndarray) -> np.ndarray:
+    m = ids.size
+    return np.column_stack([
+        ids, np.full(m, depth), np.full(m, kind), n_rows, np.full(m, -1), np.full(m, np.nan)
+    ]).astype(np.float64)
 
 
 @dataclass

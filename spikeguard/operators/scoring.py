@@ -51,19 +51,24 @@ def apply_bounds(scored: DataFrame, bounds: DataFrame, by: list[str], score_col:
     return out if by else out.drop(_ONE_GROUP)
 
 
-def score_rows(df: DataFrame, model: ForestModel, strategy: str = "auto") -> DataFrame:
-    """Append ``mean_path`` and ``raw_score`` to each row that has a forest for its group."""
+def score_rows(df: DataFrame, model: ForestModel, strategy: str = "auto", n_rows: int | None = None) -> DataFrame:
+    """Append ``mean_path`` and ``raw_score`` to each row that has a forest for its group.
+
+    ``n_rows`` is the input's row count when known (it lets small inputs use every core).
+    """
     spec = model.spec
     if spec.variant == K.STANDARD:
         g = spec.group_cols
-        out = score_paths(df, model, strategy=strategy, keep_group_placeholder=True)
+        out = score_paths(df, model, strategy=strategy, keep_group_placeholder=True, n_rows=n_rows)
         out = (
             join_small(out, sample_sizes(model), g, "inner")
             .withColumn("raw_score", raw_score(F.col("mean_path"), K.STANDARD, F.col("sample_size")))
             .drop("sample_size")
         )
         return out if spec.by else out.drop(GROUP_ALL)
-    return score_paths(df, model, strategy=strategy).withColumn("raw_score", raw_score(F.col("mean_path")))
+    return score_paths(df, model, strategy=strategy, n_rows=n_rows).withColumn(
+        "raw_score", raw_score(F.col("mean_path"))
+    )
 
 
 def normalize_and_label(
@@ -98,7 +103,7 @@ def detect(df: DataFrame, spec: ForestSpec, strategy: str = "auto") -> tuple[For
     rows read them. The model's ``bounds`` are set to the training bounds.
     """
     model = fit_forest(df, spec)
-    scored = reliable(score_rows(df, model, strategy))
+    scored = reliable(score_rows(df, model, strategy, n_rows=model.n_rows))
     by = list(spec.by)
     bounds = score_bounds(scored, by)
     model.bounds = bounds

@@ -106,7 +106,7 @@ def path_lengths(
     """Path length of every clean bar in every tree of its symbol's flagship forest."""
     bars = clean_daily(spark, data_dir).select(*BAR_KEY, "open")
     model = fit_forest(bars, flagship_spec(trees, subsample, seed))
-    return score_paths(bars, model, per_tree=True).select("symbol", "ts", "tree_id", "h")
+    return score_paths(bars, model, per_tree=True, n_rows=model.n_rows).select("symbol", "ts", "tree_id", "h")
 
 
 def flagged_bars(spark: SparkSession, data_dir: str) -> DataFrame:

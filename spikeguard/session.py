@@ -40,11 +40,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/spikeguard-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
+def reliable(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    Used for small, expensive intermediate results (fitted forests) so a lost
-    executor never forces them to be recomputed.
+    Used for small, expensive intermediate results (fitted forests, raw scores
+    that are read twice): the plan runs once, its lineage is cut, and a lost
+    executor never forces it to be recomputed. Unlike an eager RDD checkpoint of
+    an unpersisted plan, writing the table computes the plan a single time.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

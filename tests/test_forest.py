@@ -91,14 +91,15 @@ def test_constant_sample_keeps_splitting():
     x = np.full((4, 1), 5.0)
     ua, uv = K.tree_draws(42, 0, 0, K.height_limit(4))
     nodes = K.grow_tree(x, ua, uv)
-    forest = K.flatten(*[np.zeros(len(nodes), int)], *[np.array(c) for c in zip(*nodes)])
+    forest = K.flatten(np.zeros(len(nodes), int), *nodes.T)
     h = K.path_lengths(np.array([[5.0], [6.0], [4.0]]), forest)[:, 0]
     assert h == pytest.approx([3.8516559071, 3.8516559071, 1.0], abs=1e-9)
 
 
 def test_single_row_is_a_leaf():
     nodes = K.grow_tree(np.array([[3.0]]), *K.tree_draws(1, 2, 3, 0))
-    assert nodes == [(1, 0, K.KIND_LEAF, 1, -1, nodes[0][5])]
+    assert nodes.shape == (1, 6)
+    assert list(nodes[0, :5]) == [1, 0, K.KIND_LEAF, 1, -1] and math.isnan(nodes[0, 5])
 
 
 def recursive_tree(x, ua, uv, node_id, depth, limit, out, variant):
@@ -143,10 +144,11 @@ def test_grower_and_walker_match_brute_force(variant, seed):
     nodes = K.grow_tree(x, ua, uv, variant)
     expected = {}
     recursive_tree(x, ua, uv, 1, 0, K.height_limit(len(x)), expected, variant)
-    got = {n[0]: (K.KIND_NAMES[n[2]], n[1], n[3], None if n[4] < 0 else n[4], None if math.isnan(n[5]) else n[5])
+    got = {int(n[0]): (K.KIND_NAMES[int(n[2])], int(n[1]), int(n[3]), None if n[4] < 0 else int(n[4]),
+                       None if math.isnan(n[5]) else n[5])
            for n in nodes}
     assert got == expected
-    forest = K.flatten(np.zeros(len(nodes), int), *[np.array(c) for c in zip(*nodes)], variant=variant)
+    forest = K.flatten(np.zeros(len(nodes), int), *nodes.T, variant=variant)
     probes = np.vstack([x[:50], rng.normal(size=(50, 3)) * 5])
     walked = K.path_lengths(probes, forest)[:, 0]
     brute = [recursive_path(p, expected, variant=variant) for p in probes]
