@@ -4,7 +4,7 @@ Training, per group (for example per symbol):
 
 1. Count the group's rows ``n`` and set ``psi' = min(psi, n)``.
 2. Draw every tree's sample: tree ``t`` takes the ``psi'`` rows with the smallest
-   hash draw ``u(seed, group, t, key)``, which makes every subset of that size
+   hash draw ``u(hash(seed, group, key), t)``, which makes every subset of that size
    equally likely, independently across trees and groups, and independent of row
    order and partitioning. Rows whose draw is far above the ``psi'``-th smallest
    are dropped in the same narrow stage that computes the draws, so only about
@@ -169,10 +169,13 @@ def _candidates(
     joined = join_groups(
         rows, sizes.select(*g, "_sg_psi", "_sg_tau"), g, "inner", broadcast=_small_groups(sizes, n_groups)
     )
+    # The row's own hash (seed, group, key) is taken once; each tree's draw then
+    # hashes only that long and the tree id.
+    row_hash = F.xxhash64(F.lit(spec.seed), F.lit("sample"), *gcols, *keys).alias("_sg_rh")
     exploded = joined.select(
-        *g, *spec.key, *spec.feature_cols, "_sg_psi", "_sg_tau",
+        *g, *spec.key, *spec.feature_cols, "_sg_psi", "_sg_tau", row_hash,
         F.explode(F.sequence(F.lit(0), F.lit(spec.trees - 1))).alias("tree_id"),
-    ).withColumn("u", uniform(F.lit(spec.seed), F.lit("sample"), *gcols, F.col("tree_id"), *keys))
+    ).withColumn("u", uniform(F.col("_sg_rh"), F.col("tree_id"))).drop("_sg_rh")
     if not exhaustive:
         exploded = exploded.where(F.col("u") < F.col("_sg_tau"))
     block = (F.col("tree_id") / F.lit(TREES_PER_TASK)).cast("int")
@@ -262,26 +265,33 @@ def _node_schema(spec: ForestSpec, group_types: dict[str, T.DataType]) -> T.Stru
     return T.StructType([T.StructField(c, group_types[c]) for c in spec.group_cols] + NODE_FIELDS)
 
 
-def _grow_fn(spec: ForestSpec):
+def _grow_fn(spec: ForestSpec, select: bool):
     g = spec.group_cols
     fcols = spec.feature_cols
     seed = spec.seed
     variant = spec.variant
+    order_cols = ["tree_id", "u", *spec.key]
     out_cols = g + ["tree_id", "node_id", "depth", "kind", "n_rows", "feature", "split"]
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         gh = int(pdf["_sg_gh"].iloc[0])
+        if select:
+            # Candidates arrive unordered: each tree keeps its psi' smallest draws
+            # (ties by key), which is exactly the sample the window would pick.
+            psi = int(pdf["_sg_psi"].iloc[0])
+            pdf = pdf.sort_values(order_cols, kind="stable").groupby("tree_id", sort=False).head(psi)
         x_all = pdf[fcols].to_numpy(dtype=np.float64)
-        tree_col = pdf["tree_id"].to_numpy()
-        order = np.argsort(tree_col, kind="stable")
-        bounds = np.flatnonzero(np.diff(tree_col[order])) + 1
-        parts = []
-        for idx in np.split(order, bounds):
-            tree_id = int(tree_col[idx[0]])
-            u_feature, u_split = K.tree_draws(seed, gh, tree_id, K.height_limit(idx.size))
-            nodes = K.grow_tree(x_all[idx], u_feature, u_split, variant)
-            parts.append(np.column_stack([np.full(len(nodes), tree_id, dtype=np.float64), nodes]))
-        arr = np.vstack(parts)
+        tree_ids, tree_of_row, sizes = np.unique(pdf["tree_id"].to_numpy(), return_inverse=True, return_counts=True)
+        limits = np.array([K.height_limit(m) for m in sizes])
+        slots = 1 << (int(limits.max()) + 1)
+        u_feature = np.zeros((tree_ids.size, slots))
+        u_split = np.zeros((tree_ids.size, slots))
+        for i, (tree_id, limit) in enumerate(zip(tree_ids, limits)):
+            uf, us = K.tree_draws(seed, gh, int(tree_id), int(limit))
+            u_feature[i, : uf.size] = uf
+            u_split[i, : us.size] = us
+        arr = K.grow_trees(x_all, tree_of_row, u_feature, u_split, limits, variant)
+        arr[:, 0] = tree_ids[arr[:, 0].astype(np.int64)]
         out = pd.DataFrame(
             {
                 "tree_id": arr[:, 0].astype(np.int32),
@@ -300,18 +310,29 @@ def _grow_fn(spec: ForestSpec):
     return grow
 
 
-def grow_forest(samples: DataFrame, spec: ForestSpec) -> DataFrame:
-    """Grow one tree per (group, tree_id) sample on the executors."""
+def grow_forest(samples: DataFrame, spec: ForestSpec, select: bool = False) -> DataFrame:
+    """Grow one tree per (group, tree_id) on the executors, ten trees per Python call.
+
+    With ``select``, ``samples`` are unranked candidates (with ``u`` and
+    ``_sg_psi``) and each call keeps every tree's psi' smallest draws itself.
+    """
     types = {f.name: f.dataType for f in samples.schema.fields}
     schema = _node_schema(spec, types)
     cols = [*spec.group_cols, "tree_id", *spec.feature_cols, "_sg_block"]
+    if select:
+        cols += ["u", "_sg_psi", *[k for k in spec.key if k not in cols]]
     return (
         samples.select(*cols, _group_hash(spec).alias("_sg_gh"))
         .groupBy(*spec.group_cols, "_sg_block")
-        .applyInPandas(_grow_fn(spec), schema)
+        .applyInPandas(_grow_fn(spec, select), schema)
     )
 
 
+def _grown_from_candidates(cands: DataFrame, spec: ForestSpec, partitions: int) -> DataFrame:
+    g = [F.col(c) for c in spec.group_cols]
+    return grow_forest(cands.repartition(partitions, *g, F.col("_sg_block")), spec, select=True)
+
+
 @dataclass
 class ForestModel:
     """A fitted forest: the node table (one row per tree node) and its spec.
@@ -403,17 +424,17 @@ def fit_forest(df: DataFrame, spec: ForestSpec) -> ForestModel:
     sizes = group_sizes(rows, spec).persist(StorageLevel.MEMORY_AND_DISK)
     totals = sizes.agg(F.count(F.lit(1)).alias("groups"), F.sum("_sg_n").alias("rows")).first()
     n_groups, n_rows = int(totals["groups"]), int(totals["rows"] or 0)
-    nodes = reliable(grow_forest(draw_samples(rows, spec, sizes, n_groups), spec))
+    parts = _growth_partitions(rows.sparkSession, n_groups, spec.trees)
+    cands = _candidates(rows, sizes, spec, exhaustive=False, n_groups=n_groups)
+    nodes = reliable(_grown_from_candidates(cands, spec, parts))
     roots = nodes.where(F.col("node_id") == 1)
     short = _short_groups(roots, sizes, spec, "n_rows")
     if not short.isEmpty():
         g = spec.group_cols
-        redrawn = _top_per_tree(
-            _candidates(join_groups(rows, short, g, "left_semi"), sizes, spec, exhaustive=True, n_groups=n_groups),
-            spec,
-        )
+        everything = _candidates(join_groups(rows, short, g, "left_semi"), sizes, spec, exhaustive=True,
+                                 n_groups=n_groups)
         nodes = reliable(
-            join_groups(nodes, short, g, "left_anti").unionByName(grow_forest(redrawn, spec))
+            join_groups(nodes, short, g, "left_anti").unionByName(_grown_from_candidates(everything, spec, parts))
         )
     rows.unpersist()
     sizes.unpersist()

@@ -83,6 +83,9 @@ def tree_draws(seed: int, group_hash: int, tree_id: int, height: int) -> tuple[n
     return rng.random(size), rng.random(size)
 
 
+NODE_COLUMNS = ["node_id", "depth", "kind", "n_rows", "feature", "split"]
+
+
 def grow_tree(
     x: np.ndarray,
     u_feature: np.ndarray,
@@ -91,30 +94,52 @@ def grow_tree(
 ) -> np.ndarray:
     """Grow one isolation tree over the sample ``x`` (rows x features).
 
-    Returns a float array with one row per node and the columns ``node_id,
-    depth, kind, n_rows, feature, split`` (``NODE_COLUMNS``); ``feature`` is -1
-    and ``split`` NaN for terminal nodes.
+    Returns a float array with one row per node and the columns ``NODE_COLUMNS``
+    (``node_id, depth, kind, n_rows, feature, split``); ``feature`` is -1 and
+    ``split`` NaN for terminal nodes.
+    """
+    n = x.shape[0]
+    grown = grow_trees(
+        x, np.zeros(n, dtype=np.int64), u_feature[None, :], u_split[None, :], np.array([height_limit(n)]), variant
+    )
+    return grown[:, 1:]
+
 
-    The tree is grown one level at a time: the rows still in play are sorted by
-    their node, every node's size, range and split come from segment reductions
-    over that order, and each row then moves to child ``2k`` or ``2k + 1``. The
-    arithmetic is the same as node-by-node recursion; only the loop is vectorised.
+def grow_trees(
+    x: np.ndarray,
+    tree_of_row: np.ndarray,
+    u_feature: np.ndarray,
+    u_split: np.ndarray,
+    limits: np.ndarray,
+    variant: str = RAW,
+) -> np.ndarray:
+    """Grow several isolation trees at once; row ``i`` of ``x`` belongs to tree ``tree_of_row[i]``.
+
+    ``u_feature`` and ``u_split`` hold each tree's draws by heap slot (trees x
+    slots) and ``limits`` each tree's height limit. Returns one row per node:
+    ``tree, node_id, depth, kind, n_rows, feature, split``.
+
+    All trees advance one level per step: the rows still in play are sorted by
+    (tree, node), each node's size, range and split come from segment reductions
+    over that order, and every row moves to child ``2k`` or ``2k + 1``. The
+    arithmetic is that of node-by-node recursion; only the loops are vectorised.
     """
     n, d = x.shape
-    if n == 0:
-        return np.array([[1, 0, KIND_EMPTY, 0, -1, np.nan]], dtype=np.float64)
-    limit = height_limit(n)
+    slots = u_feature.shape[1]
     standard = variant == STANDARD
-    blocks: list[np.ndarray] = []
+    parts: list[np.ndarray] = []
     rows = np.arange(n)
-    node = np.ones(n, dtype=np.int64)
+    key = tree_of_row.astype(np.int64) * slots + 1
     depth = 0
     while rows.size:
-        order = np.argsort(node, kind="stable")
-        rows, node = rows[order], node[order]
-        ids, start, counts = np.unique(node, return_index=True, return_counts=True)
-        which = np.repeat(np.arange(ids.size), counts)
-        terminal = (counts == 1) | (depth >= limit)
+        order = np.argsort(key, kind="stable")
+        rows, key = rows[order], key[order]
+        start = np.concatenate(([0], np.flatnonzero(key[1:] != key[:-1]) + 1))
+        counts = np.diff(np.append(start, key.size))
+        ukey = key[start]
+        tree, nid = ukey // slots, ukey % slots
+        which = np.repeat(np.arange(ukey.size), counts)
+        terminal = (counts == 1) | (depth >= limits[tree])
         sub = x[rows]
         if standard:
             lo_all = np.minimum.reduceat(sub, start, axis=0)
@@ -122,41 +147,40 @@ def grow_tree(
             varying = hi_all > lo_all
             n_varying = varying.sum(axis=1)
             terminal |= n_varying == 0
-            pick = np.minimum((u_feature[ids] * np.maximum(n_varying, 1)).astype(np.int64), np.maximum(n_varying - 1, 0))
+            pick = np.minimum(
+                (u_feature[tree, nid] * np.maximum(n_varying, 1)).astype(np.int64), np.maximum(n_varying - 1, 0)
+            )
             feature = np.argmax(np.cumsum(varying, axis=1) > pick[:, None], axis=1)
         else:
-            feature = np.minimum((u_feature[ids] * d).astype(np.int64), d - 1)
+            feature = np.minimum((u_feature[tree, nid] * d).astype(np.int64), d - 1)
         value = sub[np.arange(rows.size), feature[which]]
         lo = np.minimum.reduceat(value, start)
         hi = np.maximum.reduceat(value, start)
-        split = lo + (hi - lo) * u_split[ids]
+        split = lo + (hi - lo) * u_split[tree, nid]
         right = value >= split[which]
         n_right = np.add.reduceat(right.astype(np.int64), start)
         inner = ~terminal
-        blocks.append(_node_block(ids[terminal], depth, KIND_LEAF, counts[terminal]))
-        blocks.append(np.column_stack([
-            ids[inner], np.full(inner.sum(), depth), np.full(inner.sum(), KIND_SPLIT), counts[inner],
-            feature[inner], split[inner],
-        ]).astype(np.float64))
         no_left = inner & (n_right == counts)
         no_right = inner & (n_right == 0)
-        blocks.append(_node_block(2 * ids[no_left], depth + 1, KIND_EMPTY, np.zeros(no_left.sum())))
-        blocks.append(_node_block(2 * ids[no_right] + 1, depth + 1, KIND_EMPTY, np.zeros(no_right.sum())))
+        level_tree = np.concatenate((tree[terminal], tree[inner], tree[no_left], tree[no_right]))
+        level_node = np.concatenate((nid[terminal], nid[inner], 2 * nid[no_left], 2 * nid[no_right] + 1))
+        n_leaf, n_inner, n_empty = int(terminal.sum()), int(inner.sum()), int(no_left.sum() + no_right.sum())
+        level = np.empty((level_node.size, 7), dtype=np.float64)
+        level[:, 0] = level_tree
+        level[:, 1] = level_node
+        level[:, 2] = np.repeat([depth, depth, depth + 1], [n_leaf, n_inner, n_empty])
+        level[:, 3] = np.repeat([KIND_LEAF, KIND_SPLIT, KIND_EMPTY], [n_leaf, n_inner, n_empty])
+        level[:, 4] = np.concatenate((counts[terminal], counts[inner], np.zeros(n_empty)))
+        level[:, 5] = np.concatenate((np.full(n_leaf, -1.0), feature[inner], np.full(n_empty, -1.0)))
+        level[:, 6] = np.concatenate((np.full(n_leaf, np.nan), split[inner], np.full(n_empty, np.nan)))
+        parts.append(level)
         keep = inner[which]
+        key = (key + nid[which] + right)[keep]
         rows = rows[keep]
-        node = (2 * node + right)[keep]
         depth += 1
-    return np.vstack(blocks)
-
-
-NODE_COLUMNS = ["node_id", "depth", "kind", "n_rows", "feature", "split"]
-
-
-def _node_block(ids: np.ndarray, depth: int, kind: int, n_rows: np.ndarray) -> np.ndarray:
-    m = ids.size
-    return np.column_stack([
-        ids, np.full(m, depth), np.full(m, kind), n_rows, np.full(m, -1), np.full(m, np.nan)
-    ]).astype(np.float64)
+    if not parts:
+        return np.array([[0, 1, 0, KIND_EMPTY, 0, -1, np.nan]], dtype=np.float64)
+    return np.vstack(parts)
 
 
 @dataclass
@@ -217,26 +241,31 @@ def flatten(
 def path_lengths(x: np.ndarray, forest: FlatForest) -> np.ndarray:
     """Path length of each row of ``x`` in each tree, shape (rows, trees).
 
-    Walks all trees at once, one level per step; a row compares its value of the
-    node's feature with the split and goes right when it is not smaller.
+    Walks all trees at once, one level per step, on flat slot indices. Each
+    slot's left child is precomputed; a terminal slot points to itself and has
+    a NaN split, so ``value >= split`` is false there (even for infinite values)
+    and the row stays put. A row goes right when its value is not smaller than
+    the split. With a single feature the value column is broadcast, not gathered.
     """
     n = x.shape[0]
     trees, slots = forest.kind.shape
     if n == 0:
         return np.zeros((0, trees))
-    kind = forest.kind.ravel()
-    feature = forest.feature.ravel()
-    split = forest.split.ravel()
+    index = np.int32 if trees * slots < 2**30 else np.int64
+    own = np.arange(trees * slots, dtype=index).reshape(trees, slots)
+    offset = own[:, :1]
+    inner = forest.kind == KIND_SPLIT
+    left = np.where(inner, offset + 2 * (own - offset), own).ravel()
+    split = np.where(inner, forest.split, np.nan).ravel()
     terminal = forest.terminal.ravel()
-    offset = (np.arange(trees, dtype=np.int64) * slots)[None, :]
-    rows = np.arange(n)[:, None]
-    idx = np.ones((n, trees), dtype=np.int64)
+    flat = np.repeat((offset[:, 0] + 1)[None, :], n, axis=0)
+    if x.shape[1] == 1:
+        column = np.ascontiguousarray(x[:, 0])[:, None]
+        feature = None
+    else:
+        feature = forest.feature.ravel()
+        rows = np.arange(n)[:, None]
     for _ in range(forest.max_depth):
-        flat = idx + offset
-        inner = kind[flat] == KIND_SPLIT
-        if not inner.any():
-            break
-        value = x[rows, feature[flat]]
-        right = value >= split[flat]
-        idx = np.where(inner, 2 * idx + right, idx)
-    return terminal[idx + offset]
+        value = column if feature is None else x[rows, feature[flat]]
+        flat = left[flat] + (value >= split[flat])
+    return terminal[flat]

@@ -255,3 +255,15 @@ def test_detector_in_pipeline_saves_and_loads(spark, tmp_path):
     assert trained.norm_score.between(0, 1).all()
     with pytest.raises(Exception):
         IsolationForestDetectorModel.load(str(tmp_path / "missing"))
+
+
+def test_forest_is_grown_on_the_published_samples(spark):
+    df = _grouped_rows(spark)
+    spec = ForestSpec(features=("x",), by=("g",), key=("k",), trees=7, subsample=64, seed=8)
+    from spikeguard.operators.forest import grow_forest
+
+    cols = ["g", "tree_id", "node_id", "kind", "n_rows", "split"]
+    fitted = fit_forest(df, spec).nodes.select(*cols).toPandas().sort_values(cols[:3]).reset_index(drop=True)
+    samples = exact_samples(with_model_columns(df, spec), spec)
+    regrown = grow_forest(samples, spec).select(*cols).toPandas().sort_values(cols[:3]).reset_index(drop=True)
+    assert fitted.equals(regrown)
