@@ -346,6 +346,7 @@ class ForestModel:
     bounds: DataFrame | None = None
     n_groups: int | None = None
     n_rows: int | None = None
+    n_nodes: int | None = None
     _flat: dict | None = field(default=None, repr=False)
     _broadcast: object | None = field(default=None, repr=False)
 
@@ -358,15 +359,10 @@ class ForestModel:
         return self.nodes.drop(GROUP_ALL) if not self.spec.by else self.nodes
 
     def forest_bytes(self) -> int:
-        """Upper bound on the dense forest arrays of all groups.
-
-        Every tree fits ``2^(ceil(log2 psi) + 1)`` heap slots of 21 bytes, so the
-        bound needs only the number of groups, which training records.
-        """
-        if self.n_groups is None:
-            self.n_groups = self.nodes.select(*self.spec.group_cols).distinct().count()
-        slots = 1 << (K.height_limit(self.spec.subsample) + 1)
-        return int(self.n_groups) * self.spec.trees * slots * 21
+        """Exact size of the compact forest arrays of all groups (node count times bytes per node)."""
+        if self.n_nodes is None:
+            self.n_nodes = self.nodes.count()
+        return int(self.n_nodes) * K.NODE_BYTES
 
     def broadcast_forests(self):
         """One broadcast of the dense arrays, reused by every scoring call (and stream batch).
@@ -376,7 +372,8 @@ class ForestModel:
         """
         if self._broadcast is None:
             payload = {
-                key: (f.kind, f.feature, f.split, f.terminal, f.max_depth) for key, f in self.flat_forests().items()
+                key: (f.left, f.feature, f.split, f.terminal, f.roots, f.max_depth)
+                for key, f in self.flat_forests().items()
             }
             self._broadcast = self.nodes.sparkSession.sparkContext.broadcast(payload)
         return self._broadcast

@@ -185,21 +185,34 @@ def grow_trees(
 
 @dataclass
 class FlatForest:
-    """A forest as dense heap arrays of shape (trees, slots)."""
+    """A forest as compact node arrays, trees one after another.
+
+    Within a tree, nodes are ordered by heap id, so the two children of a split
+    (``2k`` and ``2k + 1``) sit side by side: ``left`` gives the position of a
+    split's first child, and a terminal node points to itself. ``split`` is NaN
+    for terminal nodes, ``terminal`` holds the path length of a row that stops
+    there (its depth, plus the leaf correction for a leaf of more than one row),
+    and ``roots`` the position of each tree's root.
+    """
 
-    kind: np.ndarray
+    left: np.ndarray
     feature: np.ndarray
     split: np.ndarray
     terminal: np.ndarray
+    roots: np.ndarray
     max_depth: int
 
     @property
     def trees(self) -> int:
-        return self.kind.shape[0]
+        return self.roots.size
 
     @property
     def nbytes(self) -> int:
-        return self.kind.nbytes + self.feature.nbytes + self.split.nbytes + self.terminal.nbytes
+        return sum(a.nbytes for a in (self.left, self.feature, self.split, self.terminal, self.roots))
+
+
+# Bytes per node of a FlatForest (left, feature, split, terminal).
+NODE_BYTES = 28
 
 
 def flatten(
@@ -212,60 +225,57 @@ def flatten(
     split: np.ndarray,
     variant: str = RAW,
 ) -> FlatForest:
-    """Lay node rows of one forest out as dense heap arrays.
-
-    ``terminal`` holds the full path length of a row that stops at the slot:
-    its depth, plus the leaf correction for a leaf of more than one row.
-    """
+    """Lay the node rows of one forest (tree ids 0..T-1) out as a ``FlatForest``."""
     tree_id = np.asarray(tree_id, dtype=np.int64)
     node_id = np.asarray(node_id, dtype=np.int64)
-    depth = np.asarray(depth, dtype=np.int64)
-    kind = np.asarray(kind, dtype=np.int8)
-    n_rows = np.asarray(n_rows, dtype=np.int64)
+    key = tree_id * (1 << 40) + node_id
+    order = np.argsort(key, kind="stable")
+    key, tree_id, node_id = key[order], tree_id[order], node_id[order]
+    depth = np.asarray(depth, dtype=np.int64)[order]
+    kind = np.asarray(kind, dtype=np.int8)[order]
+    n_rows = np.asarray(n_rows, dtype=np.int64)[order]
+    feat = np.asarray(feature, dtype=np.float64)[order]
+    split = np.asarray(split, dtype=np.float64)[order]
+    inner = kind == KIND_SPLIT
+    own = np.arange(key.size, dtype=np.int64)
+    child = np.searchsorted(key, tree_id * (1 << 40) + 2 * node_id)
+    left = np.where(inner, child, own)
     trees = int(tree_id.max()) + 1
-    max_depth = int(depth.max())
-    slots = 1 << (max_depth + 1)
-    k = np.full((trees, slots), KIND_ABSENT, dtype=np.int8)
-    f = np.zeros((trees, slots), dtype=np.int32)
-    s = np.full((trees, slots), np.nan, dtype=np.float64)
-    t = np.zeros((trees, slots), dtype=np.float64)
-    k[tree_id, node_id] = kind
-    feat = np.asarray(feature, dtype=np.float64)
-    f[tree_id, node_id] = np.where(np.isnan(feat), 0, feat).astype(np.int32)
-    s[tree_id, node_id] = np.asarray(split, dtype=np.float64)
-    corr = leaf_corrections(n_rows, variant)
-    t[tree_id, node_id] = depth + np.where(kind == KIND_LEAF, corr, 0.0)
-    return FlatForest(k, f, s, t, max_depth)
+    roots = np.searchsorted(key, np.arange(trees, dtype=np.int64) * (1 << 40) + 1)
+    terminal = depth + np.where(kind == KIND_LEAF, leaf_corrections(n_rows, variant), 0.0)
+    return FlatForest(
+        left=left,
+        feature=np.where(inner, np.nan_to_num(feat, nan=0.0), 0).astype(np.int32),
+        split=np.where(inner, split, np.nan),
+        terminal=terminal,
+        roots=roots,
+        max_depth=int(depth.max()),
+    )
 
 
 def path_lengths(x: np.ndarray, forest: FlatForest) -> np.ndarray:
     """Path length of each row of ``x`` in each tree, shape (rows, trees).
 
-    Walks all trees at once, one level per step, on flat slot indices. Each
-    slot's left child is precomputed; a terminal slot points to itself and has
-    a NaN split, so ``value >= split`` is false there (even for infinite values)
-    and the row stays put. A row goes right when its value is not smaller than
-    the split. With a single feature the value column is broadcast, not gathered.
+    Walks all trees at once, one level per step. A row goes right when its value
+    of the node's feature is not smaller than the split; at a terminal node the
+    split is NaN, the comparison is false (even for infinite values) and the
+    node points to itself, so the row stays put. With a single feature the value
+    column is broadcast instead of gathered.
     """
     n = x.shape[0]
-    trees, slots = forest.kind.shape
     if n == 0:
-        return np.zeros((0, trees))
-    index = np.int32 if trees * slots < 2**30 else np.int64
-    own = np.arange(trees * slots, dtype=index).reshape(trees, slots)
-    offset = own[:, :1]
-    inner = forest.kind == KIND_SPLIT
-    left = np.where(inner, offset + 2 * (own - offset), own).ravel()
-    split = np.where(inner, forest.split, np.nan).ravel()
-    terminal = forest.terminal.ravel()
-    flat = np.repeat((offset[:, 0] + 1)[None, :], n, axis=0)
+        return np.zeros((0, forest.trees))
+    index = np.int32 if forest.left.size < 2**31 - 1 else np.int64
+    left = forest.left.astype(index)
+    split = forest.split
+    flat = np.repeat(forest.roots.astype(index)[None, :], n, axis=0)
     if x.shape[1] == 1:
         column = np.ascontiguousarray(x[:, 0])[:, None]
         feature = None
     else:
-        feature = forest.feature.ravel()
+        feature = forest.feature
         rows = np.arange(n)[:, None]
     for _ in range(forest.max_depth):
         value = column if feature is None else x[rows, feature[flat]]
         flat = left[flat] + (value >= split[flat])
-    return terminal[flat]
+    return forest.terminal[flat]
