@@ -116,21 +116,26 @@ def profile_daily_history(spark: SparkSession, data_dir: str, output_path: str |
     """Summary statistics per symbol and numeric column of the raw (distinct) history.
 
     Also writes the histogram, box, correlation, pair-density and PCA tables to
-    ``output_path`` (a fresh folder under the checkpoint folder by default).
+    ``output_path`` (a fresh folder under the checkpoint folder by default). The
+    distinct and the clean bars are each computed once and shared by all tables.
     """
-    daily = _distinct_daily(spark, data_dir)
-    summary = P.describe(daily, BAR_NUMERIC_COLUMNS, ["symbol"])
+    daily = _distinct_daily(spark, data_dir).persist()
+    clean = complete_rows(daily).persist()
+    z = P.standardize(clean.select(*BAR_KEY, *BAR_PRICE_COLUMNS), BAR_PRICE_COLUMNS, ["symbol"])
+    z_cols = [f"z_{c}" for c in BAR_PRICE_COLUMNS]
     output_path = output_path or work_path(spark, "daily-profile")
     tables = {
-        "summary": summary,
-        "histogram": price_histogram(spark, data_dir),
-        "box": box_stats(spark, data_dir),
-        "correlation": price_correlation(spark, data_dir),
-        "pairs": pair_density(spark, data_dir),
-        "pca": pca_projection(spark, data_dir),
+        "summary": P.describe(daily, BAR_NUMERIC_COLUMNS, ["symbol"]),
+        "histogram": P.histogram(daily, BAR_PRICE_COLUMNS, ["symbol"]),
+        "box": P.box_stats(daily, BAR_PRICE_COLUMNS, ["symbol"]),
+        "correlation": P.correlation_matrix(clean, BAR_NUMERIC_COLUMNS, ["symbol"]),
+        "pairs": P.pair_density(daily, BAR_PRICE_COLUMNS, ["symbol"]),
+        "pca": P.pca_project(z.select(*BAR_KEY, *z_cols), z_cols, ["symbol"], k=2).select(*BAR_KEY, "pc1", "pc2"),
     }
     for name, table in tables.items():
         table.write.mode("overwrite").parquet(f"{output_path}/{name}")
+    daily.unpersist()
+    clean.unpersist()
     return spark.read.parquet(f"{output_path}/summary")
 
 
