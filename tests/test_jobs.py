@@ -168,3 +168,19 @@ def test_every_repeated_row_is_scored(spark, odd_dir, job, table):
     kept = src.where(F.expr(" AND ".join(f"({c} IS NOT NULL AND NOT isnan({c}))" for c in cols)))
     assert out.count() == kept.count()
     assert out.where(F.col("anomaly_label").isNull()).count() == 0
+
+
+def test_flagship_same_when_forests_are_too_big_to_broadcast(spark, small_dir):
+    from dataclasses import replace
+
+    from spikeguard.operators.scoring import detect
+
+    bars = detection.clean_daily(spark, small_dir).select("symbol", "ts", "open")
+    spec = detection.flagship_spec(trees=20, subsample=128)
+    cols = ["symbol", "ts", "mean_path", "norm_score", "anomaly_label"]
+    _, wide = detect(bars, spec)
+    _, salted = detect(bars, replace(spec, broadcast_limit_bytes=1, rows_per_task=50))
+    a = wide.select(*cols).toPandas().sort_values(cols[:2]).reset_index(drop=True)
+    b = salted.select(*cols).toPandas().sort_values(cols[:2]).reset_index(drop=True)
+    assert len(a) == len(b) == bars.count()
+    assert np.allclose(a.mean_path, b.mean_path) and (a.anomaly_label == b.anomaly_label).all()
