@@ -13,8 +13,6 @@ as folders: params as ML metadata, the forest and the training bounds as Parquet
 
 from __future__ import annotations
 
-import json
-
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -165,8 +163,3 @@ class _ModelReader(MLReader):
         n_groups = metadata.get("n_groups")
         model._forest = ForestModel(model.spec(), nodes, bounds, n_groups=n_groups)
         return model
-
-
-def describe_model(model: IsolationForestDetectorModel) -> str:
-    """Params of a fitted detector as JSON, for logs."""
-    return json.dumps({p.name: model.getOrDefault(p) for p in model.params if model.hasDefault(p) or model.isSet(p)})

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from spikeguard.operators import bars as B
 from spikeguard.operators.cleaning import (
     BAR_KEY,
-    COPIES,
     COPY_INDEX,
     clean_bars,
     count_copies,
