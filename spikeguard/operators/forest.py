@@ -586,7 +586,8 @@ def raw_score(mean_path: Column, variant: str = K.RAW, sample_size: Column | Non
 
         m = sample_size.cast("double")
         c = F.when(m == 2, F.lit(1.0)).otherwise(euler_leaf_correction(m, K.EULER_GAMMA))
-        return F.pow(F.lit(2.0), -mean_path / c)
+        # A one-row sample has c(1) = 0: its score is undefined and left null.
+        return F.pow(F.lit(2.0), F.try_divide(-mean_path, c))
     return F.pow(F.lit(2.0), -mean_path)
 
 

@@ -72,35 +72,77 @@ def latest_tick(ticks: DataFrame) -> DataFrame:
     )
 
 
-def late_ticks(ticks: DataFrame, delay: str = "1 hour", bucket_seconds: int = 60) -> DataFrame:
+def _earlier_max_scan(batches):
+    """Per partition, sorted by arrival: the greatest ``ts`` among rows that arrived
+    strictly earlier in the same partition (ties in arrival time share a value)."""
+    import numpy as np
+    from pyspark import TaskContext
+
+    none = np.iinfo(np.int64).min
+    pid = TaskContext.get().partitionId()
+    before_run = none  # max ts of rows before the current arrival run
+    run_rx = None  # arrival time of the current run
+    run_max = none  # max ts within the current run
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        rx = pdf["_sg_rx"].to_numpy()
+        ts = pdf["_sg_tx"].to_numpy()
+        starts = np.flatnonzero(np.concatenate(([True], rx[1:] != rx[:-1])))
+        continuing = run_rx is not None and rx[0] == run_rx
+        maxima = np.maximum.reduceat(ts, starts)
+        if continuing:
+            first_before = before_run
+            maxima[0] = max(maxima[0], run_max)
+        else:
+            first_before = max(before_run, run_max)
+        before = np.maximum(first_before, np.concatenate(([none], np.maximum.accumulate(maxima)[:-1])))
+        run_of_row = np.repeat(np.arange(starts.size), np.diff(np.append(starts, rx.size)))
+        prior = before[run_of_row]
+        before_run, run_rx, run_max = int(before[-1]), int(rx[-1]), int(maxima[-1])
+        out = pdf.copy()
+        out["_sg_part"] = pid
+        out["_sg_inner"] = np.where(prior == none, np.nan, prior.astype(np.float64))
+        yield out
+
+
+def late_ticks(ticks: DataFrame, delay: str = "1 hour", partitions: int | None = None) -> DataFrame:
     """Ticks that fall behind an event-time watermark driven by arrival order.
 
     A tick's watermark is the greatest ``ts`` among ticks received strictly
     earlier, minus ``delay``; it is late when its ``ts`` is strictly before it.
 
-    The running maximum is computed without a global sort: arrivals are cut into
-    ``bucket_seconds`` buckets; the small per-bucket maxima give, by a prefix
-    maximum, everything received in earlier buckets, and a window partitioned by
-    bucket covers earlier arrivals within the bucket.
+    The running maximum is a distributed scan: ticks are range-partitioned by
+    arrival time (balanced by its quantiles, so a burst is spread), each
+    partition is scanned in arrival order, and the maxima of all earlier
+    partitions come from a prefix over the small per-partition table.
     """
-    t = dedupe_ticks(ticks)
-    micros = F.unix_micros(F.col("received_ts"))
-    bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    t = t.withColumn("_sg_bucket", bucket).withColumn("_sg_rx", micros)
-    per_bucket = t.groupBy("_sg_bucket").agg(F.max("ts").alias("_sg_bmax"))
-    # The bucket table has one row per arrival bucket: its size follows the time
-    # span of the feed, not its volume, so a single ordered window over it is fine.
-    before = per_bucket.withColumn(
-        "_sg_prior",
-        F.max("_sg_bmax").over(Window.orderBy("_sg_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_sg_bucket", "_sg_prior")
-    within = Window.partitionBy("_sg_bucket").orderBy("_sg_rx").rangeBetween(Window.unboundedPreceding, -1)
-    t = t.withColumn("_sg_inner", F.max("ts").over(within))
-    t = join_small(t, before, ["_sg_bucket"], "inner")
-    high = F.greatest(F.col("_sg_prior"), F.col("_sg_inner"))
-    wm = high - F.expr(f"INTERVAL {delay}")
+    from pyspark.sql import types as T
+
+    from spikeguard.session import reliable
+
+    spark = ticks.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    t = dedupe_ticks(ticks).select(
+        "tick_id", "symbol", "ts", "received_ts",
+        F.unix_micros("received_ts").alias("_sg_rx"), F.unix_micros("ts").alias("_sg_tx"),
+    )
+    ranged = t.repartitionByRange(n, "_sg_rx").sortWithinPartitions("_sg_rx")
+    schema = T.StructType(
+        t.schema.fields + [T.StructField("_sg_part", T.IntegerType()), T.StructField("_sg_inner", T.DoubleType())]
+    )
+    scanned = reliable(ranged.mapInPandas(_earlier_max_scan, schema), "late-ticks-scan")
+    parts = scanned.groupBy("_sg_part").agg(F.max("_sg_tx").alias("_sg_pmax"))
+    # One row per partition of the scan: its size follows the partition count, not the feed.
+    prior_parts = parts.select(
+        "_sg_part",
+        F.max("_sg_pmax").over(Window.orderBy("_sg_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_sg_prior"),
+    )
+    joined = join_small(scanned, prior_parts, ["_sg_part"], "inner")
+    high = F.greatest(F.col("_sg_inner").cast("long"), F.col("_sg_prior"))
+    wm = F.timestamp_micros(high) - F.expr(f"INTERVAL {delay}")
     return (
-        t.withColumn("watermark_ts", wm)
+        joined.withColumn("watermark_ts", wm)
         .where(F.col("ts") < F.col("watermark_ts"))
         .select("tick_id", "symbol", "ts", "received_ts", "watermark_ts")
     )

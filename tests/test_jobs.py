@@ -184,3 +184,46 @@ def test_flagship_same_when_forests_are_too_big_to_broadcast(spark, small_dir):
     b = salted.select(*cols).toPandas().sort_values(cols[:2]).reset_index(drop=True)
     assert len(a) == len(b) == bars.count()
     assert np.allclose(a.mean_path, b.mean_path) and (a.anomaly_label == b.anomaly_label).all()
+
+
+def test_baseline_with_tiny_groups(spark):
+    from spikeguard.operators.evaluate import contamination_baseline
+
+    # Made-up bars: a normal symbol, one with a single bar and one with two equal bars.
+    rows = [("A", i, float(i % 5)) for i in range(50)] + [("B", 0, 3.0)] + [("C", 0, 1.0), ("C", 1, 1.0)]
+    df = spark.createDataFrame(rows, "symbol string, ts long, open double")
+    out = {r["symbol"]: r for r in contamination_baseline(df, ["open"], ["symbol"], ["ts"]).collect()}
+    assert out["B"]["score"] is None and out["B"]["baseline_label"] == 1
+    assert out["C"]["score"] == pytest.approx(0.5) and out["C"]["baseline_label"] == 1
+
+
+def test_late_ticks_scan_across_batches_and_ties(spark):
+    import datetime as dt
+
+    from spikeguard.operators.ticks import late_ticks
+
+    # Made-up ticks: arrival times with many ties, trade times jumping back by hours.
+    rng = np.random.default_rng(3)
+    base = dt.datetime(2026, 12, 1, 14, 30)
+    rows = []
+    for i in range(400):
+        rx = base + dt.timedelta(seconds=int(rng.integers(0, 300)))
+        lag = dt.timedelta(minutes=int(rng.integers(0, 200))) if rng.random() < 0.2 else dt.timedelta(0)
+        rows.append((i, "AAAA", rx - lag, rx, 10.0, 1, None, []))
+    ticks = spark.createDataFrame(
+        rows, "tick_id long, symbol string, ts timestamp, received_ts timestamp, price double, size long, "
+              "venue string, conditions array<string>")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r["tick_id"]: r["watermark_ts"] for r in late_ticks(ticks, partitions=5).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    want = {}
+    for tick_id, _, ts, rx, *_ in rows:
+        earlier = [t for _, _, t, r, *_ in rows if r < rx]
+        if earlier:
+            mark = max(earlier) - dt.timedelta(hours=1)
+            if ts < mark:
+                want[tick_id] = mark
+    assert got == want and len(want) > 0
