@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spikeguard.functions.columns import join_small, uniform
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.operators.forest import ForestSpec, fit_forest, score_paths
+from spikeguard.operators.quantiles import exact_quantiles
 from spikeguard.operators.scoring import normalize_and_label, score_rows
 from spikeguard.session import reliable
 
@@ -47,8 +48,8 @@ def contamination_baseline(
     keys = list(by) if by else None
     src = scored if keys else scored.withColumn("_sg_one", F.lit(0))
     keys = keys or ["_sg_one"]
-    cut = src.groupBy(*keys).agg(F.percentile("score", 1.0 - contamination).alias("_sg_cut"))
-    out = join_small(src, cut, keys, "inner").withColumn(
+    cut = exact_quantiles(src, keys, "score", [1.0 - contamination]).select(*keys, F.col("q0").alias("_sg_cut"))
+    out = join_small(src, cut, keys, "left").withColumn(
         "baseline_label", F.when(F.col("score") > F.col("_sg_cut"), F.lit(-1)).otherwise(F.lit(1)).cast("int")
     ).drop("_sg_cut")
     return out if by else out.drop("_sg_one")

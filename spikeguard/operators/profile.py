@@ -7,8 +7,8 @@ symbol never lands whole in one task; per-row work (binning, fences, z-scores,
 projections) joins a small per-group statistics table back onto the rows.
 
 Quantiles are interpolated linearly at 0-based position ``p (n - 1)`` of the sorted
-values (``percentile``). Its buffer holds the distinct values of a group, so for
-very large groups of continuous values use ``approx=True`` (``percentile_approx``).
+values and computed exactly without gathering a group in one task
+(``exact_quantiles``); ``approx=True`` uses ``percentile_approx`` instead.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spikeguard.functions.columns import join_groups, join_small, nan_to_null
+from spikeguard.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 DEFAULT_BINS = 20
@@ -52,8 +53,9 @@ def describe(
 ) -> DataFrame:
     """Per group and column: n, mean, sample std, min, q25, q50, q75 and max.
 
-    Null and NaN values are skipped. One pass computes every column's statistics;
-    the small result is then turned into one row per column.
+    Null and NaN values are skipped. One pass computes every column's moments;
+    quartiles are exact (``exact_quantiles``) unless ``approx`` asks for
+    ``percentile_approx`` at the given accuracy.
     """
     by = list(by or [])
     keys = _keys(by)
@@ -61,31 +63,35 @@ def describe(
     stats = []
     for c in columns:
         v = _value(c)
-        q = F.percentile_approx(v, QUARTILES, accuracy) if approx else F.percentile(v, QUARTILES)
-        stats.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(v).alias("n"),
-                F.avg(v).alias("mean"),
-                F.stddev_samp(v).alias("std"),
-                F.min(v).alias("min"),
-                q.cast("array<double>").alias("q"),
-                F.max(v).alias("max"),
-            ).alias(c)
-        )
+        fields = [
+            F.lit(c).alias("column_name"),
+            F.count(v).alias("n"),
+            F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+        ]
+        if approx:
+            fields.append(F.percentile_approx(v, QUARTILES, accuracy).cast("array<double>").alias("q"))
+        stats.append(F.struct(*fields).alias(c))
     wide = src.groupBy(*keys).agg(*stats)
     long = wide.select(*keys, F.explode(F.array(*[F.col(c) for c in columns])).alias("s"))
-    out = long.select(
+    moments = long.select(
         *keys,
         F.col("s.column_name").alias("column_name"),
         F.col("s.n").cast("long").alias("n"),
         F.col("s.mean").alias("mean"),
         F.col("s.std").alias("std"),
         F.col("s.min").alias("min"),
-        F.col("s.q")[0].alias("q25"),
-        F.col("s.q")[1].alias("q50"),
-        F.col("s.q")[2].alias("q75"),
         F.col("s.max").alias("max"),
+        *([F.col("s.q")[i].alias(f"q{i}") for i in range(3)] if approx else []),
+    )
+    if not approx:
+        quartiles = exact_quantiles(long_values(src, columns, keys), keys + ["column_name"], "value", QUARTILES)
+        moments = join_groups(moments, quartiles.drop("n"), keys + ["column_name"], "left")
+    out = moments.select(
+        *keys, "column_name", "n", "mean", "std", "min",
+        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max",
     )
     if drop_empty:
         out = out.where(F.col("n") > 0)
@@ -140,14 +146,12 @@ def histogram(
 
 
 def box_fences(values: DataFrame, keys: list[str], whisker: float = WHISKER_IQR) -> DataFrame:
-    """Per group and column: n, quartiles, IQR and the fences at ``whisker`` IQR."""
-    q = values.groupBy(*keys, "column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("value", QUARTILES).alias("q")
-    )
+    """Per group and column: n, exact quartiles, IQR and the fences at ``whisker`` IQR."""
+    q = exact_quantiles(values, keys + ["column_name"], "value", QUARTILES)
     iqr = F.col("q3") - F.col("q1")
     return (
-        q.select(*keys, "column_name", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
+        q.select(*keys, "column_name", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                 F.col("q2").alias("q3"))
         .withColumn("iqr", iqr)
         .withColumn("lo_fence", F.col("q1") - F.lit(whisker) * F.col("iqr"))
         .withColumn("hi_fence", F.col("q3") + F.lit(whisker) * F.col("iqr"))
