@@ -12,6 +12,10 @@ which is unbounded for a large group of continuous values. Here:
    distinct bracket values finds the exact ranks.
 3. The quantile is interpolated linearly between those two values, the same
    definition as ``percentile`` and pandas' default.
+
+A first, cheap pass counts every group. When no group holds more than
+``4 * accuracy`` values, the built-in ``percentile`` is used directly: its
+buffer is then bounded, and one more pass suffices.
 """
 
 from __future__ import annotations
@@ -38,7 +42,15 @@ def exact_quantiles(
     stats = present.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_sg_v", bracket_probs, accuracy).alias("_sg_b"),
-    )
+    ).persist()
+    largest = stats.agg(F.max("n")).first()[0] or 0
+    if largest <= 4 * accuracy:
+        # Every group is checked to hold at most 4 * accuracy values, so the
+        # built-in exact percentile's per-group buffer is bounded: one pass.
+        exact = present.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile("_sg_v", probs).alias("_sg_q")
+        )
+        return exact.select(*keys, "n", *[F.col("_sg_q")[i].alias(f"q{i}") for i in range(len(probs))])
     small = F.col("n") <= F.lit(4 * accuracy)
     k = len(probs)
     brackets = stats.select(
