@@ -4,9 +4,10 @@ Sinks are restart-safe. Append-only outputs use the Parquet file sink, which is
 exactly-once with its checkpoint. Outputs computed per micro-batch use
 ``foreachBatch`` and write each batch to its own ``batch_id=<n>`` folder with
 overwrite, so a batch replayed after a failure replaces its earlier attempt
-instead of adding to it. Upserted tables keep one snapshot folder per batch
-(``version=<n>``), each derived from the previous snapshot and the batch, so a
-replay rebuilds the same snapshot.
+instead of adding to it. Upserted tables keep per-day snapshot versions
+(``day=<date>/version=<n>``): a batch rewrites only the days it touches, each
+derived from that day's previous version and the batch, so a replay rebuilds
+the same snapshot.
 """
 
 from __future__ import annotations
@@ -115,48 +116,69 @@ def newest_per_bar(df: DataFrame) -> DataFrame:
     return df.groupBy(*POLL_KEY).agg(F.max_by(row, order).alias("r")).select("r.*")
 
 
-def _latest_version(spark: SparkSession, path: str, below: int) -> str | None:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest_versions(spark: SparkSession, path: str, below: int = 2**62) -> dict[str, str]:
+    """Per day folder of an upserted table, the newest complete version below ``below``."""
+    jvm, base, fs = _fs(spark, path)
     if not fs.exists(base):
-        return None
-    best = None
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        return {}
+    latest: dict[str, tuple[int, str]] = {}
+    for day_status in fs.listStatus(base):
+        day = day_status.getPath().getName()
+        if not day.startswith("day="):
+            continue
+        for status in fs.listStatus(day_status.getPath()):
+            name = status.getPath().getName()
+            if not name.startswith("version="):
+                continue
             v = int(name.split("=", 1)[1])
-            if v < below and (best is None or v > best):
-                best = v
-    return None if best is None else f"{path.rstrip('/')}/version={best}"
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            if done and v < below and (day not in latest or v > latest[day][0]):
+                latest[day] = (v, status.getPath().toString())
+    return {day: p for day, (_, p) in latest.items()}
 
 
 def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest complete snapshot of an upserted table."""
-    latest = _latest_version(spark, path, below=2**62)
-    if latest is None:
+    """The current state of an upserted table: each day's newest complete version."""
+    paths = sorted(_latest_versions(spark, path).values())
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(latest)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def start_upsert(
     stream: DataFrame, table_path: str, checkpoint_path: str, prepare: Callable[[DataFrame], DataFrame],
     trigger_interval: str = "60 seconds", until_caught_up: bool = False,
 ) -> StreamingQuery:
-    """Keep, per (symbol, ts), the newest version of each bar in a snapshot table.
+    """Keep, per (symbol, ts), the newest version of each bar in a table of daily snapshots.
 
     ``prepare`` turns a micro-batch into candidate rows (with ``polled_ts`` and
-    ``poll_id``); an older poll processed later never replaces a newer one.
+    ``poll_id``); an older poll processed later never replaces a newer one. The
+    table is stored as ``day=<date>/version=<batch id>`` folders: a batch rewrites
+    only the trading days it touches, each from that day's previous complete
+    version, so its cost follows the batch, not the table, and a replayed batch
+    rebuilds the same version.
     """
+    base = table_path.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = newest_per_bar(prepare(batch))
-        previous = _latest_version(spark, table_path, below=batch_id)
-        merged = fresh
-        if previous is not None:
-            merged = spark.read.schema(fresh.schema).parquet(previous).unionByName(fresh)
-        newest_per_bar(merged).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/version={batch_id}")
+        fresh = newest_per_bar(prepare(batch)).withColumn("_sg_day", F.date_format("ts", "yyyy-MM-dd")).persist()
+        # The days one micro-batch touches are few (its time span), so they are listed on the driver.
+        days = [r[0] for r in fresh.select("_sg_day").distinct().collect()]
+        previous = _latest_versions(spark, base, below=batch_id)
+        for day in days:
+            rows = fresh.where(F.col("_sg_day") == day).drop("_sg_day")
+            key = f"day={day}"
+            if key in previous:
+                rows = spark.read.schema(rows.schema).parquet(previous[key]).unionByName(rows)
+            newest_per_bar(rows).write.mode("overwrite").parquet(f"{base}/{key}/version={batch_id}")
+        fresh.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     return run(writer, trigger_interval, until_caught_up)
