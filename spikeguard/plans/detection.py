@@ -183,6 +183,7 @@ def detect_with_copies(df: DataFrame, spec: ForestSpec) -> DataFrame:
     train_spec = replace(spec, key=tuple(cols) + (COPY_INDEX,))
     model = fit_forest(training, train_spec)
     scored = reliable(score_rows(weighted, model))
+    weighted.unpersist()
     bounds = score_bounds(scored, list(spec.by))
     labelled = normalize_and_label(scored, list(spec.by), "batch", bounds)
     return expand_copies(labelled).drop(COPY_INDEX)
