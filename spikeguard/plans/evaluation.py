@@ -117,12 +117,13 @@ def fit_and_save_detector(spark: SparkSession, data_dir: str, model_path: str |
     return saved.nodes.select("symbol", "tree_id", "node_id", "depth", "kind", "n_rows", "split")
 
 
-DEFAULT_BATCH_START = dt.datetime(2026, 12, 1)
+# The first instant of the default scoring batch, in UTC.
+DEFAULT_BATCH_START = "2026-12-01T00:00:00Z"
 
 
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, model_path: str | None = None,
-    start: dt.datetime = DEFAULT_BATCH_START,
+    start: str | dt.datetime = DEFAULT_BATCH_START,
 ) -> DataFrame:
     """Score a batch of recent clean daily bars with a saved detector, normalising
     within the batch per symbol. Without ``model_path`` a detector is fitted and
@@ -131,7 +132,8 @@ def score_with_saved_model(
         model_path = work_path(spark, "detector")
         fit_and_save_detector(spark, data_dir, model_path)
     model = IsolationForestDetectorModel.load(model_path)
-    batch = clean_daily(spark, data_dir).select(*BAR_KEY, "open").where(F.col("ts") >= F.lit(start))
+    start_ts = F.lit(start).cast("timestamp") if isinstance(start, str) else F.lit(start)
+    batch = clean_daily(spark, data_dir).select(*BAR_KEY, "open").where(F.col("ts") >= start_ts)
     scored = model.copy({model.normalization: "batch"}).transform(batch)
     return scored.select(*BAR_KEY, "open", "mean_path", "raw_score", "norm_score", "anomaly_label")
 

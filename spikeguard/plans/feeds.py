@@ -3,7 +3,7 @@ and analyst reviews."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spikeguard.functions.columns import any_missing
@@ -104,7 +104,8 @@ def tick_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and UTC day of polling: poll count, span, largest gap and broken rows."""
     polls = read_polls(spark, data_dir)
-    day = F.date_trunc("day", F.col("polled_ts")).alias("day")
+    # Days are UTC calendar days whatever the session time zone (windows align to the epoch).
+    day = F.window("polled_ts", "1 day").start.alias("day")
     rows = polls.groupBy("symbol", day).agg(
         F.countDistinct("poll_id").alias("n_polls"),
         F.min("polled_ts").alias("first_polled_ts"),
@@ -115,8 +116,6 @@ def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     # Gaps between consecutive distinct poll times: one row per poll time per day,
     # so the ordered window sees the poll schedule, not the bar rows.
     times = polls.select("symbol", day, F.unix_micros("polled_ts").alias("_us")).dropDuplicates()
-    from pyspark.sql import Window
-
     w = Window.partitionBy("symbol", "day").orderBy("_us")
     gaps = (
         times.withColumn("_gap", (F.col("_us") - F.lag("_us").over(w)) / F.lit(1e6))
