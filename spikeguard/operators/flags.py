@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikeguard.functions.columns import join_small
 from spikeguard.operators.cleaning import BAR_KEY
 
 
@@ -54,4 +55,6 @@ def flags_without_bars(flags: DataFrame, daily: DataFrame) -> DataFrame:
 def attach_flags(bars: DataFrame, flags: DataFrame) -> DataFrame:
     """Left-join bars with their latest review: adds ``analyst_flag`` and ``flag_id``."""
     latest = latest_flags(flags).select(*BAR_KEY, F.col("flag").alias("analyst_flag"), "flag_id")
-    return bars.join(latest, on=BAR_KEY, how="left")
+    # Reviews are few next to bars: broadcast them (behind a count check) so the
+    # bars are not shuffled to meet them.
+    return join_small(bars, latest, BAR_KEY, "left")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spikeguard.functions.columns import join_small
 from spikeguard.operators import bars as B
 from spikeguard.operators.cleaning import (
     BAR_KEY,
@@ -129,7 +130,9 @@ def anomaly_rate_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of bars labelled anomalous per sector; unknown symbols fall in the null sector."""
     _, scored = flagship_scores(spark, data_dir)
     sectors = read_symbols(spark, data_dir).select("symbol", "sector")
-    joined = scored.join(sectors, on="symbol", how="left")
+    # Exact symbol match; the symbol list is broadcast behind a count check, so the
+    # bars are not shuffled by symbol (one symbol may hold many of them).
+    joined = join_small(scored, sectors, ["symbol"], "left")
     return (
         joined.groupBy("sector")
         .agg(

@@ -159,7 +159,7 @@ def start_upsert(
 
     ``prepare`` turns a micro-batch into candidate rows (with ``polled_ts`` and
     ``poll_id``); an older poll processed later never replaces a newer one. The
-    table is stored as ``day=<date>/version=<batch id>`` folders: a batch rewrites
+    table is stored as ``day=<UTC day number>/version=<batch id>`` folders: a batch rewrites
     only the trading days it touches, each from that day's previous complete
     version, so its cost follows the batch, not the table, and a replayed batch
     rebuilds the same version.
@@ -168,7 +168,9 @@ def start_upsert(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = newest_per_bar(prepare(batch)).withColumn("_sg_day", F.date_format("ts", "yyyy-MM-dd")).persist()
+        # Day folders are numbered by UTC day since the epoch, whatever the session time zone.
+        epoch_day = F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("long")
+        fresh = newest_per_bar(prepare(batch)).withColumn("_sg_day", epoch_day).persist()
         # The days one micro-batch touches are few (its time span), so they are listed on the driver.
         days = [r[0] for r in fresh.select("_sg_day").distinct().collect()]
         previous = _latest_versions(spark, base, below=batch_id)
