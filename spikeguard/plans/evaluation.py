@@ -123,11 +123,14 @@ DEFAULT_BATCH_START = "2026-12-01T00:00:00Z"
 
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, model_path: str | None = None,
-    start: str | dt.datetime = DEFAULT_BATCH_START,
+    start: str | dt.datetime = DEFAULT_BATCH_START, output_path: str | None = None,
 ) -> DataFrame:
     """Score a batch of recent clean daily bars with a saved detector, normalising
-    within the batch per symbol. Without ``model_path`` a detector is fitted and
-    saved first. Loading fails when no model exists at the path."""
+    within the batch per symbol, and write the scored batch.
+
+    Without ``model_path`` a detector is fitted and saved first. Loading fails
+    when no model exists at the path. Symbols without a saved forest give no rows.
+    """
     if model_path is None:
         model_path = work_path(spark, "detector")
         fit_and_save_detector(spark, data_dir, model_path)
@@ -135,7 +138,10 @@ def score_with_saved_model(
     start_ts = F.lit(start).cast("timestamp") if isinstance(start, str) else F.lit(start)
     batch = clean_daily(spark, data_dir).select(*BAR_KEY, "open").where(F.col("ts") >= start_ts)
     scored = model.copy({model.normalization: "batch"}).transform(batch)
-    return scored.select(*BAR_KEY, "open", "mean_path", "raw_score", "norm_score", "anomaly_label")
+    out = scored.select(*BAR_KEY, "open", "mean_path", "raw_score", "norm_score", "anomaly_label")
+    output_path = output_path or work_path(spark, "scored-batch")
+    out.write.mode("overwrite").parquet(output_path)
+    return spark.read.schema(out.schema).parquet(output_path)
 
 
 def _reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
