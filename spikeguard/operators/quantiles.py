@@ -15,7 +15,8 @@ which is unbounded for a large group of continuous values. Here:
 
 A first, cheap pass counts every group. When no group holds more than
 ``4 * accuracy`` values, the built-in ``percentile`` is used directly: its
-buffer is then bounded, and one more pass suffices.
+buffer is then bounded, and one more pass suffices. Otherwise the brackets are
+built as above.
 """
 
 from __future__ import annotations
@@ -39,11 +40,8 @@ def exact_quantiles(
     present = values.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_sg_v"))
     delta = 4.0 / accuracy
     bracket_probs = [max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs]
-    stats = present.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_sg_v", bracket_probs, accuracy).alias("_sg_b"),
-    ).persist()
-    largest = stats.agg(F.max("n")).first()[0] or 0
+    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.agg(F.max("n")).first()[0] or 0
     if largest <= 4 * accuracy:
         # Every group is checked to hold at most 4 * accuracy values, so the
         # built-in exact percentile's per-group buffer is bounded: one pass.
@@ -51,6 +49,10 @@ def exact_quantiles(
             F.count(F.lit(1)).alias("n"), F.percentile("_sg_v", probs).alias("_sg_q")
         )
         return exact.select(*keys, "n", *[F.col("_sg_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    stats = present.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_sg_v", bracket_probs, accuracy).alias("_sg_b"),
+    ).persist()
     small = F.col("n") <= F.lit(4 * accuracy)
     k = len(probs)
     brackets = stats.select(
