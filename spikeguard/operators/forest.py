@@ -34,7 +34,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -199,8 +199,6 @@ def _top_per_tree(cands: DataFrame, spec: ForestSpec, partitions: int | None = N
     Candidates are hash-partitioned on (group, tree block) once; the window and
     the tree growth that follows both reuse that partitioning.
     """
-    from pyspark.sql import Window
-
     g = spec.group_cols
     if partitions is not None:
         cands = cands.repartition(partitions, *[F.col(c) for c in g], F.col("_sg_block"))
