@@ -22,8 +22,9 @@ from spikeguard.operators.evaluate import (
     sweep_scores,
 )
 from spikeguard.operators.flags import attach_flags
+from spikeguard.operators.scoring import normalize_and_label, score_rows
 from spikeguard.plans.detection import FLAGSHIP_SUBSAMPLE, FLAGSHIP_TREES, SEED, clean_daily, flagship_scores, flagship_spec
-from spikeguard.session import work_path
+from spikeguard.session import reliable, work_path
 from spikeguard.sources.tables import read_flags
 
 REPORT_COLUMNS = ["n_rows", "equal_count", "unequal_count", "equal_pct", "unequal_pct"]
@@ -67,11 +68,11 @@ def holdout_evaluation(
     )
     detector = IsolationForestDetector(numTrees=FLAGSHIP_TREES, subsampleSize=FLAGSHIP_SUBSAMPLE, seed=seed)
     pipeline_model = Pipeline(stages=[detector]).fit(labelled.where(F.col("part") == "train"))
-    parts = []
-    for part in ("train", "test"):
-        scored = pipeline_model.transform(labelled.where(F.col("part") == part))
-        parts.append(scored)
-    both = parts[0].unionByName(parts[1])
+    # Each part is normalised within itself, as transforming it alone would; both
+    # parts are scored by the fitted forest in one pass.
+    forest = pipeline_model.stages[0].forest
+    scored = reliable(score_rows(labelled, forest))
+    both = normalize_and_label(scored, ["symbol", "part"], "batch")
     report = agreement(both, ["symbol", "part"], "anomaly_label", "baseline_label")
     output_path = output_path or work_path(spark, "holdout-evaluation")
     report.select("symbol", "part", *REPORT_COLUMNS).write.mode("overwrite").parquet(output_path)

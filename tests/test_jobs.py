@@ -227,3 +227,13 @@ def test_late_ticks_scan_across_batches_and_ties(spark):
             if ts < mark:
                 want[tick_id] = mark
     assert got == want and len(want) > 0
+
+
+def test_holdout_evaluation_covers_every_clean_bar(spark, small_dir):
+    report = evaluation.holdout_evaluation(spark, small_dir).toPandas()
+    split = evaluation.holdout_split(spark, small_dir).toPandas()
+    sizes = split.groupby(["symbol", "part"]).size()
+    got = report.set_index(["symbol", "part"]).n_rows
+    assert got.sort_index().to_dict() == sizes.sort_index().to_dict()
+    assert (report.equal_count + report.unequal_count == report.n_rows).all()
+    assert np.allclose(report.equal_pct + report.unequal_pct, 100)
