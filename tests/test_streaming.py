@@ -58,3 +58,13 @@ def test_upserted_bars_keep_the_newest_version(spark, small_dir):
     newest = want.groupBy("symbol", "ts").agg(F.max("polled_ts").alias("m"))
     joined = got.join(newest, ["symbol", "ts"])
     assert joined.where(F.col("polled_ts") != F.col("m")).count() == 0
+
+
+def test_upsert_restart_changes_nothing(spark, small_dir):
+    table, ck = _fresh() + "/bars", _fresh() + "/ck"
+    L.start_upsert(L.poll_stream(spark, small_dir), table, ck, L.latest_bar_rows, until_caught_up=True)
+    schema = complete_rows(read_polls(spark, small_dir)).select(*L.BAR_TABLE_COLUMNS).schema
+    cols = ["symbol", "ts", "poll_id", "close"]
+    first = _sorted(L.read_snapshot(spark, table, schema), cols)
+    L.start_upsert(L.poll_stream(spark, small_dir), table, ck, L.latest_bar_rows, until_caught_up=True)
+    assert _sorted(L.read_snapshot(spark, table, schema), cols) == first
