@@ -237,3 +237,15 @@ def test_holdout_evaluation_covers_every_clean_bar(spark, small_dir):
     assert got.sort_index().to_dict() == sizes.sort_index().to_dict()
     assert (report.equal_count + report.unequal_count == report.n_rows).all()
     assert np.allclose(report.equal_pct + report.unequal_pct, 100)
+
+
+def test_hot_copies_expand_in_chunks(spark):
+    from spikeguard.operators.cleaning import COPY_INDEX, count_copies, expand_copies
+
+    # Made-up rows: one row repeated 25 times, one twice, one once.
+    rows = [("hot", 1.0)] * 25 + [("warm", 2.0)] * 2 + [("cold", 3.0)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    out = expand_copies(count_copies(df), chunk=4).toPandas()
+    assert len(out) == len(rows)
+    for key, n in (("hot", 25), ("warm", 2), ("cold", 1)):
+        assert sorted(out[out.k == key][COPY_INDEX]) == list(range(1, n + 1))
