@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikeguard.llm import bpe, exact_dedup, near_dedup, source_mix, toxicity as tox
+from spikeguard.llm import bpe, exact_dedup, license_scan, near_dedup, source_mix, toxicity as tox
 
 TOXIC_FROM = 0.7
 
@@ -65,3 +65,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count and the digests of its token ids and decoded text."""
     docs = table(spark, data_dir, "documents")
     return bpe.encode_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False)
+
+
+def licence_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document mentions."""
+    return license_scan.scan_licences(table(spark, data_dir, "documents"))
