@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikeguard.llm import bpe, exact_dedup, license_scan, near_dedup, source_mix, toxicity as tox
+from spikeguard.llm import bpe, exact_dedup, html_text, license_scan, near_dedup, source_mix, token_counts, toxicity as tox
 
 TOXIC_FROM = 0.7
 
@@ -70,3 +70,16 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document mentions."""
     return license_scan.scan_licences(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = html_text.extract_text(pages).select("page_id", "url", "text")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every document and of each of its lines."""
+    docs = table(spark, data_dir, "documents")
+    return token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
