@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikeguard.llm import bpe, exact_dedup, html_text, license_scan, near_dedup, source_mix, token_counts, toxicity as tox
+from spikeguard.llm import bpe, exact_dedup, html_text, license_scan, near_dedup, nearest, source_mix, token_counts, toxicity as tox
 
 TOXIC_FROM = 0.7
 
@@ -83,3 +83,8 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every document and of each of its lines."""
     docs = table(spark, data_dir, "documents")
     return token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
