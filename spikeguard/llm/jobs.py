@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikeguard.llm import bpe, exact_dedup, html_text, license_scan, near_dedup, nearest, source_mix, token_counts, toxicity as tox
+from spikeguard.llm import bpe, exact_dedup, html_text, license_scan, near_dedup, nearest, personal_data, source_mix, token_counts, toxicity as tox
 
 TOXIC_FROM = 0.7
 
@@ -88,3 +88,8 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document."""
+    return personal_data.find_personal_data(table(spark, data_dir, "documents"))

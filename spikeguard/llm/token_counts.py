@@ -78,7 +78,8 @@ def count_tokens(
     """``doc_id, n_tokens, sections`` for each row of ``docs``.
 
     ``sections`` lists, in order, the field, the end (exclusive, in characters of the
-    joined fields) and the tokens of each section. Null and empty fields have none.
+    joined fields) and the tokens of each section. A null field is an empty one; the line
+    end that joins it to the next field is all it has.
     Repeated rows are counted alike; other columns are ignored. The driver reads
     ``rank_file``, a vocabulary of the ``tiktoken`` library, and sends it to the
     executors; ``pattern`` is the one that splits texts for it.
@@ -96,8 +97,7 @@ def count_tokens(
                 whole = "\n".join(texts)
                 owners, ends = section_ends(texts, ends_section)
                 in_bytes = np.cumsum([len(whole[a:b].encode()) for a, b in zip([0, *ends], ends)], dtype=np.int64)
-                # A document whose fields are all empty has no section, so its joints count for nothing.
-                tokens = lengths[encoding.encode_to_numpy(whole, disallowed_special=())] if ends else lengths[:0]
+                tokens = lengths[encoding.encode_to_numpy(whole, disallowed_special=())]
                 out["n_tokens"].append(len(tokens))
                 out["owners"].append(owners)
                 out["ends"].append(ends)
