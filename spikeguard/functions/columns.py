@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spikeguard.session import reliable
+
 _TWO_POW_53 = float(2**53)
 
 
@@ -89,13 +91,11 @@ def join_small(
 ) -> DataFrame:
     """Join a per-group table onto rows, broadcasting it when it is checked to be small.
 
-    The small side is persisted and counted first (it is usually an aggregate of
-    the big side, so it is computed once). Up to ``max_rows`` rows it is
+    The small side is written to the checkpoint folder and counted first (it is
+    usually an aggregate of the big side, so it is computed once, and no cache is left). Up to ``max_rows`` rows it is
     broadcast and the big side is not shuffled at all, so a hot group never
     lands in one task; beyond that a shuffle join is used and adaptive execution
     splits skewed partitions.
     """
-    from pyspark import StorageLevel
-
-    small = right.persist(StorageLevel.MEMORY_AND_DISK)
+    small = reliable(right, "small-side")
     return join_groups(left, small, on, how, broadcast=small.count() <= max_rows)

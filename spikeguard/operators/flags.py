@@ -3,16 +3,21 @@ disagreements, orphan reviews and attaching verdicts to bars."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikeguard.functions.columns import join_small
 from spikeguard.operators.cleaning import BAR_KEY
 
 
+def typed_symbol(symbol: Column) -> Column:
+    """A symbol as typed, without white space of any kind around it and in upper case."""
+    return F.upper(F.regexp_replace(symbol, r"^\s+|\s+$", ""))
+
+
 def normalize_symbol(flags: DataFrame) -> DataFrame:
     """Typed symbols trimmed of surrounding white space and upper-cased."""
-    return flags.withColumn("symbol", F.upper(F.trim(F.col("symbol"))))
+    return flags.withColumn("symbol", typed_symbol(F.col("symbol")))
 
 
 def latest_flags(flags: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def flags_without_bars(flags: DataFrame, daily: DataFrame) -> DataFrame:
     """Reviews whose normalised symbol and date match no stored daily bar."""
     keys = daily.select(*BAR_KEY).dropDuplicates()
     norm = flags.select("flag_id", F.col("symbol").alias("symbol_as_typed"), "ts").withColumn(
-        "symbol", F.upper(F.trim(F.col("symbol_as_typed")))
+        "symbol", typed_symbol(F.col("symbol_as_typed"))
     )
     return norm.join(keys, on=BAR_KEY, how="left_anti").select(
         "flag_id", F.col("symbol_as_typed").alias("symbol"), "ts"

@@ -43,7 +43,7 @@ def apply_bounds(scored: DataFrame, bounds: DataFrame, by: list[str], score_col:
     src = scored if by else scored.withColumn(_ONE_GROUP, F.lit(0))
     s = F.col(score_col)
     spread = F.col("max_raw") - F.col("min_raw")
-    norm = F.when(spread > 0, (s - F.col("min_raw")) / spread).otherwise(F.lit(0.0))
+    norm = F.when(s.isNull(), F.lit(None)).when(spread > 0, (s - F.col("min_raw")) / spread).otherwise(F.lit(0.0))
     out = join_small(src, bounds.select(*keys, "min_raw", "max_raw"), keys, "inner").withColumn(
         "norm_score", norm
     )

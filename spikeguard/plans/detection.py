@@ -1,4 +1,4 @@
-"""Anomaly-detection jobs over the market-data tables.
+"""Jobs that score price bars, ticks and other numeric rows for unusual values.
 
 Each job takes a Spark session and a data folder (one ``<table>.parquet`` per
 table) and returns a DataFrame. The flagship, ``detect_daily_anomalies``, fits

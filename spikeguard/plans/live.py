@@ -23,35 +23,44 @@ from spikeguard.sources.tables import INTRADAY_POLLS, TICKS, read_polls
 from spikeguard.streaming import live as L
 
 LIVE_TRIGGER = "60 seconds"
+TICK_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TICKS.fields)
 
 
-def watched_forests(
-    spark: SparkSession, data_dir: str, trees: int = FLAGSHIP_TREES, subsample: int = FLAGSHIP_SUBSAMPLE,
-    seed: int = SEED,
-) -> tuple[ForestModel, DataFrame]:
-    """Flagship forests of the symbols the live feed watches, with their training bounds,
-    and the scored history of those symbols."""
-    watched = read_polls(spark, data_dir).select("symbol").distinct()
-    bars = clean_daily(spark, data_dir).select(*BAR_KEY, "open").join(watched, on="symbol", how="left_semi")
-    model, scored = detect(bars, flagship_spec(trees, subsample, seed))
-    return model, scored
-
+def live_forests(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, trees: int = FLAGSHIP_TREES,
+    subsample: int = FLAGSHIP_SUBSAMPLE, seed: int = SEED,
+) -> ForestModel:
+    """Flagship forests of every symbol with daily bars, with their training bounds.
 
-def _read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    A symbol that is first polled after the fit has its forest already. With
+    ``model_path`` the forests are read from there if they are stored, else fitted
+    and stored, so a restart scores with the same forests whatever the history is by then.
+    """
+    spec = flagship_spec(trees, subsample, seed)
+    if model_path is not None and L.is_written(spark, f"{model_path}/nodes"):
+        return ForestModel(spec, spark.read.parquet(f"{model_path}/nodes"), spark.read.parquet(f"{model_path}/bounds"))
+    model, _ = detect(clean_daily(spark, data_dir).select(*BAR_KEY, "open"), spec)
+    if model_path is not None:
+        # The nodes come last: where they are complete, the bounds are too.
+        model.bounds.write.mode("overwrite").parquet(f"{model_path}/bounds")
+        model.nodes.write.mode("overwrite").parquet(f"{model_path}/nodes")
+    return model
 
 
 def live_bar_scoring(
     spark: SparkSession, data_dir: str, output_path: str | None = None, checkpoint_path: str | None = None,
-    trigger_interval: str = LIVE_TRIGGER, until_caught_up: bool = True, alerts_path: str | None = None,
+    trigger_interval: str = LIVE_TRIGGER, until_caught_up: bool = True, alerts_path: str | None = None, model_path: str | None = None,
 ) -> DataFrame:
-    """Stream polled bars; score each complete row with its symbol's frozen forest; append."""
-    model, _ = watched_forests(spark, data_dir)
+    """Stream polled bars; score each complete row with its symbol's frozen forest; append.
+
+    The forests are kept at ``model_path``, by default beside the scores.
+    """
     output_path = output_path or work_path(spark, "live-scores")
-    checkpoint_path = checkpoint_path or work_path(spark, "live-scores-checkpoint")
+    model = live_forests(spark, data_dir, model_path or f"{output_path}/_model")
+    checkpoint_path = checkpoint_path or f"{output_path}/_checkpoint"
     L.start_live_scoring(L.poll_stream(spark, data_dir), model, output_path, checkpoint_path, alerts_path,
                          trigger_interval, until_caught_up)
-    return _read_batches(spark, output_path, L.LIVE_COLUMNS)
+    return L.read_batches(spark, output_path, L.LIVE_SCHEMA)
 
 
 def live_anomaly_alerts(
@@ -60,18 +69,20 @@ def live_anomaly_alerts(
 ) -> DataFrame:
     """Live rows whose training-normalised score reaches 0.5, appended as batches complete."""
     alerts_path = alerts_path or work_path(spark, "live-alerts")
-    live_bar_scoring(spark, data_dir, alerts_path=alerts_path, trigger_interval=trigger_interval,
-                     until_caught_up=until_caught_up)
-    return _read_batches(spark, alerts_path, L.ALERT_COLUMNS)
+    live_bar_scoring(spark, data_dir, f"{alerts_path}/_scores", alerts_path=alerts_path,
+                     trigger_interval=trigger_interval, until_caught_up=until_caught_up)
+    return L.read_batches(spark, alerts_path, L.ALERT_SCHEMA)
 
 
 def live_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored history and scored live polls of the watched symbols as one tagged series."""
-    model, history = watched_forests(spark, data_dir)
+    watched = read_polls(spark, data_dir).select("symbol").distinct()
+    bars = clean_daily(spark, data_dir).select(*BAR_KEY, "open").join(watched, on="symbol", how="left_semi")
+    model, history = detect(bars, flagship_spec(FLAGSHIP_TREES, FLAGSHIP_SUBSAMPLE, SEED))
     output_path = work_path(spark, "live-scores")
-    L.start_live_scoring(L.poll_stream(spark, data_dir), model, output_path,
-                         work_path(spark, "live-scores-checkpoint"), until_caught_up=True)
-    live = _read_batches(spark, output_path, L.LIVE_COLUMNS)
+    L.start_live_scoring(L.poll_stream(spark, data_dir), model, output_path, f"{output_path}/_checkpoint",
+                         until_caught_up=True)
+    live = L.read_batches(spark, output_path, L.LIVE_SCHEMA)
     hist = history.select(
         F.lit("history").alias("tag"), "symbol", "ts", F.lit(None).cast("timestamp").alias("polled_ts"), "open",
         "anomaly_label",
@@ -85,7 +96,7 @@ def live_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bar_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll, the last bar it returned (chosen before cleaning), scored if complete."""
-    model, _ = watched_forests(spark, data_dir)
+    model = live_forests(spark, data_dir)
     polls = read_polls(spark, data_dir)
     row = F.struct(*[F.col(c) for c in polls.columns])
     last = polls.groupBy("poll_id").agg(F.max_by(row, F.col("ts")).alias("r")).select("r.*")
@@ -97,11 +108,11 @@ def latest_bar_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_batch_normalized_scores(spark: SparkSession, data_dir: str, until_caught_up: bool = True) -> DataFrame:
     """Each micro-batch of polled bars scored and normalised within the batch per symbol."""
-    model, _ = watched_forests(spark, data_dir)
+    model = live_forests(spark, data_dir)
     output_path = work_path(spark, "batch-normalized")
     L.start_batch_normalized_scoring(L.poll_stream(spark, data_dir), model, output_path,
-                                     work_path(spark, "batch-normalized-checkpoint"), until_caught_up=until_caught_up)
-    return spark.read.parquet(output_path)
+                                     f"{output_path}/_checkpoint", until_caught_up=until_caught_up)
+    return L.read_batches(spark, output_path, f"{L.LIVE_SCHEMA}, batch_id long")
 
 
 BAR_TABLE = T.StructType([f for f in INTRADAY_POLLS.fields if f.name in L.BAR_TABLE_COLUMNS])
@@ -113,7 +124,7 @@ def live_poll_latest_bars(
 ) -> DataFrame:
     """Upsert each polled bar's newest complete version into a bar table keyed by (symbol, ts)."""
     table_path = table_path or work_path(spark, "live-bars")
-    checkpoint_path = checkpoint_path or work_path(spark, "live-bars-checkpoint")
+    checkpoint_path = checkpoint_path or f"{table_path}/_checkpoint"
     L.start_upsert(L.poll_stream(spark, data_dir), table_path, checkpoint_path, L.latest_bar_rows,
                    trigger_interval, until_caught_up)
     schema = T.StructType([BAR_TABLE[c] for c in L.BAR_TABLE_COLUMNS])
@@ -140,9 +151,9 @@ def live_scored_latest(
     trigger_interval: str = LIVE_TRIGGER, until_caught_up: bool = True,
 ) -> DataFrame:
     """A table of each live bar's newest version, scored by its symbol's frozen forest."""
-    model, _ = watched_forests(spark, data_dir)
     table_path = table_path or work_path(spark, "live-scored-bars")
-    checkpoint_path = checkpoint_path or work_path(spark, "live-scored-bars-checkpoint")
+    model = live_forests(spark, data_dir, f"{table_path}/_model")
+    checkpoint_path = checkpoint_path or f"{table_path}/_checkpoint"
     L.start_upsert(L.poll_stream(spark, data_dir), table_path, checkpoint_path, L.scored_bar_rows(model),
                    trigger_interval, until_caught_up)
     return L.read_snapshot(spark, table_path, SCORED_LATEST).drop("poll_id")
@@ -154,9 +165,9 @@ def tick_dedup_stream(
 ) -> DataFrame:
     """The tick feed as a stream, each tick appended once despite re-delivery."""
     output_path = output_path or work_path(spark, "ticks-once")
-    checkpoint_path = checkpoint_path or work_path(spark, "ticks-once-checkpoint")
+    checkpoint_path = checkpoint_path or f"{output_path}/_checkpoint"
     L.start_tick_dedup(L.tick_stream(spark, data_dir), output_path, checkpoint_path, trigger_interval, until_caught_up)
-    return spark.read.schema(TICKS).parquet(output_path)
+    return L.read_batches(spark, output_path, TICK_COLUMNS)
 
 
 def tick_stream_quarantine(
@@ -169,10 +180,12 @@ def tick_stream_quarantine(
     """
     valid_path = valid_path or work_path(spark, "stream-valid-ticks")
     quarantine_path = quarantine_path or work_path(spark, "stream-quarantine")
-    checkpoint_path = checkpoint_path or work_path(spark, "stream-quarantine-checkpoint")
+    checkpoint_path = checkpoint_path or f"{quarantine_path}/_checkpoint"
     L.start_tick_quarantine(L.tick_stream(spark, data_dir), valid_path, quarantine_path, checkpoint_path,
                             trigger_interval, until_caught_up)
-    return _read_batches(spark, quarantine_path, ["tick_id", "symbol", "ts", "price", "size", "reason"])
+    return L.read_batches(
+        spark, quarantine_path, "tick_id long, symbol string, ts timestamp, price double, size long, reason string"
+    )
 
 
 def tick_stream_hourly_bars(
@@ -181,7 +194,7 @@ def tick_stream_hourly_bars(
 ) -> DataFrame:
     """Hourly bars from the tick stream, each written once its window closes."""
     output_path = output_path or work_path(spark, "stream-hourly-bars")
-    checkpoint_path = checkpoint_path or work_path(spark, "stream-hourly-bars-checkpoint")
+    checkpoint_path = checkpoint_path or f"{output_path}/_checkpoint"
     L.start_tick_hourly_bars(L.tick_stream(spark, data_dir), output_path, checkpoint_path,
                              trigger_interval=trigger_interval, until_caught_up=until_caught_up)
     return spark.read.parquet(output_path)

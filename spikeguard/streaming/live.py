@@ -2,26 +2,28 @@
 
 Sinks are restart-safe. Append-only outputs use the Parquet file sink, which is
 exactly-once with its checkpoint. Outputs computed per micro-batch use
-``foreachBatch`` and write each batch to its own ``batch_id=<n>`` folder with
-overwrite, so a batch replayed after a failure replaces its earlier attempt
-instead of adding to it. Upserted tables keep per-day snapshot versions
-(``day=<date>/version=<n>``): a batch rewrites only the days it touches, each
-derived from that day's previous version and the batch, so a replay rebuilds
-the same snapshot.
+``foreachBatch`` and write each batch to its own folder, named for the stream's
+checkpoint and the batch number: a batch replayed after a failure replaces its
+earlier attempt, and another stream into the same table adds to it. Upserted
+tables keep per-day snapshot versions (``day=<date>/version=<n>``): a batch
+rewrites only the days it touches, each derived from that day's newest version and
+the batch, so merging a batch again changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spikeguard.operators.cleaning import complete_rows
 from spikeguard.operators.forest import ForestModel
 from spikeguard.operators.scoring import apply_bounds, label, normalize_and_label, score_rows
-from spikeguard.operators.ticks import classify_ticks, split_valid
+from spikeguard.operators.ticks import classify_ticks, dedupe_ticks, split_valid
+from spikeguard.session import reliable
 from spikeguard.sources.tables import INTRADAY_POLLS, TICKS
 
 POLL_KEY = ["symbol", "ts"]
@@ -50,9 +52,22 @@ def run(writer, trigger_interval: str, until_caught_up: bool) -> StreamingQuery:
     return writer.trigger(processingTime=trigger_interval).start()
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def batch_name(checkpoint_path: str, batch_id: int) -> str:
+    """A name that a batch keeps when it is replayed and shares with no batch of another stream."""
+    return f"{hashlib.md5(checkpoint_path.rstrip('/').encode()).hexdigest()[:12]}-{batch_id}"
+
+
+def write_batch(df: DataFrame, path: str, name: str) -> None:
     """Idempotent per-batch write: a replayed batch overwrites its own folder."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={name}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that a stream has written so far; none before its first batch."""
+    _, folder, fs = _fs(spark, path)
+    fs.mkdirs(folder)
+    names = [field.split(" ")[0] for field in schema.split(", ")]
+    return spark.read.schema(schema).parquet(path).select(*names)
 
 
 def score_live(batch: DataFrame, model: ForestModel, threshold: float = LIVE_THRESHOLD) -> DataFrame:
@@ -70,6 +85,11 @@ def score_live(batch: DataFrame, model: ForestModel, threshold: float = LIVE_THR
 LIVE_COLUMNS = ["poll_id", "polled_ts", "symbol", "ts", "open", "mean_path", "raw_score", "norm_score",
                 "anomaly_label"]
 ALERT_COLUMNS = ["poll_id", "polled_ts", "symbol", "ts", "open", "norm_score"]
+LIVE_SCHEMA = (
+    "poll_id long, polled_ts timestamp, symbol string, ts timestamp, open double, mean_path double, "
+    "raw_score double, norm_score double, anomaly_label int"
+)
+ALERT_SCHEMA = "poll_id long, polled_ts timestamp, symbol string, ts timestamp, open double, norm_score double"
 
 
 def start_live_scoring(
@@ -84,10 +104,11 @@ def start_live_scoring(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = score_live(batch, model).select(*LIVE_COLUMNS).persist()
-        write_batch(scored, output_path, batch_id)
+        name = batch_name(checkpoint_path, batch_id)
+        write_batch(scored, output_path, name)
         if alerts_path is not None:
             alerts = scored.where(F.col("norm_score") >= F.lit(LIVE_THRESHOLD)).select(*ALERT_COLUMNS)
-            write_batch(alerts, alerts_path, batch_id)
+            write_batch(alerts, alerts_path, name)
         scored.unpersist()
 
     writer = polls.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
@@ -101,9 +122,9 @@ def start_batch_normalized_scoring(
     """Score each micro-batch and normalise within it, per symbol."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_rows(complete_rows(batch), model)
+        scored = reliable(score_rows(complete_rows(batch), model), "batch-scores")
         out = normalize_and_label(scored, ["symbol"], "batch").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_batch(out.select(*LIVE_COLUMNS), output_path, batch_id)
+        write_batch(out.select(*LIVE_COLUMNS, "batch_id"), output_path, batch_name(checkpoint_path, batch_id))
 
     writer = polls.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     return run(writer, trigger_interval, until_caught_up)
@@ -122,8 +143,14 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _latest_versions(spark: SparkSession, path: str, below: int = 2**62) -> dict[str, str]:
-    """Per day folder of an upserted table, the newest complete version below ``below``."""
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True when a complete Parquet table is stored at ``path``."""
+    _, done, fs = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(done)
+
+
+def _latest_versions(spark: SparkSession, path: str) -> dict[str, tuple[int, str]]:
+    """Per day folder of an upserted table, the number and path of its newest complete version."""
     jvm, base, fs = _fs(spark, path)
     if not fs.exists(base):
         return {}
@@ -138,14 +165,14 @@ def _latest_versions(spark: SparkSession, path: str, below: int = 2**62) -> dict
                 continue
             v = int(name.split("=", 1)[1])
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            if done and v < below and (day not in latest or v > latest[day][0]):
+            if done and (day not in latest or v > latest[day][0]):
                 latest[day] = (v, status.getPath().toString())
-    return {day: p for day, (_, p) in latest.items()}
+    return latest
 
 
 def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     """The current state of an upserted table: each day's newest complete version."""
-    paths = sorted(_latest_versions(spark, path).values())
+    paths = sorted(p for _, p in _latest_versions(spark, path).values())
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -159,10 +186,10 @@ def start_upsert(
 
     ``prepare`` turns a micro-batch into candidate rows (with ``polled_ts`` and
     ``poll_id``); an older poll processed later never replaces a newer one. The
-    table is stored as ``day=<UTC day number>/version=<batch id>`` folders: a batch rewrites
+    table is stored as ``day=<UTC day number>/version=<n>`` folders: a batch rewrites
     only the trading days it touches, each from that day's previous complete
-    version, so its cost follows the batch, not the table, and a replayed batch
-    rebuilds the same version.
+    version, so its cost follows the batch, not the table. Versions count on from what
+    is stored, whichever stream wrote it, and merging a batch twice changes nothing.
     """
     base = table_path.rstrip("/")
 
@@ -173,13 +200,14 @@ def start_upsert(
         fresh = newest_per_bar(prepare(batch)).withColumn("_sg_day", epoch_day).persist()
         # The days one micro-batch touches are few (its time span), so they are listed on the driver.
         days = [r[0] for r in fresh.select("_sg_day").distinct().collect()]
-        previous = _latest_versions(spark, base, below=batch_id)
+        previous = _latest_versions(spark, base)
         for day in days:
             rows = fresh.where(F.col("_sg_day") == day).drop("_sg_day")
             key = f"day={day}"
-            if key in previous:
-                rows = spark.read.schema(rows.schema).parquet(previous[key]).unionByName(rows)
-            newest_per_bar(rows).write.mode("overwrite").parquet(f"{base}/{key}/version={batch_id}")
+            version, stored = previous.get(key, (-1, None))
+            if stored is not None:
+                rows = spark.read.schema(rows.schema).parquet(stored).unionByName(rows)
+            newest_per_bar(rows).write.mode("overwrite").parquet(f"{base}/{key}/version={version + 1}")
         fresh.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
@@ -203,24 +231,47 @@ def scored_bar_rows(model: ForestModel) -> Callable[[DataFrame], DataFrame]:
     return prepare
 
 
-DEDUP_HORIZON = "1 hour"
+def _trading_day() -> Column:
+    """UTC day number of the trade; copies of a tick share it."""
+    return F.coalesce(F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("long"), F.lit(-1))
+
+
+def new_ticks(batch: DataFrame, tables: list[str], name: str) -> DataFrame:
+    """The ticks of a batch, once each, that ``tables`` don't hold yet.
+
+    Only the trading days that the batch touches are looked up, so no state grows and
+    no tick is ever too late. What an earlier attempt at this batch wrote doesn't count.
+    """
+    spark = batch.sparkSession
+    fresh = dedupe_ticks(batch).withColumn("day", _trading_day())
+    days = [r["day"] for r in fresh.select("day").distinct().collect()]
+    for table in tables:
+        jvm, _, fs = _fs(spark, table)
+        folders = [f"{table.rstrip('/')}/day={d}" for d in days]
+        stored = [f for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f))]
+        if stored:
+            known = spark.read.schema("tick_id long, batch string").option("basePath", table).parquet(*stored)
+            fresh = fresh.join(known.where(F.col("batch") != name).select("tick_id"), "tick_id", "left_anti")
+    return fresh
 
 
-def deduplicated_ticks(ticks: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Drop re-delivered ticks; copies arrive within ``horizon`` of the first delivery,
-    so the deduplication state is kept only that long (by arrival time)."""
-    return ticks.withWatermark("received_ts", horizon).dropDuplicatesWithinWatermark(["tick_id"])
+def write_days(df: DataFrame, path: str, name: str) -> None:
+    """Append a batch under its trading days; a replayed batch replaces what it wrote."""
+    named = df.withColumn("batch", F.lit(name))
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path)
 
 
 def start_tick_dedup(
     ticks: DataFrame, output_path: str, checkpoint_path: str, trigger_interval: str = "60 seconds",
     until_caught_up: bool = False,
 ) -> StreamingQuery:
-    """Append each tick once to a Parquet table (exactly-once file sink)."""
-    writer = (
-        deduplicated_ticks(ticks).writeStream.format("parquet").outputMode("append")
-        .option("path", output_path).option("checkpointLocation", checkpoint_path)
-    )
+    """Append each tick once to a Parquet table, however late a copy or the tick itself arrives."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(checkpoint_path, batch_id)
+        write_days(new_ticks(batch, [output_path], name), output_path, name)
+
+    writer = ticks.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     return run(writer, trigger_interval, until_caught_up)
 
 
@@ -228,16 +279,18 @@ def start_tick_quarantine(
     ticks: DataFrame, valid_path: str, quarantine_path: str, checkpoint_path: str,
     trigger_interval: str = "60 seconds", until_caught_up: bool = False,
 ) -> StreamingQuery:
-    """Validate deduplicated ticks per micro-batch into a valid table and a quarantine sink."""
+    """Validate each tick once, per micro-batch, into a valid table and a quarantine table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_ticks(batch).persist()
+        name = batch_name(checkpoint_path, batch_id)
+        fresh = new_ticks(batch, [valid_path, quarantine_path], name)
+        classified = classify_ticks(fresh).persist()
         valid, quarantined = split_valid(classified)
-        write_batch(valid, valid_path, batch_id)
-        write_batch(quarantined, quarantine_path, batch_id)
+        write_days(valid.withColumn("day", _trading_day()), valid_path, name)
+        write_days(quarantined.withColumn("day", _trading_day()), quarantine_path, name)
         classified.unpersist()
 
-    writer = deduplicated_ticks(ticks).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    writer = ticks.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     return run(writer, trigger_interval, until_caught_up)
 
 
