@@ -7,6 +7,10 @@ scores are normalised within the batch being transformed, per group, so every
 group whose scores differ gets at least one anomaly; ``normalization='train'``
 uses the training bounds instead, and ``'none'`` labels raw scores.
 
+A features column may hold a number, or a vector or array of numbers of one length.
+Rows with a missing feature (null, NaN, or no vector) are left out of training and get
+a null score and label.
+
 Both stages work inside a ``Pipeline``, copy with their params, and save/load
 as folders: params as ML metadata, the forest and the training bounds as Parquet.
 """
@@ -15,16 +19,47 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from spikeguard.functions.columns import all_present
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.operators.forest import ForestModel, ForestSpec, fit_forest
 from spikeguard.operators.scoring import normalize_and_label, score_bounds, score_rows
 from spikeguard.session import reliable
 
 
+def _with_features(dataset: DataFrame, columns: list[str], lengths: dict[str, int]) -> tuple[DataFrame, list[str]]:
+    """``dataset`` with one numeric column per component of its vector and array columns, and all feature names."""
+    names: list[str] = []
+    for column in columns:
+        if column not in lengths:
+            names.append(column)
+            continue
+        kind = dataset.schema[column].dataType
+        values = vector_to_array(column) if isinstance(kind, VectorUDT) else F.col(column)
+        parts = [f"_{column}_{i}" for i in range(lengths[column])]
+        dataset = dataset.withColumns({n: F.get(values, F.lit(i)).cast("double") for i, n in enumerate(parts)})
+        names += parts
+    return dataset, names
+
+
+def _vector_lengths(dataset: DataFrame, columns: list[str]) -> dict[str, int]:
+    """The length of each vector or array column, from its longest value."""
+    lengths = {}
+    for column in columns:
+        kind = dataset.schema[column].dataType
+        if isinstance(kind, (VectorUDT, T.ArrayType)):
+            values = vector_to_array(column) if isinstance(kind, VectorUDT) else F.col(column)
+            lengths[column] = dataset.where(F.col(column).isNotNull()).agg(F.max(F.size(values))).first()[0] or 0
+    return lengths
+
+
 class _DetectorParams(Params):
     featuresCols = Param(Params._dummy(), "featuresCols", "numeric feature columns", TypeConverters.toListString)
     groupCols = Param(Params._dummy(), "groupCols", "one forest per value of these columns", TypeConverters.toListString)
@@ -43,9 +78,9 @@ class _DetectorParams(Params):
             seed=42, variant=K.RAW, normalization="batch", threshold=0.5,
         )
 
-    def spec(self) -> ForestSpec:
+    def spec(self, features: list[str]) -> ForestSpec:
         return ForestSpec(
-            features=tuple(self.getOrDefault(self.featuresCols)),
+            features=tuple(features),
             by=tuple(self.getOrDefault(self.groupCols)),
             key=tuple(self.getOrDefault(self.keyCols)),
             trees=self.getOrDefault(self.numTrees),
@@ -70,13 +105,20 @@ class IsolationForestDetector(Estimator, _DetectorParams, MLWritable, MLReadable
         return self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "IsolationForestDetectorModel":
-        forest = fit_forest(dataset, self.spec())
-        scored = reliable(score_rows(dataset, forest, n_rows=forest.n_rows))
+        columns = self.getOrDefault(self.featuresCols)
+        lengths = _vector_lengths(dataset, columns)
+        rows, features = _with_features(dataset, columns, lengths)
+        spec = self.spec(features)
+        # Only what the forest reads is kept, so other columns of any type do no harm.
+        rows = rows.where(all_present(rows, features)).select(*dict.fromkeys([*spec.by, *spec.key, *features]))
+        forest = fit_forest(rows, spec)
+        scored = reliable(score_rows(rows, forest, n_rows=forest.n_rows))
         bounds = reliable(score_bounds(scored, list(forest.spec.by)))
         model = IsolationForestDetectorModel()
         self._copyValues(model)
         model._forest = forest
         model._forest.bounds = bounds
+        model._lengths = lengths
         return model
 
     def write(self) -> MLWriter:
@@ -93,6 +135,7 @@ class IsolationForestDetectorModel(Model, _DetectorParams, MLWritable, MLReadabl
     def __init__(self):
         super().__init__()
         self._forest: ForestModel | None = None
+        self._lengths: dict[str, int] = {}
 
     @property
     def forest(self) -> ForestModel:
@@ -111,16 +154,21 @@ class IsolationForestDetectorModel(Model, _DetectorParams, MLWritable, MLReadabl
     def _transform(self, dataset: DataFrame) -> DataFrame:
         forest = self.forest
         mode = self.getOrDefault(self.normalization)
-        scored = score_rows(dataset, forest)
+        rows, features = _with_features(dataset, self.getOrDefault(self.featuresCols), self._lengths)
+        whole = all_present(rows, features)
+        scored = score_rows(rows, forest)
+        scored = scored.withColumns({c: F.when(whole, F.col(c)) for c in ("mean_path", "raw_score")})
         if mode == "batch":
             scored = reliable(scored)
-        return normalize_and_label(
+        labelled = normalize_and_label(
             scored, list(forest.spec.by), mode, forest.bounds, self.getOrDefault(self.threshold)
         )
+        return labelled.drop(*[f for f in features if f not in dataset.columns])
 
     def copy(self, extra=None) -> "IsolationForestDetectorModel":
         that = super().copy(extra)
         that._forest = self._forest
+        that._lengths = self._lengths
         return that
 
     def write(self) -> MLWriter:
@@ -138,7 +186,12 @@ class _ModelWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         forest = self.instance.forest
-        extra = {"n_groups": forest.n_groups}
+        extra = {
+            "n_groups": forest.n_groups,
+            "features": list(forest.spec.features),
+            "lengths": self.instance._lengths,
+            "has_bounds": forest.bounds is not None,
+        }
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession, extraMetadata=extra)
         forest.nodes.write.mode("overwrite").parquet(f"{path}/nodes")
         if forest.bounds is not None:
@@ -156,10 +209,7 @@ class _ModelReader(MLReader):
         DefaultParamsReader.getAndSetParams(model, metadata)
         spark = self.sparkSession
         nodes = spark.read.parquet(f"{path}/nodes")
-        try:
-            bounds = spark.read.parquet(f"{path}/bounds")
-        except Exception:
-            bounds = None
-        n_groups = metadata.get("n_groups")
-        model._forest = ForestModel(model.spec(), nodes, bounds, n_groups=n_groups)
+        bounds = spark.read.parquet(f"{path}/bounds") if metadata["has_bounds"] else None
+        model._lengths = metadata["lengths"]
+        model._forest = ForestModel(model.spec(metadata["features"]), nodes, bounds, n_groups=metadata["n_groups"])
         return model
