@@ -24,11 +24,12 @@ from spikeguard.operators.cleaning import (
     count_copies,
     expand_copies,
 )
+from spikeguard.operators.flags import latest_flags
 from spikeguard.operators.forest import ForestModel, ForestSpec, exact_samples, fit_forest, score_paths, with_model_columns
 from spikeguard.operators.scoring import detect, normalize_and_label, score_bounds, score_rows
 from spikeguard.operators.ticks import valid_ticks
 from spikeguard.session import reliable, work_path
-from spikeguard.sources.tables import BAR_PRICE_COLUMNS, read_daily_bars, read_events, read_symbols, read_table, read_ticks
+from spikeguard.sources.tables import BAR_PRICE_COLUMNS, read_daily_bars, read_events, read_flags, read_symbols, read_table, read_ticks
 
 FLAGSHIP_TREES = 100
 FLAGSHIP_SUBSAMPLE = 512
@@ -115,6 +116,30 @@ def flagged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.where(F.col("anomaly_label") == -1).select(*BAR_KEY, "open", "norm_score")
 
 
+def flagged_bar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged bars that analysts have reviewed, each with the verdict that confirms (-1) or rejects (1) it."""
+    verdicts = latest_flags(read_flags(spark, data_dir)).select(
+        *BAR_KEY, F.col("flag").alias("analyst_flag"), "flag_id", "reviewer", "flagged_ts"
+    )
+    return join_small(flagged_bars(spark, data_dir), verdicts, BAR_KEY, "inner")
+
+
+SCORE_BINS = 20
+
+
+def score_distribution(spark: SparkSession, data_dir: str, bins: int = SCORE_BINS) -> DataFrame:
+    """Per symbol, the number of bars in equal-width bins of the normalised score, empty bins included."""
+    at = F.least(F.floor(F.col("norm_score") * bins), F.lit(bins - 1)).cast("int")
+    # One count per bin and symbol, so the rows of a symbol never meet in one task.
+    counts = detect_daily_anomalies(spark, data_dir).groupBy("symbol").agg(
+        *[F.count_if(at == i).cast("long").alias(f"_{i}") for i in range(bins)]
+    )
+    rows = F.array(*[F.struct(F.lit(i).alias("bin"), F.col(f"_{i}").alias("count")) for i in range(bins)])
+    return counts.select("symbol", F.explode(rows).alias("b")).select(
+        "symbol", "b.bin", (F.col("b.bin") / bins).alias("bin_lo"), ((F.col("b.bin") + 1) / bins).alias("bin_hi"), "b.count"
+    )
+
+
 def top_anomalies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest normalised scores per symbol (ties to the earlier bar), ranked 1..k."""
     _, scored = flagship_scores(spark, data_dir)
