@@ -8,14 +8,16 @@ raw counts next to the percentages.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikeguard.functions.columns import join_small, uniform
 from spikeguard.operators import isolation_kernels as K
-from spikeguard.operators.forest import ForestSpec, fit_forest, score_paths
+from spikeguard.operators.forest import ForestSpec, fit_forest, raw_score, score_paths
 from spikeguard.operators.quantiles import exact_quantiles
-from spikeguard.operators.scoring import normalize_and_label, score_rows
+from spikeguard.operators.scoring import label, score_rows
 from spikeguard.session import reliable
 
 CONTAMINATION = 0.01
@@ -64,9 +66,14 @@ def agreement(df: DataFrame, by: list[str], a: str, b: str) -> DataFrame:
     out = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(equal).cast("long").alias("equal_count")
     )
+    return with_percentages(out)
+
+
+def with_percentages(counts: DataFrame) -> DataFrame:
+    """Counts of rows and of equal labels, with the rest and both percentages."""
     pct = F.lit(100.0) * F.col("equal_count") / F.col("n_rows")
     return (
-        out.withColumn("unequal_count", F.col("n_rows") - F.col("equal_count"))
+        counts.withColumn("unequal_count", F.col("n_rows") - F.col("equal_count"))
         .withColumn("equal_pct", pct)
         .withColumn("unequal_pct", F.lit(100.0) - F.col("equal_pct"))
     )
@@ -87,36 +94,45 @@ def holdout_part(key: list[Column], fraction: float = 0.8, seed: int = 42) -> Co
     return F.when(u < F.lit(fraction), F.lit("train")).otherwise(F.lit("test"))
 
 
-def sweep_scores(
-    df: DataFrame, spec: ForestSpec, tree_counts: tuple[int, ...], subsamples: tuple[int, ...]
+def sweep_agreement(
+    df: DataFrame, other: str, spec: ForestSpec, tree_counts: tuple[int, ...], subsamples: tuple[int, ...]
 ) -> DataFrame:
-    """Normalised labels for every (trees, subsample) cell, one row per input row and cell.
+    """Per group and (trees, subsample) cell, how often the detector's label equals the column ``other``.
 
     One forest of ``max(tree_counts)`` trees is grown per subsample size. Tree ``t``
     depends only on the seed, the group and ``t``, so the forest of ``T`` trees is
-    the first ``T`` trees of the larger one; each cell's mean path is a prefix mean
-    of the same per-tree path lengths, computed in the scoring task, so no
-    per-tree rows are ever materialised.
+    the first ``T`` trees of the larger one. All scores of a row stay beside it as
+    columns; only the counts per group are turned into one row per cell.
     """
     by = list(spec.by)
-    most = max(tree_counts)
-    cells = []
+    scored, cells = df, {}
     for psi in subsamples:
-        cell_spec = ForestSpec(features=spec.features, by=spec.by, key=spec.key, trees=most, subsample=psi,
-                               variant=spec.variant, seed=spec.seed, dim=spec.dim)
-        model = fit_forest(df, cell_spec)
-        means = score_paths(df, model, prefixes=tuple(tree_counts), n_rows=model.n_rows)
-        stacked = means.select(
-            *by, *spec.key,
-            F.explode(F.array(*[F.struct(F.lit(t).alias("trees"), F.col(f"mean_path_{t}").alias("mean_path"))
-                                for t in tree_counts])).alias("c"),
-        ).select(*by, *spec.key, "c.trees", F.lit(psi).alias("subsample"), "c.mean_path")
-        cells.append(stacked)
-    allcells = cells[0]
-    for c in cells[1:]:
-        allcells = allcells.unionByName(c)
-    scored = reliable(allcells.withColumn("raw_score", F.pow(F.lit(2.0), -F.col("mean_path"))))
-    return normalize_and_label(scored, by + ["trees", "subsample"], "batch")
+        model = fit_forest(df, replace(spec, trees=max(tree_counts), subsample=psi))
+        scored = score_paths(scored, model, prefixes=tuple(tree_counts), n_rows=model.n_rows if scored is df else None)
+        for trees in tree_counts:
+            cells[trees, psi] = f"_sg_s{len(cells)}"
+            scored = scored.withColumn(cells[trees, psi], raw_score(F.col(f"mean_path_{trees}")))
+        scored = scored.drop(*[f"mean_path_{t}" for t in tree_counts])
+    # The features were only needed to score.
+    scored = reliable(scored.select(*by, other, *cells.values()), "sweep-scores")
+    bounds = scored.groupBy(*by).agg(
+        *[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi")).alias(f"{c}_range") for c in cells.values()]
+    )
+    bounded = join_small(scored, bounds, by, "inner")
+
+    def equal(name: str) -> Column:
+        lo, hi = F.col(f"{name}_range.lo"), F.col(f"{name}_range.hi")
+        norm = F.when(hi > lo, (F.col(name) - lo) / (hi - lo)).otherwise(F.lit(0.0))
+        return F.coalesce(label(norm) == F.col(other), F.lit(False))
+
+    counts = bounded.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(equal(c)).cast("long").alias(c) for c in cells.values()]
+    )
+    rows = F.array(*[
+        F.struct(F.lit(trees).alias("trees"), F.lit(psi).alias("subsample"), F.col(c).alias("equal_count"))
+        for (trees, psi), c in cells.items()
+    ])
+    return with_percentages(counts.select(*by, "n_rows", F.explode(rows).alias("c")).select(*by, "n_rows", "c.*"))
 
 
 def best_cell(sweep: DataFrame, by: list[str]) -> DataFrame:

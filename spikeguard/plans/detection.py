@@ -60,12 +60,28 @@ def clean_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(read_daily_bars(spark, data_dir))
 
 
+def staged_daily(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean daily bars with some columns, written once so that fitting and scoring share one scan and one shuffle."""
+    return reliable(clean_daily(spark, data_dir).select(*BAR_KEY, *columns), "clean-bars")
+
+
+def save_forests(model: ForestModel, model_path: str) -> None:
+    # The nodes come last: where they are complete, the bounds are too.
+    model.bounds.write.mode("overwrite").parquet(f"{model_path}/bounds")
+    model.nodes.write.mode("overwrite").parquet(f"{model_path}/nodes")
+
+
+def load_forests(spark: SparkSession, model_path: str, spec: ForestSpec) -> ForestModel:
+    """Forests and training bounds that ``save_forests`` wrote; fails where there are none."""
+    return ForestModel(spec, spark.read.parquet(f"{model_path}/nodes"), spark.read.parquet(f"{model_path}/bounds"))
+
+
 def flagship_scores(
     spark: SparkSession, data_dir: str, trees: int = FLAGSHIP_TREES, subsample: int = FLAGSHIP_SUBSAMPLE,
     seed: int = SEED,
 ) -> tuple[ForestModel, DataFrame]:
     """The fitted per-symbol forests and the scored, labelled clean daily bars."""
-    bars = clean_daily(spark, data_dir).select(*BAR_KEY, "open")
+    bars = staged_daily(spark, data_dir, "open")
     model, scored = detect(bars, flagship_spec(trees, subsample, seed))
     return model, scored.select(*BAR_KEY, "open", *SCORE_COLUMNS)
 
@@ -77,15 +93,14 @@ def detect_daily_anomalies(
     """Flagship: score and label every clean daily bar against its symbol's forest.
 
     Writes the scored table partitioned by symbol to ``output_path`` (replacing
-    earlier output) and the fitted forests (node table and training bounds) to
-    ``model_path``; both default to fresh folders under the checkpoint folder.
+    earlier output) and the fitted forests to ``model_path``, where ``load_forests``
+    finds them; both default to fresh folders under the checkpoint folder.
     Returns the written table.
     """
     model, scored = flagship_scores(spark, data_dir, trees, subsample, seed)
     output_path = output_path or work_path(spark, "daily-anomalies")
     model_path = model_path or work_path(spark, "daily-forests")
-    model.public_nodes().write.mode("overwrite").partitionBy("symbol").parquet(f"{model_path}/nodes")
-    model.bounds.write.mode("overwrite").parquet(f"{model_path}/bounds")
+    save_forests(model, model_path)
     scored.write.mode("overwrite").partitionBy("symbol").parquet(output_path)
     return spark.read.schema(SCORED_BARS).parquet(output_path).select(*SCORED_BARS.names)
 
@@ -105,7 +120,7 @@ def path_lengths(
     seed: int = SEED,
 ) -> DataFrame:
     """Path length of every clean bar in every tree of its symbol's flagship forest."""
-    bars = clean_daily(spark, data_dir).select(*BAR_KEY, "open")
+    bars = staged_daily(spark, data_dir, "open")
     model = fit_forest(bars, flagship_spec(trees, subsample, seed))
     return score_paths(bars, model, per_tree=True, n_rows=model.n_rows).select("symbol", "ts", "tree_id", "h")
 
@@ -171,14 +186,15 @@ def anomaly_rate_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_feature_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship detection with the four prices of each bar as features."""
-    bars = clean_daily(spark, data_dir).select(*BAR_KEY, *BAR_PRICE_COLUMNS)
+    bars = staged_daily(spark, data_dir, *BAR_PRICE_COLUMNS)
     _, scored = detect(bars, flagship_spec(features=tuple(BAR_PRICE_COLUMNS)))
     return scored.select(*BAR_KEY, *BAR_PRICE_COLUMNS, *SCORE_COLUMNS)
 
 
 def hourly_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars built from ticks, scored per symbol on their open price."""
-    bars = B.hourly_bars_from_ticks(read_ticks(spark, data_dir)).select("symbol", "window_start", "open")
+    hourly = B.hourly_bars_from_ticks(read_ticks(spark, data_dir))
+    bars = reliable(hourly.select("symbol", "window_start", "open"), "hourly-bars")
     spec = ForestSpec(features=("open",), by=("symbol",), key=("window_start",),
                       trees=FLAGSHIP_TREES, subsample=FLAGSHIP_SUBSAMPLE, seed=SEED)
     _, scored = detect(bars, spec)
@@ -191,7 +207,7 @@ def tick_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     Each tree samples uniformly from all of the symbol's valid ticks; a symbol
     holding a large share of the feed is sampled and scored by many tasks.
     """
-    ticks = valid_ticks(read_ticks(spark, data_dir)).select("tick_id", "symbol", "ts", "price")
+    ticks = reliable(valid_ticks(read_ticks(spark, data_dir)).select("tick_id", "symbol", "ts", "price"), "valid-ticks")
     spec = ForestSpec(features=("price",), by=("symbol",), key=("tick_id",),
                       trees=FLAGSHIP_TREES, subsample=FLAGSHIP_SUBSAMPLE, seed=SEED)
     _, scored = detect(ticks, spec)

@@ -19,11 +19,11 @@ from spikeguard.operators.evaluate import (
     confusion,
     contamination_baseline as baseline_labels,
     holdout_part,
-    sweep_scores,
+    sweep_agreement,
 )
 from spikeguard.operators.flags import attach_flags
 from spikeguard.operators.scoring import normalize_and_label, score_rows
-from spikeguard.plans.detection import FLAGSHIP_SUBSAMPLE, FLAGSHIP_TREES, SEED, clean_daily, flagship_scores, flagship_spec
+from spikeguard.plans.detection import FLAGSHIP_SUBSAMPLE, FLAGSHIP_TREES, SEED, clean_daily, flagship_scores, flagship_spec, staged_daily
 from spikeguard.session import reliable, work_path
 from spikeguard.sources.tables import read_flags
 
@@ -32,14 +32,14 @@ REPORT_COLUMNS = ["n_rows", "equal_count", "unequal_count", "equal_pct", "unequa
 
 def contamination_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, a standard forest's scores and its top-1% labels on clean daily opens."""
-    bars = clean_daily(spark, data_dir).select(*BAR_KEY, "open")
+    bars = staged_daily(spark, data_dir, "open")
     return baseline_labels(bars, ["open"], ["symbol"], ["ts"]).select(*BAR_KEY, "open", "score", "baseline_label")
 
 
 def _labels_with_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     _, scored = flagship_scores(spark, data_dir)
-    base = contamination_baseline(spark, data_dir).select(*BAR_KEY, "baseline_label")
-    return scored.join(base, on=BAR_KEY, how="left")
+    labels = reliable(scored.select(*BAR_KEY, "open", "anomaly_label"), "labelled-bars")
+    return baseline_labels(labels, ["open"], ["symbol"], ["ts"])
 
 
 def baseline_agreement(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -61,10 +61,9 @@ def holdout_evaluation(
 ) -> DataFrame:
     """Fit the detector on the train part, score each part separately, and report
     agreement with the baseline (fitted on all bars) per symbol and part."""
-    bars = clean_daily(spark, data_dir).select(*BAR_KEY, "open")
-    base = baseline_labels(bars, ["open"], ["symbol"], ["ts"]).select(*BAR_KEY, "baseline_label")
-    labelled = bars.join(base, on=BAR_KEY, how="left").withColumn(
-        "part", holdout_part([F.col("symbol"), F.col("ts")], fraction, seed)
+    base = baseline_labels(staged_daily(spark, data_dir, "open"), ["open"], ["symbol"], ["ts"])
+    labelled = base.select(
+        *BAR_KEY, "open", "baseline_label", holdout_part([F.col("symbol"), F.col("ts")], fraction, seed).alias("part")
     )
     detector = IsolationForestDetector(numTrees=FLAGSHIP_TREES, subsampleSize=FLAGSHIP_SUBSAMPLE, seed=seed)
     pipeline_model = Pipeline(stages=[detector]).fit(labelled.where(F.col("part") == "train"))
@@ -88,12 +87,10 @@ def parameter_sweep(
     The baseline is fitted once per symbol; the detector grows one forest per
     subsample size and reads smaller tree counts off its prefixes.
     """
-    bars = clean_daily(spark, data_dir).select(*BAR_KEY, "open")
-    base = baseline_labels(bars, ["open"], ["symbol"], ["ts"]).select(*BAR_KEY, "baseline_label")
-    cells = sweep_scores(bars, flagship_spec(), tree_counts, subsamples)
-    joined = cells.join(base, on=BAR_KEY, how="left")
-    report = agreement(joined, ["symbol", "trees", "subsample"], "anomaly_label", "baseline_label").select(
-        "symbol", F.col("trees").cast("int"), F.col("subsample").cast("int"), *REPORT_COLUMNS
+    bars = staged_daily(spark, data_dir, "open")
+    labelled = baseline_labels(bars, ["open"], ["symbol"], ["ts"]).select(*BAR_KEY, "open", "baseline_label")
+    report = sweep_agreement(labelled, "baseline_label", flagship_spec(), tree_counts, subsamples).select(
+        "symbol", "trees", "subsample", *REPORT_COLUMNS
     )
     output_path = output_path or work_path(spark, "parameter-sweep")
     report.write.mode("overwrite").parquet(output_path)
@@ -110,7 +107,7 @@ def fit_and_save_detector(spark: SparkSession, data_dir: str, model_path: str |
 
     Returns the saved node table.
     """
-    bars = clean_daily(spark, data_dir).select(*BAR_KEY, "open")
+    bars = staged_daily(spark, data_dir, "open")
     model = IsolationForestDetector().fit(bars)
     model_path = model_path or work_path(spark, "detector")
     model.write().overwrite().save(model_path)

@@ -11,7 +11,7 @@ from spikeguard.operators import bars as B
 from spikeguard.operators import flags as FL
 from spikeguard.operators import profile as P
 from spikeguard.operators import ticks as TK
-from spikeguard.session import work_path
+from spikeguard.session import reliable, work_path
 from spikeguard.sources.tables import read_daily_bars, read_events, read_flags, read_polls, read_ticks
 
 TICK_STAT_COLUMNS = ["price", "size"]
@@ -79,7 +79,8 @@ def _tick_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of tick price and size per symbol."""
-    return P.describe(_tick_values(spark, data_dir), TICK_STAT_COLUMNS, ["symbol"], drop_empty=True)
+    values = reliable(_tick_values(spark, data_dir).select("symbol", *TICK_STAT_COLUMNS), "tick-values")
+    return P.describe(values, TICK_STAT_COLUMNS, ["symbol"], drop_empty=True)
 
 
 def tick_describe_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -90,13 +91,15 @@ def tick_describe_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_
 
 def tick_histogram(spark: SparkSession, data_dir: str, bins: int = P.DEFAULT_BINS) -> DataFrame:
     """Twenty equal-width bins of valid tick prices per symbol, empty bins included."""
-    valid = TK.valid_ticks(read_ticks(spark, data_dir))
+    valid = reliable(TK.valid_ticks(read_ticks(spark, data_dir)).select("symbol", "price"), "valid-ticks")
     return P.histogram(valid, ["price"], ["symbol"], bins).drop("column_name")
 
 
 def tick_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ticks priced strictly beyond their symbol's 1.5 IQR fences."""
-    valid = TK.valid_ticks(read_ticks(spark, data_dir))
+    valid = reliable(
+        TK.valid_ticks(read_ticks(spark, data_dir)).select("tick_id", "symbol", "ts", "price"), "valid-ticks"
+    )
     out = P.box_outliers(valid, ["price"], ["symbol"], ["tick_id", "ts"])
     return out.select("tick_id", "symbol", "ts", F.col("value").alias("price"), "lo_fence", "hi_fence")
 

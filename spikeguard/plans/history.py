@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spikeguard.functions.columns import any_missing
 from spikeguard.operators import profile as P
 from spikeguard.operators.cleaning import BAR_KEY, clean_bars, complete_rows, distinct_bars, price_features as features_of
-from spikeguard.session import work_path
+from spikeguard.session import reliable, work_path
 from spikeguard.sources.ingest import ingest_daily_bars as ingest_job
 from spikeguard.sources.tables import BAR_NUMERIC_COLUMNS, BAR_PRICE_COLUMNS, read_daily_bars, read_table, table_path
 
@@ -68,7 +68,8 @@ def daily_bars_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_bars(read_daily_bars(spark, data_dir))
+    """Distinct stored bars, written once: profiles read their rows several times."""
+    return reliable(distinct_bars(read_daily_bars(spark, data_dir)), "distinct-bars")
 
 
 def price_histogram(spark: SparkSession, data_dir: str, bins: int = P.DEFAULT_BINS) -> DataFrame:
@@ -100,7 +101,7 @@ def pair_density(spark: SparkSession, data_dir: str, bins: int = P.DEFAULT_BINS)
 
 def standardize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-scores of the four prices of each clean bar within its symbol."""
-    bars = features_of(read_daily_bars(spark, data_dir))
+    bars = reliable(features_of(read_daily_bars(spark, data_dir)), "price-features")
     return P.standardize(bars, BAR_PRICE_COLUMNS, ["symbol"]).select(
         *BAR_KEY, *[f"z_{c}" for c in BAR_PRICE_COLUMNS]
     )
@@ -117,10 +118,10 @@ def profile_daily_history(spark: SparkSession, data_dir: str, output_path: str |
 
     Also writes the histogram, box, correlation, pair-density and PCA tables to
     ``output_path`` (a fresh folder under the checkpoint folder by default). The
-    distinct and the clean bars are each computed once and shared by all tables.
+    distinct bars are computed once and shared by all tables.
     """
-    daily = _distinct_daily(spark, data_dir).persist()
-    clean = complete_rows(daily).persist()
+    daily = _distinct_daily(spark, data_dir)
+    clean = complete_rows(daily)
     z = P.standardize(clean.select(*BAR_KEY, *BAR_PRICE_COLUMNS), BAR_PRICE_COLUMNS, ["symbol"])
     z_cols = [f"z_{c}" for c in BAR_PRICE_COLUMNS]
     output_path = output_path or work_path(spark, "daily-profile")
@@ -134,8 +135,6 @@ def profile_daily_history(spark: SparkSession, data_dir: str, output_path: str |
     }
     for name, table in tables.items():
         table.write.mode("overwrite").parquet(f"{output_path}/{name}")
-    daily.unpersist()
-    clean.unpersist()
     return spark.read.parquet(f"{output_path}/summary")
 
 

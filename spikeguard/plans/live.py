@@ -13,11 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from spikeguard.functions.columns import join_small
 from spikeguard.operators.cleaning import BAR_KEY, complete_rows
 from spikeguard.operators.forest import ForestModel
 from spikeguard.operators.scoring import detect, label, score_rows
-from spikeguard.plans.detection import FLAGSHIP_SUBSAMPLE, FLAGSHIP_TREES, SEED, clean_daily, flagship_spec
+from spikeguard.plans.detection import (
+    FLAGSHIP_SUBSAMPLE,
+    FLAGSHIP_TREES,
+    SEED,
+    clean_daily,
+    detect_daily_anomalies,
+    flagship_spec,
+    load_forests,
+    save_forests,
+    staged_daily,
+)
 from spikeguard.session import work_path
 from spikeguard.sources.tables import INTRADAY_POLLS, TICKS, read_polls
 from spikeguard.streaming import live as L
@@ -38,12 +50,10 @@ def live_forests(
     """
     spec = flagship_spec(trees, subsample, seed)
     if model_path is not None and L.is_written(spark, f"{model_path}/nodes"):
-        return ForestModel(spec, spark.read.parquet(f"{model_path}/nodes"), spark.read.parquet(f"{model_path}/bounds"))
-    model, _ = detect(clean_daily(spark, data_dir).select(*BAR_KEY, "open"), spec)
+        return load_forests(spark, model_path, spec)
+    model, _ = detect(staged_daily(spark, data_dir, "open"), spec)
     if model_path is not None:
-        # The nodes come last: where they are complete, the bounds are too.
-        model.bounds.write.mode("overwrite").parquet(f"{model_path}/bounds")
-        model.nodes.write.mode("overwrite").parquet(f"{model_path}/nodes")
+        save_forests(model, model_path)
     return model
 
 
@@ -63,6 +73,42 @@ def live_bar_scoring(
     return L.read_batches(spark, output_path, L.LIVE_SCHEMA)
 
 
+def start_live_monitor(
+    spark: SparkSession, data_dir: str, model_path: str, output_path: str, checkpoint_path: str | None = None,
+    trigger_interval: str = LIVE_TRIGGER, until_caught_up: bool = False, every_bar: bool = False,
+) -> StreamingQuery:
+    """Score polled bars with the forests that ``detect_daily_anomalies`` saved, until the stream is stopped.
+
+    Nothing is fitted; without forests at ``model_path`` the job fails. By default
+    only the last bar of each poll is scored. The returned query can be awaited or
+    stopped, and a restart with the same checkpoint goes on where it ended. Read
+    the results with ``read_live_scores``.
+    """
+    model = load_forests(spark, model_path, flagship_spec())
+    return L.start_live_scoring(
+        L.poll_stream(spark, data_dir), model, output_path, checkpoint_path or f"{output_path}/_checkpoint",
+        trigger_interval=trigger_interval, until_caught_up=until_caught_up, every_bar=every_bar,
+    )
+
+
+def read_live_scores(spark: SparkSession, output_path: str) -> DataFrame:
+    """What streams of live scores have written to a folder so far."""
+    return L.read_batches(spark, output_path, L.LIVE_SCHEMA)
+
+
+def live_monitor(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The last bar of every stored poll, scored by saved forests.
+
+    Without ``model_path`` the daily detection runs first and saves them.
+    """
+    if model_path is None:
+        model_path = work_path(spark, "daily-forests")
+        detect_daily_anomalies(spark, data_dir, model_path=model_path)
+    output_path = work_path(spark, "live-monitor")
+    start_live_monitor(spark, data_dir, model_path, output_path, until_caught_up=True)
+    return read_live_scores(spark, output_path)
+
+
 def live_anomaly_alerts(
     spark: SparkSession, data_dir: str, alerts_path: str | None = None, trigger_interval: str = LIVE_TRIGGER,
     until_caught_up: bool = True,
@@ -98,9 +144,7 @@ def latest_bar_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll, the last bar it returned (chosen before cleaning), scored if complete."""
     model = live_forests(spark, data_dir)
     polls = read_polls(spark, data_dir)
-    row = F.struct(*[F.col(c) for c in polls.columns])
-    last = polls.groupBy("poll_id").agg(F.max_by(row, F.col("ts")).alias("r")).select("r.*")
-    scored = score_rows(complete_rows(last), model)
+    scored = score_rows(complete_rows(L.last_bar_per_poll(polls)), model)
     return scored.withColumn("anomaly_label", label(F.col("raw_score"), L.LIVE_THRESHOLD)).select(
         "poll_id", "polled_ts", "symbol", "ts", "open", "mean_path", "raw_score", "anomaly_label"
     )
@@ -159,6 +203,32 @@ def live_scored_latest(
     return L.read_snapshot(spark, table_path, SCORED_LATEST).drop("poll_id")
 
 
+def live_vs_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per watched symbol and day, how the live scores lie against the scores of the daily history.
+
+    Many live bars outside the training bounds tell that a frozen forest needs refitting.
+    Each live bar counts once, in its newest complete version.
+    """
+    table_path = work_path(spark, "live-scored-bars")
+    latest = live_scored_latest(spark, data_dir, table_path)
+    bounds = load_forests(spark, f"{table_path}/_model", flagship_spec()).bounds
+    # UTC days, whatever the session time zone.
+    day = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / F.lit(86400)) * F.lit(86400))
+    raw, norm = F.col("raw_score"), F.col("norm_score")
+    return (
+        join_small(latest, bounds, ["symbol"])
+        .groupBy("symbol", day.alias("day"), F.col("min_raw").alias("train_min"), F.col("max_raw").alias("train_max"))
+        .agg(
+            F.count(F.lit(1)).alias("n_bars"), F.min(raw).alias("live_min"), F.avg(raw).alias("live_mean"),
+            F.max(raw).alias("live_max"),
+            F.count_if((raw < F.col("min_raw")) | (raw > F.col("max_raw"))).cast("long").alias("n_outside"),
+            F.avg(norm).alias("mean_norm_score"), F.count_if(norm >= 0.5).cast("long").alias("n_high"),
+        )
+        .select("symbol", "day", "n_bars", "train_min", "train_max", "live_min", "live_mean", "live_max", "n_outside",
+                "mean_norm_score", "n_high")
+    )
+
+
 def tick_dedup_stream(
     spark: SparkSession, data_dir: str, output_path: str | None = None, checkpoint_path: str | None = None,
     trigger_interval: str = LIVE_TRIGGER, until_caught_up: bool = True,

@@ -92,18 +92,29 @@ LIVE_SCHEMA = (
 ALERT_SCHEMA = "poll_id long, polled_ts timestamp, symbol string, ts timestamp, open double, norm_score double"
 
 
+def last_bar_per_poll(polls: DataFrame) -> DataFrame:
+    """The latest bar that each poll returned, complete or not."""
+    row = F.struct(*[F.col(c) for c in polls.columns])
+    return polls.groupBy("poll_id").agg(F.max_by(row, F.col("ts")).alias("r")).select("r.*")
+
+
 def start_live_scoring(
     polls: DataFrame, model: ForestModel, output_path: str, checkpoint_path: str,
     alerts_path: str | None = None, trigger_interval: str = "60 seconds", until_caught_up: bool = False,
+    every_bar: bool = True,
 ) -> StreamingQuery:
     """Score each micro-batch of polled bars and append the labelled rows.
 
+    Without ``every_bar`` only the last bar of each poll is scored, and a poll whose
+    last bar is incomplete gives no row. The bars of a poll must then arrive in one file.
+
     With ``alerts_path``, rows whose training-normalised score reaches 0.5 are
     also written there as each micro-batch completes.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_live(batch, model).select(*LIVE_COLUMNS).persist()
+        polled = batch if every_bar else last_bar_per_poll(batch)
+        scored = score_live(polled, model).select(*LIVE_COLUMNS).persist()
         name = batch_name(checkpoint_path, batch_id)
         write_batch(scored, output_path, name)
         if alerts_path is not None:
