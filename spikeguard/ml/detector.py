@@ -156,8 +156,13 @@ class IsolationForestDetectorModel(Model, _DetectorParams, MLWritable, MLReadabl
         mode = self.getOrDefault(self.normalization)
         rows, features = _with_features(dataset, self.getOrDefault(self.featuresCols), self._lengths)
         whole = all_present(rows, features)
-        scored = score_rows(rows, forest)
-        scored = scored.withColumns({c: F.when(whole, F.col(c)) for c in ("mean_path", "raw_score")})
+        if self._lengths:
+            # A NaN inside a vector or array is lost on the way through Python, so incomplete rows stay outside.
+            unscored = {c: F.lit(None).cast("double") for c in ("mean_path", "raw_score")}
+            scored = score_rows(rows.where(whole), forest).unionByName(rows.where(~whole).withColumns(unscored))
+        else:
+            scored = score_rows(rows, forest)
+            scored = scored.withColumns({c: F.when(whole, F.col(c)) for c in ("mean_path", "raw_score")})
         if mode == "batch":
             scored = reliable(scored)
         labelled = normalize_and_label(

@@ -21,14 +21,16 @@ Scoring walks every tree for every row in vectorised NumPy:
   broadcast once and rows are scored with ``mapInPandas`` in their own partitions
   (no shuffle of the input).
 * ``cogroup``: otherwise rows are salted by a hash of their key into
-  ``ceil(n_group / rows_per_task)`` slices, the group's nodes are replicated to each
-  slice, and ``cogroup().applyInPandas`` scores one slice against one forest. A hot
-  group is spread over many tasks and no task holds more than one forest.
+  ``ceil(n_group / rows_per_task)`` slices, the group's forest is packed into one row
+  of arrays and sent to each slice, and ``cogroup().applyInPandas`` scores one slice
+  against one forest. A hot group is spread over many tasks and no task holds more
+  than one forest.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -64,6 +66,9 @@ _MARGIN_ABS = 32.0
 # over every core before scoring.
 SPREAD_LIMIT_WALKS = 500_000_000
 
+# Rows that walk the trees together; the working arrays hold this many rows times the trees.
+WALK_ROWS = 10_000
+
 # Trees grown per Python call; a call sees at most TREES_PER_TASK * psi rows.
 TREES_PER_TASK = 10
 
@@ -369,10 +374,7 @@ class ForestModel:
         executors without this package.
         """
         if self._broadcast is None:
-            payload = {
-                key: (f.left, f.feature, f.split, f.terminal, f.roots, f.max_depth)
-                for key, f in self.flat_forests().items()
-            }
+            payload = {key: _plain(f) for key, f in self.flat_forests().items()}
             self._broadcast = self.nodes.sparkSession.sparkContext.broadcast(payload)
         return self._broadcast
 
@@ -393,6 +395,10 @@ def _norm_key(key: tuple) -> tuple:
     return tuple(None if (isinstance(k, float) and math.isnan(k)) or k is pd.NA else k for k in key)
 
 
+def _plain(f: K.FlatForest) -> tuple:
+    return f.left, f.feature, f.split, f.terminal, f.roots, f.max_depth
+
+
 def _flatten_pdf(part: pd.DataFrame, variant: str) -> K.FlatForest:
     kinds = part["kind"].map(K.KIND_CODES).to_numpy()
     feature = part["feature"].astype("float64").to_numpy()
@@ -439,6 +445,18 @@ def fit_forest(df: DataFrame, spec: ForestSpec) -> ForestModel:
 # --------------------------------------------------------------------------- scoring
 
 
+def _mean_paths(x: np.ndarray, forest: K.FlatForest, prefixes: tuple[int, ...]) -> np.ndarray:
+    """Mean path length of each row over all trees, or over the first ``t`` for each ``t`` of ``prefixes``."""
+    out = np.empty((len(x), max(1, len(prefixes))))
+    for start in range(0, len(x), WALK_ROWS):
+        h = K.path_lengths(x[start : start + WALK_ROWS], forest)
+        if prefixes:
+            out[start : start + WALK_ROWS] = np.cumsum(h, axis=1)[:, np.array(prefixes) - 1] / np.array(prefixes)
+        else:
+            out[start : start + WALK_ROWS, 0] = h.mean(axis=1)
+    return out
+
+
 def _score_batch(
     pdf: pd.DataFrame, spec: ForestSpec, flat: dict, per_tree: bool, prefixes: tuple[int, ...] = ()
 ) -> pd.DataFrame | None:
@@ -450,24 +468,18 @@ def _score_batch(
         forest = flat.get(_norm_key(key))
         if forest is None:
             continue
-        h = K.path_lengths(part[fcols].to_numpy(dtype=np.float64), forest)
+        x = part[fcols].to_numpy(dtype=np.float64)
         base = part.drop(columns=fcols)
         if per_tree:
+            h = K.path_lengths(x, forest)
             n, t = h.shape
-            rep = base.loc[base.index.repeat(t)].reset_index(drop=True)
-            rep["tree_id"] = np.tile(np.arange(t, dtype=np.int32), n)
-            rep["h"] = h.ravel()
-            outs.append(rep)
-        elif prefixes:
-            base = base.copy()
-            running = np.cumsum(h, axis=1)
-            for t in prefixes:
-                base[f"mean_path_{t}"] = running[:, t - 1] / t
-            outs.append(base)
+            base = base.loc[base.index.repeat(t)].reset_index(drop=True)
+            base["tree_id"] = np.tile(np.arange(t, dtype=np.int32), n)
+            base["h"] = h.ravel()
         else:
-            base = base.copy()
-            base["mean_path"] = h.mean(axis=1)
-            outs.append(base)
+            names = [f"mean_path_{t}" for t in prefixes] or ["mean_path"]
+            base[names] = _mean_paths(x, forest, prefixes)
+        outs.append(base)
     if not outs:
         return None
     return pd.concat(outs, ignore_index=True)
@@ -504,12 +516,27 @@ def _score_broadcast(rows: DataFrame, model: ForestModel, per_tree: bool, prefix
     return rows.mapInPandas(score, schema)
 
 
+def _packed_forests(model: ForestModel) -> DataFrame:
+    """One row per group with the arrays of its forest, so that each is laid out once."""
+    g = model.spec.group_cols
+    variant = model.spec.variant
+
+    def pack(nodes: pd.DataFrame) -> pd.DataFrame:
+        packed = nodes[g].head(1).copy()
+        packed["_sg_forest"] = [pickle.dumps(_plain(_flatten_pdf(nodes, variant)))]
+        return packed
+
+    schema = T.StructType([model.nodes.schema[c] for c in g] + [T.StructField("_sg_forest", T.BinaryType())])
+    return model.nodes.groupBy(*g).applyInPandas(pack, schema)
+
+
 def _score_cogroup(rows: DataFrame, model: ForestModel, per_tree: bool, prefixes: tuple[int, ...] = ()) -> DataFrame:
     spec = model.spec
     g = spec.group_cols
     schema = _score_schema(rows, spec, per_tree, prefixes)
     names = schema.names
-    per_task = float(spec.rows_per_task)
+    # With one output row per tree, a slice holds fewer rows, so its result stays as small.
+    per_task = float(max(1, spec.rows_per_task // spec.trees) if per_tree else spec.rows_per_task)
     slices = (
         rows.groupBy(*g)
         .agg(F.count(F.lit(1)).alias("_sg_rows"))
@@ -519,22 +546,21 @@ def _score_cogroup(rows: DataFrame, model: ForestModel, per_tree: bool, prefixes
     salted_rows = join_small(rows, slices, g, "inner").withColumn(
         "_sg_salt", F.pmod(row_hash, F.col("_sg_slices")).cast("int")
     ).drop("_sg_slices")
-    salted_nodes = join_groups(model.nodes, slices, g, "inner").select(
+    salted_forests = join_groups(_packed_forests(model), slices, g, "inner").select(
         "*", F.explode(F.sequence(F.lit(0), F.col("_sg_slices") - 1)).alias("_sg_salt")
     ).drop("_sg_slices")
-    variant = spec.variant
 
-    def score(pdf: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty or nodes.empty:
+    def score(pdf: pd.DataFrame, packed: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or packed.empty:
             return _empty_like(schema)
-        forest = _flatten_pdf(nodes, variant)
+        forest = K.FlatForest(*pickle.loads(packed["_sg_forest"].iloc[0]))
         key = tuple(pdf[c].iloc[0] for c in g)
         out = _score_batch(pdf.drop(columns=["_sg_salt"]), spec, {_norm_key(key): forest}, per_tree, prefixes)
         return out[names] if out is not None else _empty_like(schema)
 
     return (
         salted_rows.groupBy(*g, "_sg_salt")
-        .cogroup(salted_nodes.groupBy(*g, "_sg_salt"))
+        .cogroup(salted_forests.groupBy(*g, "_sg_salt"))
         .applyInPandas(score, schema)
     )
 

@@ -9,7 +9,8 @@ which is unbounded for a large group of continuous values. Here:
    ``4 * accuracy`` rows take their whole range as the bracket.
 2. Values inside a bracket are counted per distinct value (map-side, so ties
    collapse), values below it are counted, and a running count over the few
-   distinct bracket values finds the exact ranks.
+   distinct bracket values finds the exact ranks. Should a bracket not hold both
+   of its ranks, the group's whole range takes its place.
 3. The quantile is interpolated linearly between those two values, the same
    definition as ``percentile`` and pandas' default.
 
@@ -24,7 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikeguard.functions.columns import join_small
+from spikeguard.functions.columns import join_groups, join_small
+from spikeguard.session import reliable
 
 DEFAULT_ACCURACY = 10_000
 
@@ -70,6 +72,22 @@ def exact_quantiles(
             for i, p in enumerate(probs)
         ]).alias("_sg_br"),
     ).select(*keys, "n", F.explode("_sg_br").alias("b")).select(*keys, "n", "b.*")
+    picked = reliable(_values_at_ranks(present, brackets, keys), "bracketed-values")
+    missed = picked.where(~F.col("held")).select(*keys, "i")
+    if not missed.isEmpty():
+        # A bracket without both of its ranks is replaced by the whole range.
+        whole = join_groups(brackets, missed, keys + ["i"], "left_semi").withColumns(
+            {"lo": F.lit(float("-inf")), "hi": F.lit(float("inf"))}
+        )
+        picked = picked.where("held").unionByName(_values_at_ranks(present, whole, keys))
+    q = (F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias("q")
+    wide = picked.select(*keys, "i", q).groupBy(*keys).pivot("i", list(range(k))).agg(F.first("q"))
+    out = join_small(stats.select(*keys, "n"), wide, keys, "inner")
+    return out.select(*keys, "n", *[F.col(str(i)).alias(f"q{i}") for i in range(k)])
+
+
+def _values_at_ranks(present: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and bracket the values at ranks ``r0`` and ``r1``; ``held`` tells whether both lie inside it."""
     per_row = join_small(present, brackets, keys, "inner")
     inside = (F.col("_sg_v") >= F.col("lo")) & (F.col("_sg_v") <= F.col("hi"))
     below = per_row.groupBy(*keys, "i").agg(F.count_if(F.col("_sg_v") < F.col("lo")).alias("below"))
@@ -78,14 +96,9 @@ def exact_quantiles(
     ranked = join_small(band.withColumn("cum", F.sum("c").over(order)), below, keys + ["i"], "inner")
     ranked = join_small(ranked, brackets.select(*keys, "i", "r0", "r1", "frac"), keys + ["i"], "inner")
     reached = F.col("below") + F.col("cum")
-    picked = ranked.groupBy(*keys, "i").agg(
+    return ranked.groupBy(*keys, "i").agg(
         F.min(F.when(reached > F.col("r0"), F.col("_sg_v"))).alias("v0"),
         F.min(F.when(reached > F.col("r1"), F.col("_sg_v"))).alias("v1"),
         F.first("frac").alias("frac"),
+        ((F.first("below") <= F.first("r0")) & (F.max(reached) > F.first("r1"))).alias("held"),
     )
-    q = (F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias("q")
-    wide = picked.select(*keys, "i", q).groupBy(*keys).pivot("i", list(range(k))).agg(F.first("q"))
-    out = join_small(stats.select(*keys, "n"), wide, keys, "inner")
-    return out.select(*keys, "n", *[F.col(str(i)).alias(f"q{i}") for i in range(k)])
-
-
