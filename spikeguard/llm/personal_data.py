@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikeguard.functions.columns import uniform
+
 KINDS = ("email", "ip", "card", "phone")
 N_LABELS = len(KINDS) + 1
 
@@ -253,6 +255,17 @@ def written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{a}:{b}" for kind, a, b in spans)
 
 
+def _drawn(texts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows of ``texts(doc_id, text)`` with the smallest hashes.
+
+    A cut-off ten standard deviations above the expected one comes first, so that the
+    partitions together send the driver little more than the sample, however many they are.
+    """
+    share = (size + 10.0 * size**0.5 + 50.0) / max(1, texts.count())
+    draw = uniform(F.col("doc_id"), F.col("text"))
+    return texts.where(draw < F.lit(share)).select("text", draw.alias("draw")).orderBy("draw", "text").limit(size)
+
+
 def find_personal_data(
     docs: DataFrame, sample_size: int = 2_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -262,15 +275,10 @@ def find_personal_data(
     random field adds. Places count characters, ends are exclusive. Null and empty texts
     have no spans. Repeated rows are read alike; other columns are ignored. The field is
     fitted on ``sample_size`` documents of at most ``SAMPLE_CHARS`` characters that hold a
-    digit or an '@', taken by the hash of their text.
+    digit or an '@', taken by the hash of their id and text.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sample = (
-        texts.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_CHARS))
-        .select("text", F.xxhash64("text").alias("h"))
-        .orderBy("h")
-        .limit(sample_size)
-    )
+    sample = _drawn(texts.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_CHARS)), sample_size)
     field = fit_field([r["text"] for r in sample.collect()])
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
