@@ -26,8 +26,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    dropped = reliable(near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "near-copies")
+    """One document of each group of near-duplicates, which are texts from a similarity of 0.8 on."""
+    found = near_dedup.near_duplicates(docs, similarity_percent=80, chunks=12)
+    dropped = reliable(found.where(~F.col("kept")).select("doc_id"), "near-copies")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

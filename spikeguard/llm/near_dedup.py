@@ -7,7 +7,8 @@
    at most 15 values agree in all but one value of some chunk (the pigeonhole
    principle), so a text is filed under each chunk with each one of its values left
    out. All pairs within that distance meet under some key. A pair with a similarity
-   of 0.85 is missed with a probability under 0.00001.
+   of 0.85 is missed with a probability under 0.00001. Lower similarities need more
+   chunks for that: 12 at 0.80.
 3. Texts under one key are linked to the smallest of them, never pairwise. The
    components of these links are families: two texts of different families are not
    near-duplicates.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,28 +36,34 @@ CHUNKS = 8
 VALUES_PER_CHUNK = 6
 SHINGLES_PER_BLOCK = 150_000
 
-_rng = np.random.default_rng(48)
-_FACTORS = _rng.integers(1, 1 << 63, CHUNKS * VALUES_PER_CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _rng.integers(1, 1 << 63, CHUNKS * VALUES_PER_CHUNK, dtype=np.uint64)
 
+@cache
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(48)
+    factors = rng.integers(1, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors, rng.integers(1, 1 << 63, n, dtype=np.uint64)
 
-def signature(hashes: np.ndarray) -> np.ndarray:
+
+def signature(hashes: np.ndarray, chunks: int = CHUNKS) -> np.ndarray:
     """The 16-bit MinHash values of a non-empty set of hashes."""
-    least = np.array([(hashes * a + b).min() for a, b in zip(_FACTORS, _SHIFTS)], dtype=np.uint64)
+    functions = zip(*_hash_functions(chunks * VALUES_PER_CHUNK))
+    least = np.array([(hashes * a + b).min() for a, b in functions], dtype=np.uint64)
     return (mix(least) >> np.uint64(48)).astype(np.uint16)
 
 
 def chunk_keys(signatures: np.ndarray) -> np.ndarray:
     """For each signature (a row) the keys of all chunks with one value left out."""
-    rows = len(signatures)
-    values = signatures.astype(np.uint64).reshape(rows, CHUNKS, VALUES_PER_CHUNK)
-    place = np.arange(CHUNKS * VALUES_PER_CHUNK, dtype=np.uint64).reshape(CHUNKS, VALUES_PER_CHUNK)
+    rows, length = signatures.shape
+    values = signatures.astype(np.uint64).reshape(rows, -1, VALUES_PER_CHUNK)
+    place = np.arange(length, dtype=np.uint64).reshape(-1, VALUES_PER_CHUNK)
     hashed = mix((values << np.uint64(8)) + place + np.uint64(1))
     keys = mix(hashed.sum(axis=2, keepdims=True, dtype=np.uint64) - hashed + mix(place + np.uint64(1)))
     return keys.reshape(rows, -1).view(np.int64)
 
 
-def describe_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def describe_sets(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunks: int = CHUNKS
+) -> DataFrame:
     """``doc_id, n_shingles, set_key, signature`` per row; key and signature are null for empty sets."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,7 +74,7 @@ def describe_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     "doc_id": batch["doc_id"].array,
                     "n_shingles": [len(s) for s in sets],
                     "set_key": [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets],
-                    "signature": [signature(s).tobytes() if len(s) else None for s in sets],
+                    "signature": [signature(s, chunks).tobytes() if len(s) else None for s in sets],
                 }
             )
 
@@ -159,7 +167,11 @@ def confirmed_links(docs: DataFrame, families: DataFrame, sizes: DataFrame, simi
 
 
 def near_duplicates(
-    docs: DataFrame, similarity_percent: int = 85, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    similarity_percent: int = 85,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    chunks: int = CHUNKS,
 ) -> DataFrame:
     """One row per input row: ``doc_id, n_shingles, component_id, kept``.
 
@@ -167,9 +179,10 @@ def near_duplicates(
     (shingles of either). ``component_id`` is the smallest id that can be reached over
     links, and ``kept`` marks that document. Texts without words are linked with
     nothing. Rows that repeat an id count as one document; rows without an id stay
-    alone, with a null component. An empty table gives an empty result.
+    alone, with a null component. An empty table gives an empty result. With more
+    ``chunks`` fewer pairs of a low similarity are missed.
     """
-    rows = reliable(describe_sets(docs, id_col, text_col), "shingle-sets")
+    rows = reliable(describe_sets(docs, id_col, text_col, chunks), "shingle-sets")
     sets = reliable(
         rows.where("doc_id is not null and set_key is not null")
         .groupBy("set_key")

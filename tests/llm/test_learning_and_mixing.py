@@ -115,3 +115,12 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir, mid_dir):
         counts.append(docs.count())
     assert counts == sorted(counts, reverse=True) and counts[1] < counts[0] and counts[2] < counts[1]
     assert corpus_pipeline.run(spark, small_dir).where("n_tokens > 0").count() > 0
+
+
+def test_pipeline_drops_near_copies_from_a_similarity_of_four_fifths(spark):
+    # Made-up texts of 100 shingles. Each edited word changes 5 of them: 2 edits leave 90 of 110 in common, 3 edits 85 of 115.
+    words = [f"w{i}" for i in range(104)]
+    near, far = (" ".join(f"new{i}" if i in places else w for i, w in enumerate(words)) for places in ((10, 20), (50, 60, 70)))
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, near), (3, far)], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 3]
