@@ -2,7 +2,8 @@
 
 A page becomes a tree of its elements. Elements that never hold the article (menus,
 forms, adverts, reader comments and the like, told by tag, role and class names) are
-left out. For every other element the density is its characters per tag, adjusted for
+left out. Class names may also describe a wrapper ("has-comments"), so a named element
+stays if little of the page's text would be left without it. For every other element the density is its characters per tag, adjusted for
 how much of it is link text. The element whose children have the largest sum of
 densities leads to the article. The smallest density on its path to the body is the
 threshold that its neighbours along that path must reach to belong to the article too;
@@ -45,21 +46,31 @@ SIDE_TAGS = frozenset(
     "audio video textarea title xmp fieldset".split()
 )
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
-# Words of class names and ids that mark such parts.
+# Words of class names and ids that mark such parts, unless the element turns out to wrap the article.
 SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored sponsor promo comment comments disqus cookie cookies consent "
     "gdpr notice newsletter subscribe share sharing social related breadcrumb breadcrumbs popup modal pagination".split()
 )
-# The same for page layout; a wrapper that is named for its layout but holds the article stays.
+# The same for page layout; these count outside of article and main elements only.
 LAYOUT_NAMES = frozenset("nav navbar navigation menu sidebar header footer masthead banner".split())
+# With one of these words, as in "post-header", a header is that of the article and holds its title.
+TITLE_NAMES = frozenset("post entry article story title headline".split())
+# Without its named elements a page keeps a text of at least this share of its densest one, or some of them wrap the article.
+LEAST_LEFT = 0.1
+# A page is measured at most this often to find the wrappers among its named elements.
+MAX_WRAPPERS = 8
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "side", "layout", "holds_article", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = (
+        "tag", "parent", "parts", "kept", "side", "named", "layout", "titles", "holds_article", "in_article",
+        "chars", "tags", "link_chars", "link_tags", "density", "sum",
+    )
 
     def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent, self.parts = tag, parent, []
-        self.side = self.layout = self.holds_article = False
+        self.tag, self.parent, self.parts, self.kept = tag, parent, [], []
+        self.side = self.named = self.layout = self.titles = self.holds_article = False
+        self.in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
 
 
 def _names(element: Element, attributes: str) -> None:
@@ -72,7 +83,8 @@ def _names(element: Element, attributes: str) -> None:
         name, value = name.lower(), value.strip("\"'").lower()
         if name in ("class", "id"):
             words = set(re.split(r"[^a-z0-9]+", value))
-            element.side |= not words.isdisjoint(SIDE_NAMES)
+            element.named |= not words.isdisjoint(SIDE_NAMES)
+            element.titles |= "header" in words and not words.isdisjoint(TITLE_NAMES)
             element.layout |= not words.isdisjoint(LAYOUT_NAMES)
         elif name == "role":
             element.side |= value in SIDE_ROLES
@@ -80,6 +92,7 @@ def _names(element: Element, attributes: str) -> None:
             element.side = True
         elif name == "style" and "display:none" in value.replace(" ", ""):
             element.side = True
+    element.layout &= not element.titles
 
 
 def parse(page: str) -> Element:
@@ -109,7 +122,8 @@ def parse(page: str) -> Element:
         element = Element(tag, here)
         _names(element, token[3])
         here.parts.append(element)
-        if tag in ("article", "main"):
+        # Reader comments are often article elements too, named as comments.
+        if tag in ("article", "main") and not element.named:
             above = here
             while above is not None and not above.holds_article:
                 above.holds_article = True
@@ -132,34 +146,63 @@ def _end_open(here: Element, tag: str) -> Element:
     return here
 
 
-def _in_article(element: Element) -> bool:
-    above = element.parent
-    while above is not None and above.tag not in ("article", "main"):
-        above = above.parent
-    return above is not None
-
-
-def _walk(root: Element) -> list[Element]:
+def _walk(root: Element, with_named: bool = False) -> list[Element]:
     """All elements that may belong to the article, each before those inside it; the others are cut off."""
     found, waiting = [], [root]
     while waiting:
         element = waiting.pop()
         found.append(element)
-        kept = []
-        for part in element.parts:
-            if isinstance(part, Element):
-                if part.side or (part.layout and not part.holds_article and not _in_article(part)):
-                    continue
-                waiting.append(part)
-            kept.append(part)
-        element.parts = kept
+        element.kept = [
+            p for p in element.parts if isinstance(p, str) or not (p.side or (not with_named and (p.named or p.layout)))
+        ]
+        waiting.extend(p for p in element.kept if isinstance(p, Element))
     return found
 
 
+def _densest(elements: list[Element]) -> Element:
+    """The element whose children have the largest sum of densities; of equal ones the innermost."""
+    _measure(elements)
+    return max(reversed(elements), key=lambda e: e.sum)
+
+
+def _candidates(root: Element) -> list[Element]:
+    """The measured elements of a page without its side parts; named elements that wrap the article stay."""
+    everything = _walk(root, with_named=True)
+    marked = False
+    for e in everything:
+        if e.named or e.layout:
+            e.named &= not e.holds_article
+            e.layout &= not (e.holds_article or e.in_article)
+            marked |= e.named or e.layout
+    if not marked:
+        _measure(everything)
+        return everything
+    best = _densest(everything)
+    least = LEAST_LEFT * best.sum
+    inner = best
+    while inner is not None:
+        best, inner = inner, next((p for p in inner.kept if isinstance(p, Element) and 2 * p.chars > inner.chars), None)
+    # The named elements around the densest part, innermost first.
+    around = []
+    while best is not None:
+        if best.named or best.layout:
+            around.append(best)
+        best = best.parent
+    for tries in range(MAX_WRAPPERS + 1):
+        left = _walk(root)
+        if _densest(left).sum >= least or not around:
+            break
+        # The outermost one is a wrapper; what is named inside it may still be a side part.
+        for wrapper in around[-1:] if tries < MAX_WRAPPERS - 1 else around:
+            wrapper.named = wrapper.layout = False
+        around = around[:-1] if tries < MAX_WRAPPERS - 1 else []
+    return left
+
+
 def _measure(elements: list[Element]) -> None:
     for e in reversed(elements):
-        inside = [p for p in e.parts if isinstance(p, Element)]
-        own = sum(len(p.strip()) for p in e.parts if isinstance(p, str))
+        inside = [p for p in e.kept if isinstance(p, Element)]
+        own = sum(len(p.strip()) for p in e.kept if isinstance(p, str))
         e.chars = own + sum(p.chars for p in inside)
         e.tags = sum(p.tags + 1 for p in inside)
         e.link_chars = e.chars if e.tag == "a" else sum(p.link_chars for p in inside)
@@ -171,7 +214,14 @@ def _measure(elements: list[Element]) -> None:
         links, link_tags = max(1, e.link_chars), max(1, e.link_tags)
         base = math.log(chars / max(1, e.chars - e.link_chars) * e.link_chars + page_links * chars + math.e)
         e.density = e.chars / tags * math.log(chars / links * tags / link_tags) / max(0.1, math.log(base + 1e-9) + 1.0)
-        e.sum = sum(p.density for p in e.parts if isinstance(p, Element))
+        e.sum = sum(p.density for p in e.kept if isinstance(p, Element))
+
+
+def _inside(element: Element) -> list[Element]:
+    found = [element]
+    for e in found:
+        found.extend(p for p in e.kept if isinstance(p, Element))
+    return found
 
 
 def _article(elements: list[Element]) -> list[Element]:
@@ -184,14 +234,19 @@ def _article(elements: list[Element]) -> list[Element]:
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
+    # Titles in a header of the article, beside the densest part.
+    titles = [
+        e for above in path for p in above.kept if isinstance(p, Element) and p.titles and p not in path
+        for e in _inside(p) if e.tag in ("h1", "h2")
+    ]
     # An article element around the densest part is the whole of it.
     around = next((e for e in path if e.tag == "article"), None)
     if around is not None:
-        return [around]
+        return [around, *titles]
     threshold = min(e.density for e in path)
-    chosen = [best]
+    chosen = [best, *titles]
     for below, above in zip(path, path[1:]):
-        beside = [p for p in above.parts if isinstance(p, Element) and p is not below]
+        beside = [p for p in above.kept if isinstance(p, Element) and p is not below]
         chosen += [p for p in beside if p.density >= threshold > 0 or p.tag in ("h1", "h2")]
     return chosen
 
@@ -200,8 +255,7 @@ def blocks(page: str | None) -> list[str]:
     """The text blocks of a page's article in page order, white space inside each turned into one space."""
     if not page:
         return []
-    elements = _walk(parse(page))
-    _measure(elements)
+    elements = _candidates(parse(page))
     chosen = {id(e) for e in _article(elements)}
     found: list[str] = []
     line: list[str] = []
@@ -228,7 +282,7 @@ def blocks(page: str | None) -> list[str]:
             elif part.tag not in INLINE:
                 end_line()
                 waiting.append((None, inside))
-            waiting.extend((p, inside) for p in reversed(part.parts))
+            waiting.extend((p, inside) for p in reversed(part.kept))
     end_line()
     return found
 

@@ -33,6 +33,26 @@ def test_pages_without_article(page, want):
     assert html_text.blocks(page) == want
 
 
+# Made-up texts.
+STORY = "<p>The first long paragraph of a story, as stories go.</p><p>The second one, which is about as long as that.</p>"
+STORY_TEXT = ["The first long paragraph of a story, as stories go.", "The second one, which is about as long as that."]
+READERS = "<p>A reader says something that is longer than all of the story, and says it again and again and again.</p>" * 4
+
+
+@pytest.mark.parametrize("page, want", [
+    (f'<div class="post no-comments"><article>{STORY}</article></div>', STORY_TEXT),
+    (f'<article class="has-social-links">{STORY}</article>', STORY_TEXT),
+    (f'<article><div class="text share-ready">{STORY}</div></article>', STORY_TEXT),
+    (f'<div class="content with-sidebar">{STORY}</div>', STORY_TEXT),
+    (f'<div class="ad-free"><p>{STORY_TEXT[0]}</p></div>', STORY_TEXT[:1]),
+    (f'<div class="post"><div class="post-header"><h1>A title</h1></div><div>{STORY}</div></div>', ["A title", *STORY_TEXT]),
+    (f'<div class="has-comments"><div>{STORY}</div><div class="comments">{READERS}</div></div>', STORY_TEXT),
+    (f'<article>{STORY}</article><ol class="comments"><li><article class="comment">{READERS}</article></ol>', STORY_TEXT),
+])
+def test_class_names_never_cut_off_the_article(page, want):
+    assert html_text.blocks(f'<body><div id="header">Site</div>{page}<div class="related">More</div></body>') == want
+
+
 def test_extract_text_replaces_a_clashing_column(spark):
     pages = spark.createDataFrame([("<p>one<p>two", "old"), (None, "old")], "html string, text string")
     assert sorted(r["text"] for r in html_text.extract_text(pages).collect()) == ["", "one\n\ntwo"]
