@@ -6,12 +6,15 @@ keyword occurs run their pattern. Every match is an interval of words. A match t
 lies inside a match of a stronger rule, or inside a longer one of the same strength,
 is suppressed.
 
-Rules are built from two lists: licences, and the ways in which texts refer to them.
+Rules come from three lists: names of licences with the ways in which texts refer to
+them, SPDX identifiers, and sentences by which a licence text is known without its name.
 All of it is DataFrame expressions in one pass over the table, without a shuffle.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ LICENCES = [
     ("agpl", "gnu affero general public licen[cs]e", "affero"),
     ("agpl", "(?:gnu )?agplv?3?", " agpl"),
     ("apache", "apache (?:software )?licen[cs]e", " apache"),
-    ("mit", "(?:mit|expat|x11) licen[cs]e", "t licen"),
+    ("mit", "(?:mit|expat|x11) licen[cs]e", " licen"),
     ("bsd", "(?:(?:new|modified|simplified|revised|[234] clause) )?bsd (?:[234] clause )?licen[cs]e", " bsd"),
     ("cc-by", "cc by", " cc by"),
     ("cc-by-sa", "cc by sa", " cc by sa"),
@@ -74,21 +77,94 @@ REFERENCES = [
     ("(?:{name}){version}", "", 0.8),
     ("(?:{name})", "", 0.6),
 ]
+# SPDX identifiers as words: label, pattern, a text that every match holds, and whether they mean a licence
+# without a word of licensing before them. "MIT", "ISC" or "EPL 2-0" alone mean other things as well.
+SPDX_IDS = [
+    ("apache", "apache (?:1 [01]|2 0)(?! (?:[0-9]|web|http|httpd|server))", " apache", True),
+    ("bsd", "bsd [1234] clause(?: clear| patent| attribution| lbnl| uc)?", " bsd", True),
+    ("0bsd", "0bsd", " 0bsd", True),
+    ("mpl", "mpl (?:1 [01]|2 0)", " mpl", True),
+    ("cddl", "cddl(?: 1 [01])?", " cddl", True),
+    ("eupl", "eupl(?: 1 [012])?", " eupl", True),
+    ("artistic", "artistic [12] 0", " artistic", True),
+    ("boost", "bsl 1 0", " bsl", True),
+    ("ofl", "ofl 1 [01]", " ofl", True),
+    ("odbl", "odbl(?: 1 0)?", " odbl", True),
+    ("gfdl", "gfdl(?: 1 [123])?", " gfdl", True),
+    ("cecill", "cecill(?: [bc])?(?: [12] [01])?", " cecill", True),
+    ("ms-pl", "ms pl", " ms pl", True),
+    ("ms-rl", "ms rl", " ms rl", True),
+    ("psf", "psf 2 0", " psf", True),
+    ("mit", "(?:mit(?: 0)?|x11)", "", False),
+    ("isc", "isc", " isc", False),
+    ("zlib", "zlib", " zlib", False),
+    ("unlicense", "unlicense", " unlicense", False),
+    ("postgresql", "postgresql", " postgresql", False),
+    ("ncsa", "ncsa", " ncsa", False),
+    ("epl", "epl [12] 0", " epl", False),
+    ("psf", "python 2 0(?: 1)?", " python", False),
+    ("afl", "afl [123] [012]", " afl", False),
+    ("osl", "osl [123] [01]", " osl", False),
+    ("ecl", "ecl [12] 0", " ecl", False),
+    ("upl", "upl 1 0", " upl", False),
+]
+# The places of identifiers: pattern, a text that must occur with it, priority among the references, and confidence.
+# The second is for expressions such as "Apache-2.0 OR MIT" and counts only in texts with an SPDX tag.
+SPDX_PLACES = [
+    ("spdx licen[cs]e identifier {id}", "spdx", 0, 1.0),
+    ("(?:or|and) {id}", "spdx", 0, 0.9),
+    ("(?:re)?licen[cs]ed under (?:the )?(?:terms of (?:the )?)?{id}", "licen", 1, 0.95),
+    ("licen[cs]es? {id}", "licen", 8, 0.7),
+]
+# Sentences of licence texts and of the notices that go with them: label, pattern, and a text that every match holds.
+SENTENCES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "hereby granted"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", "permission notice"),
+    ("isc", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that", "hereby granted"),
+    ("0bsd", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software", "hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    ("bsd", "redistributions of source code must retain the above copyright notice", "redistributions of source"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice", "redistributions in binary"),
+    ("bsd", "may be used to endorse or promote products derived from this software without specific prior written permission", "endorse or promote"),
+    ("apache", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", "required by applicable law"),
+    ("gpl", "the gnu general public license is a free copyleft license for software and other kinds of works", "free copyleft"),
+    ("gpl", "the gnu general public license is intended to guarantee your freedom to share and change free software", "guarantee your freedom"),
+    ("agpl", "the gnu affero general public license is a free copyleft license for software and other kinds of works", "free copyleft"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it", "this library is free"),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at", " mpl"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software", "misrepresented"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software", "misrepresented"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation", "hereby granted"),
+    ("ofl", "permission is hereby granted free of charge to any person obtaining a copy of the font software", "hereby granted"),
+    ("psf", "psf hereby grants licensee a nonexclusive royalty free world wide license", " psf"),
+    ("postgresql", "this software and its documentation for any purpose without fee and without a written agreement is hereby granted", "hereby granted"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered"),
+    ("wtfpl", "do what the fuck you want to public license", "you want to public"),
+    ("cc0", "waived all copyright and related or neighboring rights", "neighboring rights"),
+]
 # No pattern matches more words than this.
 MAX_WORDS = 24
 # A text without any of these matches no rule.
 TEXT_KEYWORDS = ["licen", " cc", "commons", "gpl", " wtfpl"]
+TEXT_KEYWORDS += sorted({held for _, _, held, alone in SPDX_IDS if alone} | {held for _, _, held in SENTENCES})
 
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def rules() -> list[tuple[int, float, str, str, str]]:
     """All rules as (priority, confidence, label, keywords, pattern); 0 is the strongest priority."""
-    return [
+    named = [
         (priority, confidence, label, f"{own}|{held}", pattern.format(name=name, version=VERSION))
         for priority, (pattern, held, confidence) in enumerate(REFERENCES)
         for label, name, own in LICENCES
     ]
+    placed = [
+        (priority, confidence, label, f"{own}|{held}", pattern.format(id=name))
+        for pattern, held, priority, confidence in SPDX_PLACES
+        for label, name, own, _ in SPDX_IDS
+    ]
+    alone = [(len(REFERENCES) - 1, 0.6, label, own, name) for label, name, own, by_itself in SPDX_IDS if by_itself]
+    return named + placed + alone + [(0, 0.95, label, held, sentence) for label, sentence, held in SENTENCES]
 
 
 def words_of(text: Column) -> Column:
@@ -126,7 +202,7 @@ def places(words: Column, pattern: Column) -> Column:
 
 def _matches(words: Column, table: Column) -> Column:
     """All matches of a table of rules, those whose keywords are missing left out before any pattern runs."""
-    possible = F.filter(table, lambda r: F.forall(F.split(r["keywords"], r"\|"), lambda k: F.contains(words, k)))
+    possible = F.filter(table, lambda r: F.forall(r["keywords"], lambda k: F.contains(words, k)))
     per_rule = F.transform(
         possible,
         lambda r: F.transform(
@@ -141,17 +217,21 @@ def _matches(words: Column, table: Column) -> Column:
 
 
 def _rule_table(entries: list[tuple[int, float, str, str, str]]) -> Column:
+    # One literal instead of thousands keeps the plan small.
+    rows = [(*e[:3], [k for k in e[3].split("|") if k], e[4]) for e in entries]
     names = ("priority", "confidence", "label", "keywords", "pattern")
-    return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, e)]) for e in entries])
+    kind = "array<struct<priority:int,confidence:double,label:string,keywords:array<string>,pattern:string>>"
+    return F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])), kind)
 
 
 def unsuppressed(ordered: Column) -> Column:
     """Of sorted matches, those that lie inside no stronger one and no longer one of equal strength.
 
     Only neighbours can hold a match: a pattern spans at most ``MAX_WORDS`` words, and at
-    most one pattern for each way and licence starts at a word.
+    most one pattern for each way and licence starts at a word; a sentence and an identifier
+    by itself are two more ways.
     """
-    reach = MAX_WORDS * len(REFERENCES)
+    reach = MAX_WORDS * (len(REFERENCES) + len(SPDX_PLACES) + 2)
 
     def free(match: Column, at: Column) -> Column:
         near = F.slice(ordered, F.greatest(F.lit(1), at + 1 - reach), F.lit(2 * reach + 1))

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spikeguard.llm import bpe, html_text, license_scan, personal_data, token_counts
 
@@ -82,6 +83,49 @@ def test_weaker_licence_inside_stronger_one_is_suppressed(spark):
     assert row["labels"] == "apache,cc-by,cc-by-nc" and 0 < row["score"] <= 1
 
 
+def test_identifiers_and_licence_texts_are_labelled(spark):
+    want = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache,mit", "Apache-2.0": "apache",
+        "BSD-3-Clause": "bsd", "MPL-2.0": "mpl", '"license": "ISC"': "isc", "the X11 License": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Apache 2.0.52 at MIT or ISC, EPL: 2-0": "",
+    }
+    rows = spark.createDataFrame([(t,) for t in want], "doc_id string").withColumn("text", F.col("doc_id"))
+    assert {r["doc_id"]: r["labels"] for r in license_scan.scan_licences(rows).collect()} == want
+
+
+def _example(parts, rng):
+    """A text that a parsed pattern matches, optional parts and alternatives taken at random."""
+    text = ""
+    for kind, value in parts:
+        kind = str(kind)
+        if kind == "LITERAL":
+            text += chr(value)
+        elif kind == "IN":
+            text += chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])
+        elif kind == "MAX_REPEAT":
+            text += "".join(_example(value[2], rng) for _ in range(rng.randint(value[0], min(value[1], value[0] + 2))))
+        elif kind == "BRANCH":
+            text += _example(rng.choice(value[1]), rng)
+        elif kind == "SUBPATTERN":
+            text += _example(value[3], rng)
+        else:
+            assert kind == "ASSERT_NOT"
+    return text
+
+
+def test_keywords_occur_in_all_that_a_licence_rule_matches():
+    rng = random.Random(5)
+    for _, _, _, keywords, pattern in license_scan.rules():
+        parsed = re._parser.parse(pattern)
+        for _ in range(20):
+            words = f" {_example(parsed, rng)} "
+            # The SPDX tag may stand apart from the identifier.
+            assert all(k in words for k in keywords.split("|") if k != "spdx"), (keywords, words)
+            assert len(words.split()) <= license_scan.MAX_WORDS
+            assert "spdx" in keywords or any(k in words for k in license_scan.TEXT_KEYWORDS), words
+
+
 def test_section_tokens_add_up_and_boundaries_follow_the_rule(spark):
     rows = [(1, None, "x"), (2, "a\n\n\nb", "é😀\n"), (3, " " * 5000, "a" * 5000), (4, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, title string, text string")
