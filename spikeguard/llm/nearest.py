@@ -107,7 +107,7 @@ def fit_tree(sample: np.ndarray, n_leaves: int, branches: int = 8, rounds: int =
     return Tree(np.array(centre), np.array(spread), children, leaf)
 
 
-def usable(vector: Column, length: int) -> Column:
+def usable(vector: Column, length: int | Column) -> Column:
     """True for vectors of that length whose components are all finite and not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.coalesce((F.size(vector) == length) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -141,6 +141,31 @@ def best_pairs(
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def _lowest(rows: DataFrame, order: Column, share: float) -> DataFrame:
+    """The rows whose hash ``order`` lies in the lowest ``share`` of all hashes."""
+    return rows if share >= 1 else rows.where(order < F.lit(int(share * 2**64) - 2**63))
+
+
+def _share(size: int, n_rows: int) -> float:
+    """A share of ``n_rows`` rows that holds at least ``size`` of them, by a margin of ten standard deviations."""
+    return (size + 10.0 * size**0.5 + 50.0) / max(1, n_rows)
+
+
+def _drawn(rows: DataFrame, order: Column, size: int, n_rows: int) -> pd.DataFrame:
+    """The ``size`` of ``n_rows`` rows with the smallest hashes ``order``.
+
+    A cut-off comes before the sort, so that the partitions together send the driver
+    little more than the sample, however many they are. Many repeated ids can leave too
+    few rows below it; then it is raised.
+    """
+    share = _share(size, n_rows)
+    while True:
+        drawn = _lowest(rows, order, share).orderBy(order, "vec_id").limit(size).toPandas()
+        if len(drawn) == size or share >= 1:
+            return drawn
+        share *= 4
+
+
 RESULT = "query_id long, vec_id long, score double"
 
 
@@ -169,13 +194,14 @@ def nearest(
         F.col(vector_col).cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
     )
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
+    n_usable = F.count_if(usable(F.col("vector"), F.size("vector"))).alias("usable")
+    by_length = rows.groupBy(F.size("vector").alias("n")).agg(F.count(F.lit(1)).alias("count"), n_usable)
+    lengths = by_length.where("n > 0").orderBy(F.desc("count"), "n").first()
     if lengths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     length = lengths["n"]
     rows = rows.where(usable(F.col("vector"), length))
-    order = F.xxhash64("vec_id")
-    drawn = rows.orderBy(order, "vec_id").limit(sample_size).select("vec_id", "vector").toPandas()
+    drawn = _drawn(rows.select("vec_id", "vector"), F.xxhash64("vec_id"), sample_size, lengths["usable"])
     if drawn.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample_ids, sample = drawn["vec_id"].to_numpy(), np.stack(drawn["vector"].to_numpy())
@@ -262,7 +288,8 @@ def _least_products(ids: np.ndarray, data: np.ndarray, sample_ids: np.ndarray, s
 
 def _calibrate(filed: DataFrame, tree: Tree, length: int, k: int, recall: float, n_queries: int) -> int:
     """How many leaves to visit, from the true neighbours of some queries."""
-    asked = filed.where("is_query").orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(n_queries).toPandas()
+    queries = filed.where("is_query").select("vec_id", "packed")
+    asked = _drawn(queries, F.xxhash64("vec_id", F.lit(1)), n_queries, queries.count())
     if asked.empty or tree.n_leaves == 1:
         return tree.n_leaves
     ids, data = asked["vec_id"].to_numpy(), _matrix(b"".join(asked["packed"]), length)

@@ -106,6 +106,16 @@ def test_few_and_no_vectors(spark):
     assert nearest.nearest(frame.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_sample_is_cut_before_the_sort_and_stays_the_same(spark):
+    order = F.xxhash64("vec_id")
+    rows = spark.range(0, 40_000, 1, 40).withColumnRenamed("id", "vec_id")
+    assert 500 <= nearest._lowest(rows, order, nearest._share(500, 40_000)).count() <= 1_000
+    repeated = rows.select((F.col("vec_id") % 20).alias("vec_id"))
+    for frame in (rows, repeated, rows.limit(100)):
+        want = [r["vec_id"] for r in frame.orderBy(order, "vec_id").limit(500).collect()]
+        assert nearest._drawn(frame, order, 500, frame.count())["vec_id"].tolist() == want
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     columns, counts = docs.columns, [docs.count()]
