@@ -1,8 +1,8 @@
 """Jobs over the tables of a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``embeddings``
-(vec_id, embedding) as Parquet tables.
+(doc_id, quality, toxic), ``pages`` (page_id, url, html), ``embeddings``
+(vec_id, embedding) and ``benchmark`` (item_id, text) as Parquet tables.
 """
 
 from __future__ import annotations
@@ -12,9 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikeguard.llm import bpe, exact_dedup, html_text, license_scan, near_dedup, nearest, personal_data, source_mix, token_counts, toxicity as tox
+from spikeguard.llm import (
+    bpe, centroids, exact_dedup, html_text, license_scan, near_dedup, nearest, personal_data, quality, source_mix,
+    target_resampling, token_counts, toxicity as tox,
+)
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +97,29 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document."""
     return personal_data.find_personal_data(table(spark, data_dir, "documents"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn for it."""
+    drawn = target_resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def quality_held_out(doc_id: Column) -> Column:
+    """True for the fifth of the documents whose quality labels are never learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and 1 where it is good enough to keep."""
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").where(~quality_held_out(F.col("doc_id")))
+    model = quality.learn_quality(docs, labels)
+    return docs.select(
+        "doc_id", quality_held_out(F.col("doc_id")).alias("held_out"), quality.quality(F.col("text"), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its cluster and the distance to the cluster's centroid."""
+    return centroids.cluster(table(spark, data_dir, "embeddings"))
