@@ -42,6 +42,12 @@ def all_present(df: DataFrame, columns: list[str] | None = None) -> Column:
     return reduce(lambda a, b: a & b, conds, F.lit(True))
 
 
+def all_finite(df: DataFrame, columns: list[str]) -> Column:
+    """True when every one of ``columns`` holds a number that is neither NaN nor infinite."""
+    finite = [F.abs(F.col(n).cast("double")) < float("inf") for n in columns]
+    return all_present(df, columns) & reduce(lambda a, b: a & b, finite, F.lit(True))
+
+
 def any_missing(df: DataFrame, columns: list[str] | None = None) -> Column:
     return ~all_present(df, columns)
 
@@ -50,6 +56,21 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def utc_day(ts: Column) -> Column:
+    """Days from 1970-01-01 to an instant's date in UTC, whatever the session time zone."""
+    return F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int")
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a day counted by ``utc_day`` starts in UTC."""
+    return F.timestamp_seconds(day.cast("long") * F.lit(86400))
+
+
+def utc_year(ts: Column) -> Column:
+    """The calendar year of an instant in UTC, whatever the session time zone."""
+    return F.year(F.date_add(F.lit("1970-01-01").cast("date"), utc_day(ts)))
+
+
 def euler_leaf_correction(m: Column, gamma: float = 0.5772156649) -> Column:
     """Average path length of an unsuccessful search in a binary tree of ``m`` rows.
 

@@ -8,8 +8,8 @@ group whose scores differ gets at least one anomaly; ``normalization='train'``
 uses the training bounds instead, and ``'none'`` labels raw scores.
 
 A features column may hold a number, or a vector or array of numbers of one length.
-Rows with a missing feature (null, NaN, or no vector) are left out of training and get
-a null score and label.
+Rows with a feature that is missing or not finite are left out of training and get a null
+score and label, and so do rows of a group that the detector was not trained on.
 
 Both stages work inside a ``Pipeline``, copy with their params, and save/load
 as folders: params as ML metadata, the forest and the training bounds as Parquet.
@@ -27,12 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spikeguard.functions.columns import all_present
+from spikeguard.functions.columns import all_finite, join_groups
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.operators.forest import ForestModel, ForestSpec, fit_forest
 from spikeguard.operators.scoring import normalize_and_label, score_bounds, score_rows
 from spikeguard.session import reliable
 
+SCORES = ["mean_path", "raw_score"]
+
 
 def _with_features(dataset: DataFrame, columns: list[str], lengths: dict[str, int]) -> tuple[DataFrame, list[str]]:
     """``dataset`` with one numeric column per component of its vector and array columns, and all feature names."""
@@ -110,14 +112,12 @@ class IsolationForestDetector(Estimator, _DetectorParams, MLWritable, MLReadable
         rows, features = _with_features(dataset, columns, lengths)
         spec = self.spec(features)
         # Only what the forest reads is kept, so other columns of any type do no harm.
-        rows = rows.where(all_present(rows, features)).select(*dict.fromkeys([*spec.by, *spec.key, *features]))
-        forest = fit_forest(rows, spec)
-        scored = reliable(score_rows(rows, forest, n_rows=forest.n_rows))
-        bounds = reliable(score_bounds(scored, list(forest.spec.by)))
+        rows = rows.where(all_finite(rows, features)).select(*dict.fromkeys([*spec.by, *spec.key, *features]))
+        rows = reliable(rows, "training-rows")
         model = IsolationForestDetectorModel()
         self._copyValues(model)
-        model._forest = forest
-        model._forest.bounds = bounds
+        model._forest = fit_forest(rows, spec)
+        model._training_rows = rows
         model._lengths = lengths
         return model
 
@@ -135,6 +135,7 @@ class IsolationForestDetectorModel(Model, _DetectorParams, MLWritable, MLReadabl
     def __init__(self):
         super().__init__()
         self._forest: ForestModel | None = None
+        self._training_rows: DataFrame | None = None
         self._lengths: dict[str, int] = {}
 
     @property
@@ -148,31 +149,36 @@ class IsolationForestDetectorModel(Model, _DetectorParams, MLWritable, MLReadabl
         return self.forest.public_nodes()
 
     @property
-    def trainingBounds(self) -> DataFrame:
-        return self.forest.bounds
+    def trainingBounds(self) -> DataFrame | None:
+        """Per group, the smallest and largest score of the training rows, which are scored when first asked for."""
+        forest = self.forest
+        if forest.bounds is None and self._training_rows is not None:
+            scored = score_rows(self._training_rows, forest, n_rows=forest.n_rows)
+            forest.bounds = reliable(score_bounds(scored, list(forest.spec.by)), "training-bounds")
+        return forest.bounds
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         forest = self.forest
         mode = self.getOrDefault(self.normalization)
         rows, features = _with_features(dataset, self.getOrDefault(self.featuresCols), self._lengths)
-        whole = all_present(rows, features)
-        if self._lengths:
-            # A NaN inside a vector or array is lost on the way through Python, so incomplete rows stay outside.
-            unscored = {c: F.lit(None).cast("double") for c in ("mean_path", "raw_score")}
-            scored = score_rows(rows.where(whole), forest).unionByName(rows.where(~whole).withColumns(unscored))
-        else:
-            scored = score_rows(rows, forest)
-            scored = scored.withColumns({c: F.when(whole, F.col(c)) for c in ("mean_path", "raw_score")})
+        usable = all_finite(rows, features)
+        # Only usable rows go through Python, where a NaN inside a vector or array would be lost.
+        scored, unscored = score_rows(rows.where(usable), forest), rows.where(~usable)
+        by = list(forest.spec.by)
+        if by:
+            trained = forest.nodes.select(*by).distinct()
+            unscored = unscored.unionByName(join_groups(rows.where(usable), trained, by, "left_anti"))
+        scored = scored.unionByName(unscored.withColumns({c: F.lit(None).cast("double") for c in SCORES}))
         if mode == "batch":
             scored = reliable(scored)
-        labelled = normalize_and_label(
-            scored, list(forest.spec.by), mode, forest.bounds, self.getOrDefault(self.threshold)
-        )
+        bounds = self.trainingBounds if mode == "train" else None
+        labelled = normalize_and_label(scored, by, mode, bounds, self.getOrDefault(self.threshold))
         return labelled.drop(*[f for f in features if f not in dataset.columns])
 
     def copy(self, extra=None) -> "IsolationForestDetectorModel":
         that = super().copy(extra)
         that._forest = self._forest
+        that._training_rows = self._training_rows
         that._lengths = self._lengths
         return that
 
@@ -190,17 +196,17 @@ class _ModelWriter(MLWriter):
         self.instance = instance
 
     def saveImpl(self, path: str) -> None:
-        forest = self.instance.forest
+        forest, bounds = self.instance.forest, self.instance.trainingBounds
         extra = {
             "n_groups": forest.n_groups,
             "features": list(forest.spec.features),
             "lengths": self.instance._lengths,
-            "has_bounds": forest.bounds is not None,
+            "has_bounds": bounds is not None,
         }
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession, extraMetadata=extra)
         forest.nodes.write.mode("overwrite").parquet(f"{path}/nodes")
-        if forest.bounds is not None:
-            forest.bounds.write.mode("overwrite").parquet(f"{path}/bounds")
+        if bounds is not None:
+            bounds.write.mode("overwrite").parquet(f"{path}/bounds")
 
 
 class _ModelReader(MLReader):

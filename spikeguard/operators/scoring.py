@@ -38,13 +38,16 @@ def score_bounds(scored: DataFrame, by: list[str], score_col: str = "raw_score")
 
 
 def apply_bounds(scored: DataFrame, bounds: DataFrame, by: list[str], score_col: str = "raw_score") -> DataFrame:
-    """Add ``norm_score = (s - min) / (max - min)``, or 0 when max equals min. Not clamped."""
+    """Add ``norm_score = (s - min) / (max - min)``, or 0 when max equals min. Not clamped.
+
+    Rows without a score, such as those of a group that has no bounds, get null.
+    """
     keys = by if by else [_ONE_GROUP]
     src = scored if by else scored.withColumn(_ONE_GROUP, F.lit(0))
     s = F.col(score_col)
     spread = F.col("max_raw") - F.col("min_raw")
     norm = F.when(s.isNull(), F.lit(None)).when(spread > 0, (s - F.col("min_raw")) / spread).otherwise(F.lit(0.0))
-    out = join_small(src, bounds.select(*keys, "min_raw", "max_raw"), keys, "inner").withColumn(
+    out = join_small(src, bounds.select(*keys, "min_raw", "max_raw"), keys, "left").withColumn(
         "norm_score", norm
     )
     out = out.drop("min_raw", "max_raw")

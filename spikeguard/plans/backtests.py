@@ -7,10 +7,10 @@ from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spikeguard.functions.columns import join_small
+from spikeguard.functions.columns import join_small, utc_year
 from spikeguard.ml.detector import IsolationForestDetector
 from spikeguard.operators.cleaning import BAR_KEY
 from spikeguard.operators.evaluate import contamination_baseline
@@ -22,12 +22,6 @@ from spikeguard.session import reliable, work_path
 from spikeguard.sources.tables import BAR_PRICE_COLUMNS, read_flags
 
 
-def utc_year(ts: Column) -> Column:
-    """The calendar year of an instant in UTC, whatever the session time zone."""
-    days = F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int")
-    return F.year(F.date_add(F.lit("1970-01-01").cast("date"), days))
-
-
 def walk_forward_detection(
     spark: SparkSession, data_dir: str, trees: int = FLAGSHIP_TREES, subsample: int = FLAGSHIP_SUBSAMPLE,
     seed: int = SEED,

@@ -10,6 +10,7 @@ from spikeguard.functions.columns import any_missing
 from spikeguard.operators import bars as B
 from spikeguard.operators import flags as FL
 from spikeguard.operators import profile as P
+from spikeguard.operators import sketches as S
 from spikeguard.operators import ticks as TK
 from spikeguard.session import reliable, work_path
 from spikeguard.sources.tables import read_daily_bars, read_events, read_flags, read_polls, read_ticks
@@ -143,3 +144,14 @@ def flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def flags_without_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews naming a symbol and date that has no stored daily bar."""
     return FL.flags_without_bars(read_flags(spark, data_dir), read_daily_bars(spark, data_dir))
+
+
+def daily_price_sketches(spark: SparkSession, data_dir: str, table_path: str | None = None, days: int = 7) -> DataFrame:
+    """Price quartiles of each symbol's trailing week on every date with trades, from stored daily summaries.
+
+    The summaries are written to ``table_path``. ``operators.sketches`` adds later dates to
+    such a table without rereading older trades, and gives the quartiles of other periods.
+    """
+    table_path = table_path or work_path(spark, "price-sketches")
+    S.store_sketches(read_ticks(spark, data_dir), table_path)
+    return S.trailing_quartiles(S.read_sketches(spark, table_path), days)

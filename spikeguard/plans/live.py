@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spikeguard.functions.columns import join_small
+from spikeguard.operators.as_of import last_before_day
 from spikeguard.operators.cleaning import BAR_KEY, complete_rows
 from spikeguard.operators.forest import ForestModel
 from spikeguard.operators.scoring import detect, label, score_rows
@@ -91,9 +92,9 @@ def start_live_monitor(
     )
 
 
-def read_live_scores(spark: SparkSession, output_path: str) -> DataFrame:
-    """What streams of live scores have written to a folder so far."""
-    return L.read_batches(spark, output_path, L.LIVE_SCHEMA)
+def read_live_scores(spark: SparkSession, output_path: str, every_bar: bool = False) -> DataFrame:
+    """What live monitors have written to a folder so far: one row per poll, or all with ``every_bar``."""
+    return L.read_batches(spark, output_path, L.LIVE_SCHEMA) if every_bar else L.read_last_bars(spark, output_path)
 
 
 def live_monitor(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -150,6 +151,19 @@ def latest_bar_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def as_of_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every polled bar with the last clean daily bar before its day, and the change since that bar's close in percent.
+
+    The daily bar of the same date never counts: its close is not known while the day runs.
+    """
+    polls = read_polls(spark, data_dir).select("poll_id", "polled_ts", "symbol", "ts", "close")
+    known = {"prev_ts": F.col("ts"), "prev_close": F.col("close")}
+    matched = last_before_day(polls, clean_daily(spark, data_dir), ["symbol"], known)
+    now, before = F.col("close"), F.col("prev_close")
+    comparable = (F.abs(now) < float("inf")) & (F.abs(before) < float("inf")) & (before != 0)
+    return matched.withColumn("change_pct", F.when(comparable, 100 * (F.try_divide(now, before) - 1)))
+
+
 def stream_batch_normalized_scores(spark: SparkSession, data_dir: str, until_caught_up: bool = True) -> DataFrame:
     """Each micro-batch of polled bars scored and normalised within the batch per symbol."""
     model = live_forests(spark, data_dir)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spikeguard.functions.columns import utc_year
 from spikeguard.operators.cleaning import BAR_KEY, complete_rows, incomplete_rows
 from spikeguard.session import reliable
 from spikeguard.sources.tables import DAILY_BARS
@@ -68,7 +69,7 @@ def merge_into(spark: SparkSession, new_rows: DataFrame, table_path: str, key: l
     Rows sharing a key are copies, so any one of them is kept; ``key=None``
     compares whole rows. Rows without a ``ts`` have a part of their own.
     """
-    year = F.coalesce(F.year("ts"), F.lit(0))
+    year = F.coalesce(utc_year(F.col("ts")), F.lit(0))
     fresh = reliable(new_rows.dropDuplicates(key), "ingest-rows")
     stored, number = _loads(spark, table_path)
     # One short row for each calendar year of the delivery.

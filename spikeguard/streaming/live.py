@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spikeguard.operators.cleaning import complete_rows
+from spikeguard.operators.cleaning import complete_rows, incomplete_rows
 from spikeguard.operators.forest import ForestModel
 from spikeguard.operators.scoring import apply_bounds, label, normalize_and_label, score_rows
 from spikeguard.operators.ticks import classify_ticks, dedupe_ticks, split_valid
@@ -98,6 +98,15 @@ def last_bar_per_poll(polls: DataFrame) -> DataFrame:
     return polls.groupBy("poll_id").agg(F.max_by(row, F.col("ts")).alias("r")).select("r.*")
 
 
+def read_last_bars(spark: SparkSession, path: str) -> DataFrame:
+    """One row per poll from a table written without ``every_bar``: its last bar, if that is complete.
+
+    The choice is made on reading, so it holds however the bars of a poll were delivered
+    and whatever was read again after a restart, and no state is kept for open polls.
+    """
+    return last_bar_per_poll(read_batches(spark, path, LIVE_SCHEMA)).where(F.col("raw_score").isNotNull())
+
+
 def start_live_scoring(
     polls: DataFrame, model: ForestModel, output_path: str, checkpoint_path: str,
     alerts_path: str | None = None, trigger_interval: str = "60 seconds", until_caught_up: bool = False,
@@ -105,16 +114,22 @@ def start_live_scoring(
 ) -> StreamingQuery:
     """Score each micro-batch of polled bars and append the labelled rows.
 
-    Without ``every_bar`` only the last bar of each poll is scored, and a poll whose
-    last bar is incomplete gives no row. The bars of a poll must then arrive in one file.
+    Without ``every_bar`` only the last bar of each poll is scored. A micro-batch may hold
+    a part of a poll, so it writes the last bar it has, incomplete ones without scores, and
+    ``read_last_bars`` finds the last one of the whole poll. One table takes one of the two.
 
     With ``alerts_path``, rows whose training-normalised score reaches 0.5 are
     also written there as each micro-batch completes.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        polled = batch if every_bar else last_bar_per_poll(batch)
-        scored = score_live(polled, model).select(*LIVE_COLUMNS).persist()
+        if every_bar:
+            scored = score_live(batch, model).select(*LIVE_COLUMNS).persist()
+        else:
+            last = last_bar_per_poll(batch)
+            unscored = incomplete_rows(last).select("poll_id", "polled_ts", "symbol", "ts", "open")
+            scored = score_live(last, model).select(*LIVE_COLUMNS)
+            scored = scored.unionByName(unscored, allowMissingColumns=True).persist()
         name = batch_name(checkpoint_path, batch_id)
         write_batch(scored, output_path, name)
         if alerts_path is not None:

@@ -25,12 +25,21 @@ def _scores(df) -> dict[int, tuple]:
 def test_missing_features_leave_other_scores_unchanged(spark):
     detector = IsolationForestDetector(numTrees=20, subsampleSize=64)
     clean = spark.createDataFrame(_rows(), SCHEMA)
-    holed = spark.createDataFrame(_rows() + [("A", 900, float("nan"), 1.0), ("A", 901, None, 1.0)], SCHEMA)
+    holed = spark.createDataFrame(_rows() + [("A", 900, float("nan"), 1.0), ("A", 901, None, 1.0), ("A", 902, float("-inf"), 1.0)], SCHEMA)
     want, got = _scores(detector.fit(clean).transform(clean)), _scores(detector.fit(holed).transform(holed))
-    assert got.pop(900) == got.pop(901) == (None, None)
+    assert got.pop(900) == got.pop(901) == got.pop(902) == (None, None)
     assert got == want
 
 
+def test_rows_of_unknown_groups_stay_without_scores(spark):
+    bars = spark.createDataFrame(_rows(), SCHEMA)
+    others = spark.createDataFrame([("B", 1, 5.0, 5.0), (None, 2, 5.0, 5.0), ("A", 3_000, 100.0, 1.0)], SCHEMA)
+    for mode in ("batch", "train", "none"):
+        model = IsolationForestDetector(numTrees=20, subsampleSize=64, normalization=mode).fit(bars)
+        got = _scores(model.transform(others))
+        assert got[1] == got[2] == (None, None) and None not in got[3_000]
+
+
 def test_pipeline_over_assembled_vectors(spark):
     bars = spark.createDataFrame(_rows(), SCHEMA)
     stages = [

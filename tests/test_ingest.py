@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from spikeguard.session import work_path
 from spikeguard.sources.ingest import SchemaMismatch, ingest_daily_bars, read_merged
@@ -37,6 +38,19 @@ def test_a_delivery_adds_to_the_table_and_touches_only_its_years(spark):
     assert any("load=0/bar_year=2024" in f for f in table.inputFiles())
 
 
+def test_a_bar_of_new_year_stays_one_in_any_time_zone(spark):
+    history, quarantine = work_path(spark, "history"), work_path(spark, "quarantine")
+    path = work_path(spark, "delivery")
+    midnight = F.timestamp_seconds(F.lit(1_735_689_600)).alias("ts")
+    bars(spark, ("AAAA", 2025, 1.0)).withColumn("ts", midnight).write.parquet(path)
+    for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert ingest_daily_bars(spark, [path], history, quarantine).count() == 1
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_a_merge_that_stopped_midway_changes_nothing(spark):
     history, quarantine = work_path(spark, "history"), work_path(spark, "quarantine")
     first = delivered(spark, ("AAAA", 2025, 1.0))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from spikeguard.operators.cleaning import complete_rows
 from spikeguard.plans import detection, live
@@ -31,14 +33,32 @@ def test_monitor_scores_the_last_bar_of_each_poll(spark, small_dir, forests):
 def test_monitor_uses_saved_forests_and_restarts_cleanly(spark, small_dir, forests):
     out = work_path(spark, "scores")
     live.start_live_monitor(spark, small_dir, forests, out, until_caught_up=True, every_bar=True)
-    first = live.read_live_scores(spark, out).select(*COLUMNS).orderBy("poll_id", "ts").collect()
+    first = live.read_live_scores(spark, out, every_bar=True).select(*COLUMNS).orderBy("poll_id", "ts").collect()
     assert len(first) == complete_rows(read_polls(spark, small_dir)).count()
     live.start_live_monitor(spark, small_dir, forests, out, until_caught_up=True, every_bar=True)
-    assert live.read_live_scores(spark, out).select(*COLUMNS).orderBy("poll_id", "ts").collect() == first
+    assert live.read_live_scores(spark, out, every_bar=True).select(*COLUMNS).orderBy("poll_id", "ts").collect() == first
     with pytest.raises(AnalysisException):
         live.start_live_monitor(spark, small_dir, work_path(spark, "nothing"), out, until_caught_up=True)
 
 
+def test_polls_split_over_files_give_one_row_each(spark, small_dir, forests):
+    polls = read_polls(spark, small_dir)
+    want = live.live_monitor(spark, small_dir, forests)
+    source, out = work_path(spark, "split-polls"), work_path(spark, "scores")
+    # Earlier bars come in the first file for even polls and in the second for odd ones.
+    last = F.row_number().over(Window.partitionBy("poll_id").orderBy(F.desc("ts"))) == 1
+    first_part = (last == (F.col("poll_id") % 2 == 1)).alias("first_part")
+    parts = polls.select("*", first_part).persist()
+    for part in (True, False):
+        rows = parts.where(F.col("first_part") == part).drop("first_part")
+        rows.coalesce(1).write.mode("append").parquet(f"{source}/intraday_polls.parquet")
+        live.start_live_monitor(spark, source, forests, out, until_caught_up=True)
+    # A second stream that reads everything again repeats no poll.
+    live.start_live_monitor(spark, source, forests, out, f"{out}/_other", until_caught_up=True)
+    got = live.read_live_scores(spark, out)
+    assert got.count() == want.count() > 0 and got.select(*COLUMNS).exceptAll(want.select(*COLUMNS)).isEmpty()
+
+
 def test_drift_counts_each_live_bar_once(spark, small_dir):
     drift = live.live_vs_history_drift(spark, small_dir).toPandas()
     bars = complete_rows(read_polls(spark, small_dir)).select("symbol", "ts").distinct().toPandas()
