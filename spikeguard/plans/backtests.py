@@ -3,6 +3,7 @@ daily moves, and a comparison of all detectors with the analysts' reviews."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,6 +17,7 @@ from spikeguard.operators.cleaning import BAR_KEY
 from spikeguard.operators.evaluate import contamination_baseline
 from spikeguard.operators.flags import attach_flags
 from spikeguard.operators.forest import ForestSpec, fit_forest
+from spikeguard.operators.reasons import explain_rows
 from spikeguard.operators.scoring import apply_bounds, detect, label, score_rows
 from spikeguard.plans.detection import FLAGSHIP_SUBSAMPLE, FLAGSHIP_TREES, SEED, flagship_spec, staged_daily
 from spikeguard.session import reliable, work_path
@@ -105,6 +107,32 @@ def daily_move_anomalies(spark: SparkSession, data_dir: str, model_path: str | N
     return score_moves(bars, model_path or work_path(spark, "move-detector"))
 
 
+def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each relative feature did to isolate the bars that ``daily_move_anomalies`` flags.
+
+    Three rows per flagged bar. ``bits`` is what the splits on the feature tell about the
+    bar, averaged over all trees, ``usual_bits`` the same for the bars labelled normal.
+    """
+    model_path = work_path(spark, "move-detector")
+    scored = daily_move_anomalies(spark, data_dir, model_path).where(F.col("anomaly_label").isNotNull())
+    forest = PipelineModel.load(model_path).stages[-1].forest
+    forest = replace(forest, spec=replace(forest.spec, features=tuple(MOVE_FEATURES)))
+    explained = reliable(explain_rows(scored.select(*BAR_KEY, *MOVE_FEATURES, "anomaly_label"), forest), "move-reasons")
+    bits = {name: F.get("bits", F.lit(i)) for i, name in enumerate(MOVE_FEATURES)}
+    usual = explained.where(F.col("anomaly_label") == 1).agg(*[F.avg(b).alias(f"usual_{n}") for n, b in bits.items()])
+    total = sum(bits.values(), F.lit(0.0))
+    reasons = F.array(*[
+        F.struct(
+            F.lit(n).alias("feature"), F.col(n).alias("value"), b.alias("bits"), F.col(f"usual_{n}").alias("usual_bits"),
+            F.try_divide(100 * b, total).alias("share_pct"),
+        )
+        for n, b in bits.items()
+    ])
+    # ``usual`` is a single row.
+    flagged = explained.where(F.col("anomaly_label") == -1).join(F.broadcast(usual))
+    return flagged.select(*BAR_KEY, F.explode(reasons).alias("r")).select(*BAR_KEY, "r.*")
+
+
 def review_counts(labelled: DataFrame, flags: DataFrame, detector: str) -> DataFrame:
     """One row: how the ``anomaly_label`` of reviewed bars compares with the analysts' verdicts."""
     reviewed = attach_flags(labelled, flags).where(F.col("analyst_flag").isNotNull())

@@ -19,6 +19,7 @@ from spikeguard.functions.columns import join_small
 from spikeguard.operators.as_of import last_before_day
 from spikeguard.operators.cleaning import BAR_KEY, complete_rows
 from spikeguard.operators.forest import ForestModel
+from spikeguard.operators.online_trees import score_ticks
 from spikeguard.operators.scoring import detect, label, score_rows
 from spikeguard.plans.detection import (
     FLAGSHIP_SUBSAMPLE,
@@ -32,10 +33,12 @@ from spikeguard.plans.detection import (
     staged_daily,
 )
 from spikeguard.session import work_path
+from spikeguard.sources.replay import DELIVERY_SECONDS, record_deliveries, replay_stream
 from spikeguard.sources.tables import INTRADAY_POLLS, TICKS, read_polls
 from spikeguard.streaming import live as L
 
 LIVE_TRIGGER = "60 seconds"
+POLL_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in INTRADAY_POLLS.fields)
 TICK_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TICKS.fields)
 
 
@@ -77,17 +80,19 @@ def live_bar_scoring(
 def start_live_monitor(
     spark: SparkSession, data_dir: str, model_path: str, output_path: str, checkpoint_path: str | None = None,
     trigger_interval: str = LIVE_TRIGGER, until_caught_up: bool = False, every_bar: bool = False,
+    polls: DataFrame | None = None,
 ) -> StreamingQuery:
     """Score polled bars with the forests that ``detect_daily_anomalies`` saved, until the stream is stopped.
 
     Nothing is fitted; without forests at ``model_path`` the job fails. By default
     only the last bar of each poll is scored. The returned query can be awaited or
     stopped, and a restart with the same checkpoint goes on where it ended. Read
-    the results with ``read_live_scores``.
+    the results with ``read_live_scores``. ``polls`` takes another feed than the folder's
+    files, such as a replay of past days.
     """
     model = load_forests(spark, model_path, flagship_spec())
     return L.start_live_scoring(
-        L.poll_stream(spark, data_dir), model, output_path, checkpoint_path or f"{output_path}/_checkpoint",
+        L.poll_stream(spark, data_dir) if polls is None else polls, model, output_path, checkpoint_path or f"{output_path}/_checkpoint",
         trigger_interval=trigger_interval, until_caught_up=until_caught_up, every_bar=every_bar,
     )
 
@@ -272,6 +277,47 @@ def tick_stream_quarantine(
     )
 
 
+ONLINE_TICKS = "tick_id long, symbol string, ts timestamp, price double"
+PRICE_MASSES = "symbol string, price double, n long, day int"
+
+
+def online_detection(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, checkpoint_path: str | None = None,
+    trigger_interval: str = LIVE_TRIGGER, until_caught_up: bool = True,
+) -> DataFrame:
+    """Trade prices from a stream, scored by trees that each day's trades update.
+
+    The stream keeps the ticks and the trees' masses below ``output_path``. A low score is
+    unusual. Scores follow from what is stored when the result is read, so they don't
+    depend on the order in which ticks arrived.
+    """
+    output_path = output_path or work_path(spark, "online-trees")
+    ticks_path, masses_path = f"{output_path}/ticks", f"{output_path}/masses"
+    L.start_online_trees(L.tick_stream(spark, data_dir), ticks_path, masses_path,
+                         checkpoint_path or f"{output_path}/_checkpoint", trigger_interval, until_caught_up)
+    ticks = L.read_batches(spark, ticks_path, ONLINE_TICKS)
+    return score_ticks(ticks, L.read_batches(spark, masses_path, PRICE_MASSES))
+
+
+def poll_replay_source(
+    spark: SparkSession, data_dir: str, recording_path: str | None = None, output_path: str | None = None,
+    interval: float = DELIVERY_SECONDS, wait: bool = False,
+) -> DataFrame:
+    """Replay the stored polls as a live feed into a table, in the order in which they were fetched.
+
+    ``replay_stream`` gives the same feed to any live job. The recording is made once; with
+    its path and the output's, a replay goes on where it stopped.
+    """
+    recording_path = recording_path or work_path(spark, "poll-recording")
+    output_path = output_path or work_path(spark, "replayed-polls")
+    if not L.is_written(spark, f"{recording_path}/files"):
+        record_deliveries(read_polls(spark, data_dir), recording_path)
+    polls = replay_stream(spark, recording_path, interval, wait)
+    writer = polls.writeStream.format("parquet").option("checkpointLocation", f"{output_path}/_checkpoint")
+    L.run(writer.option("path", output_path), f"{interval} seconds", until_caught_up=not wait)
+    return L.read_batches(spark, output_path, POLL_COLUMNS)
+
+
 def tick_stream_hourly_bars(
     spark: SparkSession, data_dir: str, output_path: str | None = None, checkpoint_path: str | None = None,
     trigger_interval: str = LIVE_TRIGGER, until_caught_up: bool = True,

@@ -21,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spikeguard.operators.cleaning import complete_rows, incomplete_rows
 from spikeguard.operators.forest import ForestModel
+from spikeguard.operators.online_trees import price_masses
 from spikeguard.operators.scoring import apply_bounds, label, normalize_and_label, score_rows
-from spikeguard.operators.ticks import classify_ticks, dedupe_ticks, split_valid
+from spikeguard.operators.ticks import classify_ticks, dedupe_ticks, price_is_valid, split_valid
 from spikeguard.session import reliable
 from spikeguard.sources.tables import INTRADAY_POLLS, TICKS
 
@@ -320,6 +321,27 @@ def start_tick_quarantine(
     return run(writer, trigger_interval, until_caught_up)
 
 
+def start_online_trees(
+    ticks: DataFrame, ticks_path: str, masses_path: str, checkpoint_path: str, trigger_interval: str = "60 seconds",
+    until_caught_up: bool = False,
+) -> StreamingQuery:
+    """Keep each valid tick once, and add the new ones to the masses of the online trees.
+
+    A replayed batch replaces what it wrote to both tables, and a tick that an earlier batch
+    stored is not counted again.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(checkpoint_path, batch_id)
+        fresh = reliable(new_ticks(batch.where(price_is_valid()), [ticks_path], name), "new-ticks")
+        # The masses come first: ticks that are stored are known to be counted.
+        write_days(price_masses(fresh), masses_path, name)
+        write_days(fresh.select("tick_id", "symbol", "ts", "price", "day"), ticks_path, name)
+
+    writer = ticks.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    return run(writer, trigger_interval, until_caught_up)
+
+
 def start_tick_hourly_bars(
     ticks: DataFrame, output_path: str, checkpoint_path: str, lateness: str = "1 hour",
     trigger_interval: str = "60 seconds", until_caught_up: bool = False,

@@ -73,3 +73,34 @@ def test_comparison_counts_reviews(spark, small_dir):
     flagged = cells[cells.detector_label == -1].groupby("analyst_flag").n.sum()
     assert got.loc["flagship", ["n_hits", "n_false_alarms"]].tolist() == [flagged.get(-1, 0), flagged.get(1, 0)]
     assert got.loc["flagship", "precision_pct"] == pytest.approx(100 * flagged.get(-1, 0) / flagged.sum())
+
+
+def test_reasons_add_up_to_what_the_trees_tell(spark, small_dir):
+    got = backtests.anomaly_reasons(spark, small_dir).toPandas()
+    path = work_path(spark, "moves")
+    scored = backtests.daily_move_anomalies(spark, small_dir, path).toPandas()
+    flagged = scored[scored.anomaly_label == -1].set_index(["symbol", "ts"])
+    assert len(got) == 3 * len(flagged) > 0 and got.groupby(["symbol", "ts"]).feature.nunique().eq(3).all()
+    assert np.allclose(got.groupby(["symbol", "ts"]).share_pct.sum(), 100)
+    nodes = PipelineModel.load(path).stages[-1].nodes.toPandas()
+    trees = {t: part.set_index("node_id").to_dict("index") for t, part in nodes.groupby("tree_id")}
+
+    def plain_bits(x):
+        bits = [0.0, 0.0, 0.0]
+        for tree in trees.values():
+            at = 1
+            while tree[at]["kind"] == "split":
+                feature = int(tree[at]["feature"])
+                below = 2 * at + int(x[feature] >= tree[at]["split"])
+                bits[feature] += np.log2(tree[at]["n_rows"] / max(tree[below]["n_rows"], 1))
+                at = below
+        return [b / len(trees) for b in bits]
+
+    for key, row in list(flagged.iterrows())[:10]:
+        mine = got[(got.symbol == key[0]) & (got.ts == key[1])].set_index("feature").loc[backtests.MOVE_FEATURES]
+        x = row[backtests.MOVE_FEATURES].tolist()
+        assert mine.value.tolist() == x and np.allclose(mine.bits, plain_bits(x))
+    normal = scored[scored.anomaly_label == 1]
+    sample = np.array([plain_bits(x) for x in normal[backtests.MOVE_FEATURES].to_numpy()[:150]])
+    usual = got.groupby("feature").usual_bits.first().loc[backtests.MOVE_FEATURES]
+    assert np.allclose(sample.mean(axis=0), usual, rtol=0.3)
