@@ -18,21 +18,21 @@ from pyspark.sql import types as T
 STARTS = 500
 FINALISTS = 20
 
-# Below this determinant of the correlations, a core lies in a plane.
-FLAT = 1e-12
+# A core lies in a plane where a column, without what the others explain, has less than this share of its length left.
+FLAT = 1e-11
 
 
 def _distances(x: np.ndarray, core: np.ndarray) -> tuple[float, np.ndarray]:
     """The determinant of the covariance of the ``core`` rows, and every row's squared distance under it."""
-    rows = x[core]
-    mean = rows.mean(axis=0)
-    spread = rows - mean
-    covariance = spread.T @ spread / len(rows)
-    determinant = float(np.linalg.det(covariance))
-    if (rows.max(axis=0) == rows.min(axis=0)).any() or determinant <= FLAT * covariance.diagonal().prod():
+    mean = x[core].mean(axis=0)
+    spread = x[core] - mean
+    # The triangle of the rows keeps very different spreads apart, where the covariance would round them off.
+    triangle = np.linalg.qr(spread, mode="r")
+    left = np.abs(triangle.diagonal())
+    if (left <= FLAT * np.linalg.norm(spread, axis=0)).any():
         return 0.0, np.zeros(len(x))
-    centred = x - mean
-    return determinant, (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
+    standard = np.linalg.solve(triangle.T, (x - mean).T)
+    return float(np.prod(left**2 / len(core))), len(core) * (standard**2).sum(axis=0)
 
 
 def tightest_half(x: np.ndarray, seed: int = 0, starts: int = STARTS) -> tuple[np.ndarray, np.ndarray] | None:
@@ -51,12 +51,13 @@ def tightest_half(x: np.ndarray, seed: int = 0, starts: int = STARTS) -> tuple[n
 
     tried = []
     for _ in range(starts):
-        core = rng.choice(n, width + 1, replace=False)
-        while len(core) < n and _distances(x, core)[0] == 0.0:
-            # Rows in one plane have no distances: add rows until they have.
-            core = np.append(core, rng.integers(n, size=len(core)))
-            if len(core) > 4 * n:
+        order, taken = rng.permutation(n), width + 1
+        while _distances(x, order[:taken])[0] == 0.0:
+            # Rows in one plane give no distances: take more of them.
+            if taken >= n:
                 return None
+            taken *= 2
+        core = order[:taken]
         for _ in range(2):
             _, core = nearest(core)
         tried.append((_distances(x, core)[0], len(tried), core))
