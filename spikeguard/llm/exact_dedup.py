@@ -69,6 +69,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     if repeated.isEmpty():
         return stay
     once = stay.join(repeated, matches(repeated), "left_semi")
+    # A name that the table doesn't have yet.
+    body = "_" * (1 + max(map(len, docs.columns))) + "body"
     return stay.join(repeated, matches(repeated), "left_anti").unionByName(
-        once.withColumn("_body", normalised(F.col(text_col))).dropDuplicates([id_col, "_body"]).drop("_body")
+        once.withColumn(body, normalised(F.col(text_col))).dropDuplicates([id_col, body]).drop(body)
     )

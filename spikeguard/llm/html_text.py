@@ -17,13 +17,17 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A quote counts in an attribute's value only, where it comes first. A tag left open takes the rest of the page.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)",
+    re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 # Elements without an end tag.
@@ -42,7 +46,7 @@ ENDED_BY = {
 }
 # Elements and roles that never belong to the article.
 SIDE_TAGS = frozenset(
-    "head nav footer aside form button select dialog menu script style noscript template iframe svg object canvas "
+    "head nav footer aside button select dialog menu script style noscript template iframe svg object canvas "
     "audio video textarea title xmp fieldset".split()
 )
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
@@ -57,8 +61,6 @@ LAYOUT_NAMES = frozenset("nav navbar navigation menu sidebar header footer masth
 TITLE_NAMES = frozenset("post entry article story title headline".split())
 # Without its named elements a page keeps a text of at least this share of its densest one, or some of them wrap the article.
 LEAST_LEFT = 0.1
-# A page is measured at most this often to find the wrappers among its named elements.
-MAX_WRAPPERS = 8
 
 
 class Element:
@@ -77,6 +79,8 @@ def _names(element: Element, attributes: str) -> None:
     """Mark an element that its tag or attributes tell to be no part of the article."""
     element.side = element.tag in SIDE_TAGS
     element.layout = element.tag == "header"
+    # Some sites put the whole page into a form.
+    element.named = element.tag == "form"
     if not attributes or element.side:
         return
     for name, value in ATTRIBUTE.findall(attributes):
@@ -98,6 +102,7 @@ def _names(element: Element, attributes: str) -> None:
 def parse(page: str) -> Element:
     """The tree of a page. Tags that are missing or left open are tolerated."""
     root = here = Element("html", None)
+    opened: Counter[str] = Counter()
     at = 0
     while True:
         token = TOKEN.search(page, at)
@@ -111,14 +116,14 @@ def parse(page: str) -> Element:
         if not tag or tag in ("html", "body"):
             continue
         if closing:
-            open_one = here
-            while open_one is not None and open_one.tag != tag:
-                open_one = open_one.parent
-            if open_one is not None and open_one.parent is not None:
-                here = open_one.parent
+            if opened[tag]:
+                last = here
+                while last.tag != tag:
+                    last = last.parent
+                here = _close(here, last, opened)
             continue
         if tag not in INLINE:
-            here = _end_open(here, tag)
+            here = _end_open(here, tag, opened)
         element = Element(tag, here)
         _names(element, token[3])
         here.parts.append(element)
@@ -133,16 +138,27 @@ def parse(page: str) -> Element:
             at = end.end() if end else len(page)
         elif tag not in VOID and not token[3].endswith("/"):
             here = element
+            opened[tag] += 1
 
 
-def _end_open(here: Element, tag: str) -> Element:
+def _close(here: Element, last: Element, opened: Counter[str]) -> Element:
+    """Close the open elements from ``here`` out to ``last``, and return the one around them."""
+    while True:
+        opened[here.tag] -= 1
+        if here is last:
+            return here.parent
+        here = here.parent
+
+
+def _end_open(here: Element, tag: str, opened: Counter[str]) -> Element:
     """End what a block's start tag ends without an end tag of its own: an open paragraph, the item before."""
-    ends = ENDED_BY.get(tag, ())
+    ends = ("p", *ENDED_BY.get(tag, ()))
     above = here
-    while above.parent is not None and (above.tag in INLINE or above.tag == "p" or above.tag in ends):
-        if above.tag == "p" or above.tag in ends:
-            here = above.parent
-        above = above.parent
+    while any(opened[t] for t in ends) and (above.tag in INLINE or above.tag in ends):
+        outer = above.parent
+        if above.tag in ends:
+            here = _close(here, above, opened)
+        above = outer
     return here
 
 
@@ -182,20 +198,30 @@ def _candidates(root: Element) -> list[Element]:
     inner = best
     while inner is not None:
         best, inner = inner, next((p for p in inner.kept if isinstance(p, Element) and 2 * p.chars > inner.chars), None)
-    # The named elements around the densest part, innermost first.
+    # The named elements around the densest part, innermost first: the outer ones may be wrappers.
     around = []
     while best is not None:
         if best.named or best.layout:
             around.append(best)
         best = best.parent
-    for tries in range(MAX_WRAPPERS + 1):
-        left = _walk(root)
-        if _densest(left).sum >= least or not around:
-            break
-        # The outermost one is a wrapper; what is named inside it may still be a side part.
-        for wrapper in around[-1:] if tries < MAX_WRAPPERS - 1 else around:
-            wrapper.named = wrapper.layout = False
-        around = around[:-1] if tries < MAX_WRAPPERS - 1 else []
+    marks = [(e, e.named, e.layout) for e in reversed(around)]
+
+    def without(wrappers: int) -> list[Element]:
+        """What is left of the page if the outermost so many are wrappers, and those inside them side parts."""
+        for i, (e, named, layout) in enumerate(marks):
+            e.named, e.layout = named and i >= wrappers, layout and i >= wrappers
+        return _walk(root)
+
+    # The fewest wrappers that leave enough; more of them never leave less.
+    few, many = 0, len(marks)
+    while few < many:
+        middle = (few + many) // 2
+        if _densest(without(middle)).sum >= least:
+            many = middle
+        else:
+            few = middle + 1
+    left = without(few)
+    _measure(left)
     return left
 
 
@@ -213,6 +239,7 @@ def _measure(elements: list[Element]) -> None:
         chars, tags = max(1, e.chars), max(1, e.tags)
         links, link_tags = max(1, e.link_chars), max(1, e.link_tags)
         base = math.log(chars / max(1, e.chars - e.link_chars) * e.link_chars + page_links * chars + math.e)
+        # One is added to the last logarithm, which is 0 where a page has no links.
         e.density = e.chars / tags * math.log(chars / links * tags / link_tags) / max(0.1, math.log(base + 1e-9) + 1.0)
         e.sum = sum(p.density for p in e.kept if isinstance(p, Element))
 
@@ -224,6 +251,14 @@ def _inside(element: Element) -> list[Element]:
     return found
 
 
+def _headings_before(path: list[Element]) -> list[Element]:
+    """First-level headings that stand before the path beside one of its elements."""
+    found = []
+    for below, above in zip(path, path[1:]):
+        found += [p for p in above.kept[: above.kept.index(below)] if isinstance(p, Element) and p.tag == "h1"]
+    return found
+
+
 def _article(elements: list[Element]) -> list[Element]:
     """The subtrees that make up the article, in no order."""
     best = max(elements, key=lambda e: e.sum)
@@ -242,6 +277,8 @@ def _article(elements: list[Element]) -> list[Element]:
     # An article element around the densest part is the whole of it.
     around = next((e for e in path if e.tag == "article"), None)
     if around is not None:
+        if not any(e.tag == "h1" for e in _inside(around)):
+            titles += _headings_before(path[path.index(around) :])
         return [around, *titles]
     threshold = min(e.density for e in path)
     chosen = [best, *titles]
@@ -290,8 +327,8 @@ def blocks(page: str | None) -> list[str]:
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with the main text of each in ``text_col``: its blocks with an empty line between them.
 
-    A page without an article, an empty and a null page have the text ''. Repeated
-    pages are read alike. A column that is already named ``text_col`` is replaced.
+    A page without an article, an empty and a null page have the text ''. Very long pages
+    are read whole, in one pass over their tags. Repeated pages are read alike. A column that is already named ``text_col`` is replaced.
     """
 
     @F.pandas_udf("string")

@@ -14,6 +14,7 @@ All of it is DataFrame expressions in one pass over the table, without a shuffle
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,30 +180,63 @@ def count_spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+PLACES = "array<struct<first:bigint,last:bigint>>"
+# Appending to an array copies it, so the places of many matches are put together from those of so many at a time.
+MATCHES_AT_ONCE = 100
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def whole_words(pattern: Column) -> Column:
+    return F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )"))
+
+
 def places(words: Column, pattern: Column) -> Column:
     """``first`` and ``last`` word number of every match of ``pattern``, which stands for whole words."""
-    whole = F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )"))
+    whole = whole_words(pattern)
     found = F.regexp_extract_all(words, whole, F.lit(0))
     between = F.split(words, whole)
+    # The last piece has no match after it.
+    pairs = F.filter(F.arrays_zip(between.alias("0"), found.alias("1")), lambda pair: pair["1"].isNotNull())
 
     def add(done: Column, pair: Column) -> Column:
-        # The last piece has no match after it.
         first = done["at"] + count_spaces(pair["0"])
         last = first + count_spaces(pair["1"])
         place = F.struct((first - 1).cast("long").alias("first"), (last - 1).cast("long").alias("last"))
-        more = F.struct(last.alias("at"), F.concat(done["places"], F.array(place)).alias("places"))
-        return F.when(pair["1"].isNull(), done).otherwise(more)
+        return F.struct(last.alias("at"), F.concat(done["places"], F.array(place)).alias("places"))
+
+    def placed(some: Column) -> Column:
+        return F.aggregate(some, F.struct(F.lit(0).alias("at"), F.array().cast(PLACES).alias("places")), add)
 
-    start = F.struct(
-        F.lit(0).alias("at"), F.array().cast("array<struct<first:bigint,last:bigint>>").alias("places")
+    def join(done: Column, part: Column) -> Column:
+        moved = F.transform(
+            part["places"],
+            lambda p: F.struct((p["first"] + done["at"]).alias("first"), (p["last"] + done["at"]).alias("last")),
+        )
+        return F.struct((done["at"] + part["at"]).alias("at"), F.concat(done["parts"], F.array(moved)).alias("parts"))
+
+    def in_parts(many: Column) -> Column:
+        last = F.floor((F.size(many) - 1) / F.lit(MATCHES_AT_ONCE)).cast("int")
+        parts = F.transform(
+            F.sequence(F.lit(0), last), lambda i: placed(F.slice(many, i * MATCHES_AT_ONCE + 1, F.lit(MATCHES_AT_ONCE)))
+        )
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{PLACES}>").alias("parts"))
+        return F.flatten(F.aggregate(parts, start, join)["parts"])
+
+    return _bound(
+        pairs, lambda p: F.when(F.size(p) <= MATCHES_AT_ONCE, placed(p)["places"]).otherwise(in_parts(p))
     )
-    pairs = F.arrays_zip(between.alias("0"), found.alias("1"))
-    return F.aggregate(pairs, start, add)["places"]
 
 
 def _matches(words: Column, table: Column) -> Column:
     """All matches of a table of rules, those whose keywords are missing left out before any pattern runs."""
-    possible = F.filter(table, lambda r: F.forall(r["keywords"], lambda k: F.contains(words, k)))
+    possible = F.filter(
+        table,
+        lambda r: F.forall(r["keywords"], lambda k: F.contains(words, k)) & F.rlike(words, whole_words(r["pattern"])),
+    )
     per_rule = F.transform(
         possible,
         lambda r: F.transform(
@@ -216,6 +250,11 @@ def _matches(words: Column, table: Column) -> Column:
     return F.flatten(per_rule)
 
 
+def _distinct(ordered: Column) -> Column:
+    """The different matches of a sorted array."""
+    return _bound(ordered, lambda all_: F.filter(all_, lambda match, at: (at == 0) | (match != F.get(all_, at - 1))))
+
+
 def _rule_table(entries: list[tuple[int, float, str, str, str]]) -> Column:
     # One literal instead of thousands keeps the plan small.
     rows = [(*e[:3], [k for k in e[3].split("|") if k], e[4]) for e in entries]
@@ -255,7 +294,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     (their number of places, smallest and largest start, and labels); ``labels`` of all
     mentions; ``score``, the confidence of the strongest; ``mentions``, the unsuppressed
     matches with the first and last word of each. Null and empty texts have no words and
-    no mentions. Repeated rows are scanned alike; other columns of ``docs`` are ignored.
+    no mentions; very long ones are scanned whole. Repeated rows are scanned alike; other columns of ``docs`` are ignored.
     """
     empty = F.array().cast("array<struct<first:bigint,last:bigint,priority:int,confidence:double,label:string>>")
     base_rules = _rule_table([(0, 0.6, label, phrase, phrase) for phrase, label in BASE_PHRASES.items()])
@@ -271,7 +310,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .withColumn("base", F.when(possible, _matches(F.col("words"), base_rules)).otherwise(empty))
         .withColumn(
             "matches",
-            F.when(possible, F.array_sort(F.array_distinct(_matches(F.col("words"), _rule_table(rules()))))).otherwise(empty),
+            F.when(possible, _distinct(F.array_sort(_matches(F.col("words"), _rule_table(rules()))))).otherwise(empty),
         )
         .withColumn("mentions", unsuppressed(F.col("matches")))
     )

@@ -205,3 +205,19 @@ def near_duplicates(
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_copies(
+    docs: DataFrame, similarity_percent: int = 80, chunks: int = 12, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns: one text of each group of near-duplicates.
+
+    A row is told by the hash of its id and text, so different texts under one id, or
+    without an id, are judged apart. Rows equal in both stay or go together. Null and empty
+    texts stay.
+    """
+    found = near_duplicates(
+        docs.select(F.xxhash64(id_col, text_col).alias("row"), text_col), similarity_percent, "row", text_col, chunks
+    )
+    dropped = reliable(found.where(~F.col("kept")).select(F.col("doc_id").alias("row")), "near-copies")
+    return docs.join(dropped, F.xxhash64(docs[id_col], docs[text_col]) == dropped["row"], "left_anti")

@@ -3,7 +3,8 @@
 The patterns find e-mail and IP addresses, card and phone numbers; what they find always
 counts. The random field labels the tokens that hold a digit or an '@' (no other token
 can be part of these kinds, so the chain breaks there). Neighbouring tokens are joined by
-chain edges, and tokens with the same content anywhere in a document by skip edges. Loopy
+chain edges. Skip edges join tokens with the same content anywhere in a document, and the
+tokens of numbers that end alike, such as one with and one without a country code. Loopy
 message passing then spreads a label from a clear mention, such as a full phone number,
 to a bare repetition of it elsewhere. Confident labels outside the patterns' spans add spans.
 
@@ -30,6 +31,8 @@ N_LABELS = len(KINDS) + 1
 
 MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# A text holds a match of DOMAIN where it holds one of this, which is found in one pass.
+IN_DOMAIN = re.compile(r"[A-Za-z0-9-]\.[A-Za-z0-9-]")
 # A match starts where a run of digits does, so long runs are read once.
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -91,6 +94,8 @@ class Graph:
     skip: np.ndarray
 
 
+# Two numbers that share this many last digits are joined by skip edges.
+ALIKE_DIGITS = 7
 LENGTHS = (1, 3, 4, 6, 7, 10, 11, 15, 16, 19)
 N_FEATURES = 12 + 2 * (len(LENGTHS) + 1)
 
@@ -100,7 +105,7 @@ def _features(token: str, digits: str, run: str) -> np.ndarray:
     x = np.zeros(N_FEATURES, dtype=np.float64)
     valid_card = 16 <= len(run) <= 19 and passes_luhn(run)
     x[:12] = (
-        1, "@" in token, bool(DOMAIN.search(token.partition("@")[2])), token.count(".") == 3, token.startswith("+"),
+        1, "@" in token, bool(IN_DOMAIN.search(token.partition("@")[2])), token.count(".") == 3, token.startswith("+"),
         "(" in token, "-" in token, any(c.isalpha() for c in token), valid_card, not digits, "." in token, ":" in token,
     )
     x[12 + int(np.searchsorted(LENGTHS, len(digits)))] = 1
@@ -127,7 +132,13 @@ def build_graph(texts: list[str]) -> Graph:
                 runs[-1].append(i)
             else:
                 runs.append([i])
-        row = {i: "".join(tokens[j][3] for j in run)[:20] for run in runs for i in run}
+        row, key_of = {}, {}
+        for run in runs:
+            whole = "".join(tokens[i][3] for i in run)
+            for place, i in enumerate(reversed(run)):
+                row[i] = whole[:20]
+                # Numbers that end in the same digits are alike, however they begin; their tokens match from the end.
+                key_of[i] = (whole[-ALIKE_DIGITS:], place) if len(whole) >= 5 else None
         for i, (a, b, token, digits, joined) in enumerate(tokens):
             document.append(number)
             start.append(a)
@@ -135,7 +146,7 @@ def build_graph(texts: list[str]) -> Graph:
             features.append(_features(token, digits, row[i]))
             if joined:
                 chain.append((first + i - 1, first + i))
-            key = token.lower().strip(".,;:()<>\"'") if "@" in token else digits if len(digits) >= 5 else None
+            key = token.lower().strip(".,;:()<>\"'") if "@" in token else key_of[i]
             if key is not None:
                 if key in same:
                     skip.append((same[key], first + i))
@@ -273,7 +284,7 @@ def find_personal_data(
 
     The counts and the hash are of the pattern matches alone; ``spans`` also has what the
     random field adds. Places count characters, ends are exclusive. Null and empty texts
-    have no spans. Repeated rows are read alike; other columns are ignored. The field is
+    have no spans; very long ones are read whole. Repeated rows are read alike; other columns are ignored. The field is
     fitted on ``sample_size`` documents of at most ``SAMPLE_CHARS`` characters that hold a
     digit or an '@', taken by the hash of their id and text.
     """

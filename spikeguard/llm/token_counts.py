@@ -22,6 +22,33 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# The library fails on a million white spaces in a row, so long rows are cut before it sees them.
+LONG_SPACE = re.compile(r"(?<!\s)\s{4096,}")
+SAME_SPACE = re.compile(r"(\s)\1*")
+SPACES_PER_PART = 4_096
+MOST_SPACES = 100_000
+
+
+def parts(text: str) -> Iterator[str]:
+    """A text cut inside its long rows of white space.
+
+    Equal characters are merged in pairs from the left, so a cut after a power of two of them
+    changes no token. Only a row that changes its character all the time, for
+    ``MOST_SPACES`` characters, may get a token more where it is cut.
+    """
+    last = 0
+    for row in LONG_SPACE.finditer(text):
+        # The last character of a row may belong to the word after it.
+        for same in SAME_SPACE.finditer(text, row.start(), row.end() - 1):
+            if same.start() - last >= MOST_SPACES:
+                yield text[last : same.start()]
+                last = same.start()
+            for cut in range(same.start() + SPACES_PER_PART, same.end(), SPACES_PER_PART):
+                yield text[last:cut]
+                last = cut
+    yield text[last:]
+
+
 def section_ends(fields: Sequence[str], section_end: re.Pattern) -> tuple[list[int], list[int]]:
     """The field number and the end (exclusive) of each section of the joined fields.
 
@@ -80,7 +107,7 @@ def count_tokens(
     ``sections`` lists, in order, the field, the end (exclusive, in characters of the
     joined fields) and the tokens of each section. A null field is an empty one; the line
     end that joins it to the next field is all it has.
-    Repeated rows are counted alike; other columns are ignored. The driver reads
+    Repeated rows are counted alike, very long texts whole; other columns are ignored. The driver reads
     ``rank_file``, a vocabulary of the ``tiktoken`` library, and sends it to the
     executors; ``pattern`` is the one that splits texts for it.
     """
@@ -97,7 +124,8 @@ def count_tokens(
                 whole = "\n".join(texts)
                 owners, ends = section_ends(texts, ends_section)
                 in_bytes = np.cumsum([len(whole[a:b].encode()) for a, b in zip([0, *ends], ends)], dtype=np.int64)
-                tokens = lengths[encoding.encode_to_numpy(whole, disallowed_special=())]
+                ids = [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts(whole)]
+                tokens = lengths[np.concatenate(ids)]
                 out["n_tokens"].append(len(tokens))
                 out["owners"].append(owners)
                 out["ends"].append(ends)

@@ -134,3 +134,27 @@ def test_pipeline_drops_near_copies_from_a_similarity_of_four_fifths(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, near), (3, far)], "doc_id long, text string")
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert sorted(r["doc_id"] for r in left.collect()) == [1, 3]
+
+
+def test_a_clean_text_that_shares_its_id_with_a_near_copy_stays(spark):
+    # Made-up texts.
+    words = [f"w{i}" for i in range(104)]
+    rows = [(1, " ".join(words)), (5, " ".join(["new", *words[1:]])), (5, " ".join(f"other{i}" for i in range(50))),
+            (None, " ".join(["own", *words[1:]])), (None, "short"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("own column"))
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    texts = [r["text"] for r in left.collect()]
+    assert len(texts) == 4 and {None, "short", rows[2][1]} <= set(texts)
+
+
+def test_pipeline_stages_take_odd_tables(spark, small_dir):
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(1, None, None, None, None), (1, "", "en", "a", 0), (1, "one two", "en", "a", 7), (None, "one  two", None, "b", 8), (2, "x " * 50_000, "en", "a", 1)]
+    for docs in (spark.createDataFrame(rows, columns), spark.createDataFrame([], columns)):
+        empty = docs.isEmpty()
+        for name, stage in corpus_pipeline.STAGES:
+            docs = corpus_pipeline.reliable(stage(spark, docs, small_dir), name)
+            if name in ("toxicity", "exact_dedup", "near_dedup"):
+                assert docs.count() == (0 if empty else 5 if name == "toxicity" else 3)
+        assert docs.isEmpty() or not empty

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -54,6 +55,23 @@ def test_class_names_never_cut_off_the_article(page, want):
     assert html_text.blocks(f'<body><div id="header">Site</div>{page}<div class="related">More</div></body>') == want
 
 
+@pytest.mark.parametrize("page, want", [
+    (f'<form action="x"><nav>menu</nav><div>{STORY}</div></form>', STORY_TEXT),
+    (f"<main><h1>A title</h1><article>{STORY}</article></main>", ["A title", *STORY_TEXT]),
+    (f"<h1>Site</h1><article><h1>A title</h1>{STORY}</article><form>Search</form>", ["A title", *STORY_TEXT]),
+    (f"<article><p title=don't>one</p><p class=lead\">two</p>{STORY}</article>", ["one", "two", *STORY_TEXT]),
+    ("<div class='ads'>" * 30 + STORY, STORY_TEXT),
+])
+def test_articles_in_unusual_pages(page, want):
+    assert html_text.blocks(f"<body>{page}</body>") == want
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<!--" * 250_000, '<a x="' * 150_000, "<b>" * 50_000 + "</i>" * 50_000])
+def test_broken_long_pages_are_read_in_one_pass(page):
+    start = time.monotonic()
+    assert html_text.blocks(page) == [] and time.monotonic() - start < 10
+
+
 def test_extract_text_replaces_a_clashing_column(spark):
     pages = spark.createDataFrame([("<p>one<p>two", "old"), (None, "old")], "html string, text string")
     assert sorted(r["text"] for r in html_text.extract_text(pages).collect()) == ["", "one\n\ntwo"]
@@ -66,7 +84,7 @@ def _licence_words(text):
 
 def test_licence_places_match_brute_force(spark):
     texts = [None, "", "...", "CC BY cc-by CC.BY; cc by", "mit license GNU General Public License MIT-License", "xcc by cc byx",
-             "Licensed under the Apache License, Version 2.0. É", "cc by nc sa 4.0", "mit license " * 300]
+             "Licensed under the Apache License, Version 2.0. É", "cc by nc sa 4.0", "mit license " * 300, "mit license é " * 3_000 + "cc by"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in license_scan.scan_licences(rows).collect():
         words = _licence_words(texts[row["doc_id"]])
@@ -137,6 +155,18 @@ def test_section_tokens_add_up_and_boundaries_follow_the_rule(spark):
     assert token_counts.attribute(np.array([1, 3, 6]), np.array([2, 6])).tolist() == [2, 1]
 
 
+def test_long_white_space_is_cut_without_changing_tokens(spark):
+    with open(_file("byte_bpe_50k.tiktoken"), encoding="ascii") as f:
+        encoding, _ = token_counts.load_encoding(f.read(), token_counts.SPLIT_PATTERN)
+    for row in (" " * 4_096, " " * 4_097, "\n" + " " * 9_000, "\t" * 8_192 + "\n" * 8_193, " \n" * 5_000):
+        text = f"ab{row}word x"
+        parts = list(token_counts.parts(text))
+        assert "".join(parts) == text
+        assert [i for part in parts for i in encoding.encode_ordinary(part)] == encoding.encode_ordinary(text)
+    rows = spark.createDataFrame([(1, " " * 1_000_000), (2, " \n" * 500_000)], "doc_id long, text string")
+    assert token_counts.count_tokens(rows, _file("byte_bpe_50k.tiktoken")).where("n_tokens > 0").count() == 2
+
+
 def _plain_spans(text):
     """The same patterns, searched in the plainest way."""
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -170,6 +200,15 @@ def test_skip_edges_label_a_bare_repetition():
     assert personal_data.added_spans(["", "no numbers"], field) == [[], []]
 
 
+def test_numbers_that_end_alike_are_joined():
+    # Made-up numbers.
+    for text, edges in (("+1-555-123-4567 or 555-123-4567", 1), ("+44 20 7946 0018 then later: 020 7946 0018", 3), ("5551234567 or 5559994567", 0)):
+        assert len(personal_data.build_graph([text]).skip) == edges
+    start = time.monotonic()
+    personal_data.build_graph(["12 " * 20_000, "a@" + "b" * 200_000])
+    assert time.monotonic() - start < 10
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "q"), (1, "a@b.c", "q"), (None, "", "q")], "doc_id long, text string, spans string")
     assert sorted(r["n_email"] for r in personal_data.find_personal_data(docs).collect()) == [0, 0, 1]
