@@ -3,6 +3,11 @@
 Documents that are toxic go, then exact copies, then near-duplicates. The sources
 are mixed to their target weights, and what is left is encoded. Each stage reads
 what the one before it wrote.
+
+Every stage takes an empty table and returns one. A null text counts as an empty one: it is
+not toxic, all of them are copies of each other, none is a near-duplicate, and it has no
+tokens. Rows that share an id are judged by their own texts. A row without a source is mixed
+as one of a source of its own.
 """
 
 from __future__ import annotations
@@ -27,9 +32,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, which are texts from a similarity of 0.8 on."""
-    found = near_dedup.near_duplicates(docs, similarity_percent=80, chunks=12)
-    dropped = reliable(found.where(~F.col("kept")).select("doc_id"), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return near_dedup.drop_near_copies(docs, similarity_percent=80, chunks=12)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
