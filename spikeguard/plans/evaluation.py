@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from spikeguard.operators.evaluate import (
 )
 from spikeguard.operators.flags import attach_flags
 from spikeguard.operators.scoring import normalize_and_label, score_rows
+from spikeguard.operators.triage import fit_verdicts, has_both_kinds, rate_by_fold, review_features
 from spikeguard.plans.detection import FLAGSHIP_SUBSAMPLE, FLAGSHIP_TREES, SEED, clean_daily, flagship_scores, flagship_spec, staged_daily
 from spikeguard.session import reliable, work_path
 from spikeguard.sources.tables import read_flags
@@ -165,3 +167,22 @@ def attach_analyst_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean bar with the latest analyst review of it (null when unreviewed)."""
     bars = clean_daily(spark, data_dir).select(*BAR_KEY, "open")
     return attach_flags(bars, read_flags(spark, data_dir)).select(*BAR_KEY, "open", "analyst_flag", "flag_id")
+
+
+def review_triage(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every clean bar with how likely an analyst is to call it an anomaly, to pick the next reviews.
+
+    No bar is rated by a model that saw its own verdict. The classifier of all verdicts is
+    saved to ``model_path``, for ``rate_new_bars``; without verdicts of both kinds there is none.
+    """
+    featured = review_features(clean_daily(spark, data_dir))
+    reviewed = reliable(attach_flags(featured, read_flags(spark, data_dir)), "reviewed-bars")
+    if has_both_kinds(reviewed):
+        fit_verdicts(reviewed).write().overwrite().save(model_path or work_path(spark, "review-classifier"))
+    return rate_by_fold(reviewed).select(*BAR_KEY, "open", "analyst_flag", "anomaly_probability")
+
+
+def rate_new_bars(bars: DataFrame, model_path: str) -> DataFrame:
+    """Clean bars rated by the classifier that ``review_triage`` saved; earlier bars of their symbols should be among them."""
+    rated = PipelineModel.load(model_path).transform(review_features(bars))
+    return rated.select(*bars.columns, vector_to_array("probability")[1].alias("anomaly_probability"))

@@ -12,6 +12,7 @@ from spikeguard.operators import flags as FL
 from spikeguard.operators import profile as P
 from spikeguard.operators import sketches as S
 from spikeguard.operators import ticks as TK
+from spikeguard.operators.adjust import reconcile_bars
 from spikeguard.session import reliable, work_path
 from spikeguard.sources.tables import read_daily_bars, read_events, read_flags, read_polls, read_ticks
 
@@ -28,6 +29,16 @@ def daily_bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.daily_bars_from_ticks(read_ticks(spark, data_dir))
 
 
+def bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider's daily bars against the trades of the same days.
+
+    An odd price that the trades confirm is a real move; one that they don't is an error
+    of the provider.
+    """
+    trade_bars = reliable(daily_bars_from_ticks(spark, data_dir), "trade-bars")
+    return reconcile_bars(read_daily_bars(spark, data_dir), trade_bars)
+
+
 def trailing_day_bars(spark: SparkSession, data_dir: str, period: str = "1 day", width: str = "60 minutes") -> DataFrame:
     """Hourly bars over the day before each symbol's latest trade, as a live fetch returns them."""
     return B.trailing_bars(read_ticks(spark, data_dir), period, width)

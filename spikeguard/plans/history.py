@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spikeguard.functions.columns import any_missing
 from spikeguard.operators import profile as P
+from spikeguard.operators.adjust import adjust_for_dividends
 from spikeguard.operators.cleaning import BAR_KEY, clean_bars, complete_rows, distinct_bars, price_features as features_of
 from spikeguard.session import reliable, work_path
 from spikeguard.sources.ingest import ingest_daily_bars as ingest_job
@@ -138,6 +139,18 @@ def profile_daily_history(spark: SparkSession, data_dir: str, output_path: str |
     return spark.read.parquet(f"{output_path}/summary")
 
 
+def adjusted_history(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Daily bars adjusted for dividends, so that a payout doesn't look like a fall in price.
+
+    The bars are written below ``output_path`` as its table of daily bars: given that folder
+    as their data folder, the detectors run on adjusted prices.
+    """
+    output_path = output_path or work_path(spark, "adjusted-history")
+    adjusted = adjust_for_dividends(read_daily_bars(spark, data_dir))
+    adjusted.write.mode("overwrite").parquet(table_path(output_path, "daily_bars"))
+    return spark.read.schema(adjusted.schema).parquet(table_path(output_path, "daily_bars"))
+
+
 LINEITEM_COLUMNS = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
 
 
