@@ -92,3 +92,29 @@ def value_bars(events: DataFrame, width: str, group: str = "event_type") -> Data
         )
         .select(group, F.col("_sg_w.start").alias("window_start"), "open", "high", "low", "close", "volume")
     )
+
+
+def bar_parts(ticks: DataFrame, width: str = "60 minutes", start_offset: str = SESSION_HOUR_OFFSET) -> DataFrame:
+    """What ``ticks`` add to the bars of their windows, in a form that ``merge_parts`` can put together."""
+    first = F.min_by(F.struct("ts", "tick_id", "price"), F.struct("ts", "tick_id"))
+    last = F.max_by(F.struct("ts", "tick_id", "price"), F.struct("ts", "tick_id"))
+    return (
+        ticks.groupBy("symbol", F.window("ts", width, width, start_offset).alias("w"))
+        .agg(
+            first.alias("first"), last.alias("last"), F.max("price").alias("high"), F.min("price").alias("low"),
+            F.sum(F.coalesce(F.col("size"), F.lit(0))).cast("long").alias("volume"), F.count(F.lit(1)).alias("n_ticks"),
+        )
+        .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "first", "last", "high",
+                "low", "volume", "n_ticks")
+    )
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """Bars from the parts that separate sets of ticks gave, as if all ticks had come at once."""
+    return (
+        parts.groupBy("symbol", "window_start")
+        .agg(
+            F.min("first")["price"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+            F.max("last")["price"].alias("close"), F.sum("volume").alias("volume"), F.sum("n_ticks").alias("n_ticks"),
+        )
+    )

@@ -322,9 +322,12 @@ def tick_stream_hourly_bars(
     spark: SparkSession, data_dir: str, output_path: str | None = None, checkpoint_path: str | None = None,
     trigger_interval: str = LIVE_TRIGGER, until_caught_up: bool = True,
 ) -> DataFrame:
-    """Hourly bars from the tick stream, each written once its window closes."""
+    """Hourly bars from the tick stream, each final once its window closes.
+
+    Ticks that come later are kept beside the bars; ``read_late_ticks`` gives them.
+    """
     output_path = output_path or work_path(spark, "stream-hourly-bars")
     checkpoint_path = checkpoint_path or f"{output_path}/_checkpoint"
     L.start_tick_hourly_bars(L.tick_stream(spark, data_dir), output_path, checkpoint_path,
                              trigger_interval=trigger_interval, until_caught_up=until_caught_up)
-    return spark.read.parquet(output_path)
+    return L.read_hourly_bars(spark, output_path)

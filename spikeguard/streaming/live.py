@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spikeguard.operators.bars import SESSION_HOUR_OFFSET, bar_parts, merge_parts
 from spikeguard.operators.cleaning import complete_rows, incomplete_rows
 from spikeguard.operators.forest import ForestModel
 from spikeguard.operators.online_trees import price_masses
@@ -342,33 +343,60 @@ def start_online_trees(
     return run(writer, trigger_interval, until_caught_up)
 
 
+TICK_PART = "struct<ts:timestamp,tick_id:bigint,price:double>"
+BAR_PARTS = (
+    f"symbol string, window_start timestamp, window_end timestamp, first {TICK_PART}, last {TICK_PART}, high double, "
+    "low double, volume long, n_ticks long"
+)
+LATE_TICKS = "tick_id long, symbol string, ts timestamp, received_ts timestamp, price double, size long"
+
+
 def start_tick_hourly_bars(
     ticks: DataFrame, output_path: str, checkpoint_path: str, lateness: str = "1 hour",
     trigger_interval: str = "60 seconds", until_caught_up: bool = False,
 ) -> StreamingQuery:
-    """Session-aligned hourly bars of valid ticks, each emitted once its window closes.
+    """Session-aligned hourly bars of valid ticks; a bar is final once its window closes.
 
-    The event-time watermark trails the latest trade time by ``lateness``; ticks
-    behind it are not counted, and a window is final once the watermark passes it.
+    A window closes when the latest trade is ``lateness`` past its end. Ticks that come for a
+    closed window don't change its bar; they go to a table of late ticks, so every valid tick
+    is in a bar or there. Each batch writes what its ticks add to their bars, and
+    ``read_hourly_bars`` puts the parts together.
     """
-    p = F.col("price")
-    valid = ticks.where(p.isNotNull() & ~F.isnan(p) & (p > 0))
-    order = F.struct(F.col("ts"), F.col("tick_id"))
-    bars = (
-        valid.withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["tick_id"])
-        .groupBy("symbol", F.window("ts", "60 minutes", "60 minutes", "30 minutes").alias("w"))
-        .agg(
-            F.min_by(p, order).alias("open"), F.max(p).alias("high"), F.min(p).alias("low"),
-            F.max_by(p, order).alias("close"),
-            F.sum(F.coalesce(F.col("size"), F.lit(0))).cast("long").alias("volume"),
-            F.count(F.lit(1)).alias("n_ticks"),
-        )
-        .select("symbol", F.col("w.start").alias("window_start"), "open", "high", "low", "close", "volume",
-                "n_ticks")
-    )
-    writer = (
-        bars.writeStream.format("parquet").outputMode("append")
-        .option("path", output_path).option("checkpointLocation", checkpoint_path)
-    )
+    base = output_path.rstrip("/")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, name = batch.sparkSession, batch_name(checkpoint_path, batch_id)
+        fresh = reliable(new_ticks(batch.where(price_is_valid()), [f"{base}/counted", f"{base}/late"], name), "new-ticks")
+        latest = None
+        if batch_id > 0:
+            before = spark.read.schema("latest timestamp").parquet(f"{base}/progress/batch={batch_name(checkpoint_path, batch_id - 1)}")
+            latest = before.select(F.unix_micros("latest")).first()[0]
+        # The clock as it stood before this batch; unknown before the first trade, when nothing is late.
+        closed_by = F.timestamp_micros(F.lit(latest).cast("long")) - F.expr(f"INTERVAL {lateness}")
+        window_end = F.window("ts", "60 minutes", "60 minutes", SESSION_HOUR_OFFSET).end
+        placed = fresh.withColumn("window_end", window_end)
+        is_late = F.coalesce(F.col("window_end") <= closed_by, F.lit(False))
+        on_time, late = placed.where(~is_late).drop("window_end"), placed.where(is_late)
+        write_batch(bar_parts(on_time), f"{base}/parts", name)
+        write_days(late.select("tick_id", "symbol", "ts", "received_ts", "price", "size", "day"), f"{base}/late", name)
+        clock = F.greatest(F.max("ts"), F.timestamp_micros(F.lit(latest).cast("long")))
+        write_batch(fresh.agg(clock.alias("latest")), f"{base}/progress", name)
+        # Last, so that ticks stored here are known to be in a bar.
+        write_days(on_time.select("tick_id", "day"), f"{base}/counted", name)
+
+    writer = ticks.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     return run(writer, trigger_interval, until_caught_up)
+
+
+def read_hourly_bars(spark: SparkSession, output_path: str, lateness: str = "1 hour") -> DataFrame:
+    """The bars of all windows that have closed so far."""
+    parts = read_batches(spark, f"{output_path.rstrip('/')}/parts", BAR_PARTS)
+    # One row: the latest trade.
+    clock = parts.agg(F.max("last.ts").alias("latest"))
+    closed = parts.join(F.broadcast(clock), F.col("window_end") <= F.col("latest") - F.expr(f"INTERVAL {lateness}"))
+    return merge_parts(closed)
+
+
+def read_late_ticks(spark: SparkSession, output_path: str) -> DataFrame:
+    """Valid ticks that came after the bar of their window was final."""
+    return read_batches(spark, f"{output_path.rstrip('/')}/late", LATE_TICKS)
