@@ -57,14 +57,15 @@ class Tree:
                 waiting.extend(self.children[node])
         return self.leaf[at]
 
-    def best_first(self, query: np.ndarray, n_leaves: int) -> list[int]:
-        """The first ``n_leaves`` leaves that a query visits."""
+    def best_first(self, query: np.ndarray, n_leaves: int, sizes: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The first ``n_leaves`` leaves that a query visits, and more until they hold ``rows`` rows by their ``sizes``."""
         reach = self.centre @ query + 3.0 * np.linalg.norm(query) * self.spread / np.sqrt(len(query))
-        queue, found = [(-reach[0], 0)], []
-        while queue and len(found) < n_leaves:
+        queue, found, held = [(-reach[0], 0)], [], 0
+        while queue and (len(found) < n_leaves or held < rows):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 found.append(int(self.leaf[node]))
+                held += 0 if sizes is None else sizes[self.leaf[node]]
             for child in self.children[node]:
                 heapq.heappush(queue, (-reach[child], child))
         return found
@@ -175,6 +176,7 @@ def nearest(
     k: int = 20,
     recall: float = 0.97,
     sample_size: int = 10_000,
+    sample_bytes: int = 32 << 20,
     calibration_queries: int = 200,
     rows_per_leaf: int = 1_000,
     max_leaves: int = 512,
@@ -186,7 +188,8 @@ def nearest(
     Queries are the rows for which ``is_query`` (over ``id_col``) holds; a row is never
     its own neighbour. Vectors that are null, zero, or hold a null or non-finite component
     take no part, nor do rows without an id and vectors of another length than most. Ties
-    go to the smaller id; rows that repeat an id count as one. Fewer rows than ``k`` give what there is; none give an empty result.
+    go to the smaller id; rows that repeat an id count as one. The sample that the tree is fitted
+    on holds up to ``sample_size`` vectors, fewer where they are so long that they exceed ``sample_bytes``. Fewer rows than ``k`` give what there is; none give an empty result.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull()).select(
@@ -201,12 +204,15 @@ def nearest(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     length = lengths["n"]
     rows = rows.where(usable(F.col("vector"), length))
+    sample_size = max(1, min(sample_size, sample_bytes // (8 * length)))
     drawn = _drawn(rows.select("vec_id", "vector"), F.xxhash64("vec_id"), sample_size, lengths["usable"])
+    drawn = drawn.drop_duplicates("vec_id")
     if drawn.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample_ids, sample = drawn["vec_id"].to_numpy(), np.stack(drawn["vector"].to_numpy())
     wanted_leaves = min(max_leaves, len(sample), -(-lengths["count"] // rows_per_leaf))
     tree = fit_tree(sample, wanted_leaves)
+    sample_leaf = tree.file(sample)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -226,6 +232,9 @@ def nearest(
         ids = block["vec_id"].to_numpy().tobytes()
         return pd.DataFrame({"leaf": [block["leaf"].iloc[0]], "ids": [ids], "vectors": [b"".join(block["packed"])]})
 
+    sizes = np.zeros(tree.n_leaves, dtype=np.int64)
+    for leaf, count in filed.groupBy("leaf").count().collect():  # at most max_leaves rows
+        sizes[leaf] = count
     cut = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).cast("int").alias("n_blocks"))
     blocks = (
         filed.join(F.broadcast(cut), "leaf")  # one short row for each of at most max_leaves leaves
@@ -238,10 +247,12 @@ def nearest(
             for start in range(0, len(batch), BLOCK_ROWS):
                 part = batch.iloc[start : start + BLOCK_ROWS]
                 ids, data = part["vec_id"].to_numpy(), _matrix(b"".join(part["packed"]), length)
-                least = _least_products(ids, data, sample_ids, sample, k)
-                leaves = np.array([tree.best_first(q, visits) for q in data])
-                for leaf in np.unique(leaves):
-                    mine = (leaves == leaf).any(axis=1)
+                visited = np.zeros((len(data), tree.n_leaves), dtype=bool)
+                for seen, query in zip(visited, data):
+                    seen[tree.best_first(query, visits, sizes, k + 1)] = True
+                least = _least_products(ids, data, sample_ids, sample, visited[:, sample_leaf], k)
+                for leaf in np.flatnonzero(visited.any(axis=0)):
+                    mine = visited[:, leaf]
                     yield pd.DataFrame(
                         {"leaf": [leaf], "query_ids": [ids[mine].tobytes()], "queries": [data[mine].tobytes()], "least": [least[mine].tobytes()]}
                     )
@@ -258,17 +269,8 @@ def nearest(
                     np.frombuffer(pair.ids, np.int64), _matrix(pair.vectors, length), k,
                 )
 
-    def compare_sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                data = _matrix(b"".join(batch["packed"]), length)
-                yield best_pairs(batch["vec_id"].to_numpy(), data, np.full(len(data), -np.inf), sample_ids, sample, k)
-
-    # What falls short of the nearest in the sample is not sent on, so those are candidates as well.
-    near_in_sample = filed.where("is_query").select("vec_id", "packed").mapInPandas(compare_sample, RESULT)
     pairs = queries.join(blocks, "leaf").select("query_ids", "queries", "least", "ids", "vectors")
-    found = pairs.mapInPandas(compare, RESULT).unionByName(near_in_sample)
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    once = pairs.mapInPandas(compare, RESULT).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return _top(once, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -277,11 +279,16 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(nearest_first).cast("int")).where(F.col("rank") <= k)
 
 
-def _least_products(ids: np.ndarray, data: np.ndarray, sample_ids: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
-    """A product that each query's k nearest reach: its k-th largest within the sample."""
+def _least_products(
+    ids: np.ndarray, data: np.ndarray, sample_ids: np.ndarray, sample: np.ndarray, visited: np.ndarray, k: int
+) -> np.ndarray:
+    """A product that each query's k nearest reach: its k-th largest among the sampled vectors of the leaves it visits.
+
+    Those vectors are compared again in their leaves, so at least ``k`` always reach it.
+    """
     if len(sample) <= k:
         return np.full(len(data), -np.inf)
-    product = data @ sample.T
+    product = np.where(visited, data @ sample.T, -np.inf)
     product[ids[:, None] == sample_ids[None, :]] = -np.inf
     return np.partition(product, len(sample) - k, axis=1)[:, len(sample) - k]
 

@@ -99,6 +99,23 @@ def test_recall_against_brute_force_with_a_large_group_of_copies(spark):
     assert lists[20] == [i for i in range(21) if i != 20][:20]
 
 
+def test_many_small_leaves_alone_give_the_neighbours(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(60, 24))
+    # One far vector has a leaf of its own, smaller than the number of neighbours asked for.
+    vectors = np.concatenate([centres[rng.integers(0, 60, 5_999)] + 0.3 * rng.normal(size=(5_999, 24)), np.full((1, 24), 40.0)])
+    ids = np.arange(6_000)
+    rows = [(int((i + 1) % 6_000), v.tolist()) for i, v in zip(ids, vectors)]
+    by_id = np.roll(vectors, 1, axis=0)
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    # A sample of 24 KB holds 128 of these vectors, so most neighbours are not in it.
+    found = nearest.nearest(frame, F.col("vec_id") % 20 == 0, sample_bytes=128 * 24 * 8, rows_per_leaf=60, recall=0.95).toPandas()
+    lists = found.sort_values(["query_id", "rank"]).groupby("query_id")["vec_id"].apply(list)
+    assert list(lists.index) == list(range(0, 6_000, 20)) and all(len(x) == 20 for x in lists)
+    hits = [len(set(lists[q]) & set(_true_neighbours(by_id, ids, q, 20))) for q in lists.index]
+    assert np.mean(hits) >= 0.9 * 20
+
+
 def test_few_and_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.5, 1.0])], "vec_id long, embedding array<float>")
     got = nearest.nearest(frame, F.col("vec_id") == 0).orderBy("rank").collect()
