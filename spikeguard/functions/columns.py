@@ -102,21 +102,33 @@ def join_groups(
     return out.drop(*[f"_sg_r_{c}" for c in on])
 
 
-# Per-group tables (one row per symbol or per symbol and column) up to this many
-# rows are broadcast to the rows they annotate.
-MAX_BROADCAST_ROWS = 2_000_000
+# Tables of up to this many bytes are broadcast to the rows they annotate.
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes: 8 bytes for itself and each column, and the length of texts and nested values."""
+    size = F.lit(8 + 8 * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size += F.octet_length(F.to_json(F.struct(value)))
+        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size += F.coalesce(F.octet_length(value), F.lit(0))
+    return size
 
 
 def join_small(
-    left: DataFrame, right: DataFrame, on: list[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+    left: DataFrame, right: DataFrame, on: list[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Join a per-group table onto rows, broadcasting it when it is checked to be small.
 
-    The small side is written to the checkpoint folder and counted first (it is
-    usually an aggregate of the big side, so it is computed once, and no cache is left). Up to ``max_rows`` rows it is
-    broadcast and the big side is not shuffled at all, so a hot group never
-    lands in one task; beyond that a shuffle join is used and adaptive execution
-    splits skewed partitions.
+    The small side is written to the checkpoint folder and measured first (it is
+    usually an aggregate of the big side, so it is computed once, and no cache is left).
+    Up to ``max_bytes`` it is broadcast and the big side is not shuffled at all, so a hot
+    group never lands in one task; beyond that a shuffle join is used and adaptive
+    execution splits skewed partitions.
     """
     small = reliable(right, "small-side")
-    return join_groups(left, small, on, how, broadcast=small.count() <= max_rows)
+    size = small.agg(F.sum(row_bytes(small))).first()[0] or 0
+    return join_groups(left, small, on, how, broadcast=size <= max_bytes)

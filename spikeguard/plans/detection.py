@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spikeguard.functions.columns import join_small
+from spikeguard.functions.columns import join_small, utc_year
 from spikeguard.operators import bars as B
 from spikeguard.operators.cleaning import (
     BAR_KEY,
@@ -101,7 +101,9 @@ def detect_daily_anomalies(
     output_path = output_path or work_path(spark, "daily-anomalies")
     model_path = model_path or work_path(spark, "daily-forests")
     save_forests(model, model_path)
-    scored.write.mode("overwrite").partitionBy("symbol").parquet(output_path)
+    # One file for every ten years of a symbol instead of one from every task.
+    decade = F.floor(utc_year(F.col("ts")) / F.lit(10))
+    scored.repartition("symbol", decade).write.mode("overwrite").partitionBy("symbol").parquet(output_path)
     return spark.read.schema(SCORED_BARS).parquet(output_path).select(*SCORED_BARS.names)
 
 
