@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from spikeguard.operators.evaluate import agreement
+from spikeguard.operators.evaluate import agreement, best_cell
 from spikeguard.plans import detection, evaluation
 from spikeguard.sources.tables import read_symbols
 
@@ -60,3 +60,9 @@ def test_sector_rates_add_up_the_flagged_bars(spark, small_dir, flagship):
     want = flagged[flagged.anomaly_label == -1].groupby("sector").size()
     got = rates.assign(sector=rates.sector.fillna("none")).set_index("sector").n_anomalies
     assert got[got > 0].to_dict() == want.to_dict()
+
+
+def test_best_cell_breaks_ties_by_less_work(spark):
+    cells = [("AAAA", 200, 256, 99.0), ("AAAA", 100, 512, 99.0), ("AAAA", 100, 256, 99.0), ("AAAA", 50, 256, 98.0), ("BBBB", 50, 512, 1.0)]
+    sweep = spark.createDataFrame(cells, "symbol string, trees int, subsample int, equal_pct double")
+    assert sorted(tuple(r) for r in best_cell(sweep, ["symbol"]).collect()) == [cells[2], cells[4]]
