@@ -131,10 +131,15 @@ def with_model_columns(df: DataFrame, spec: ForestSpec) -> DataFrame:
     return out.select("*", *_feature_exprs(spec))
 
 
-def _group_hash(spec: ForestSpec) -> Column:
+def group_hash(spec: ForestSpec) -> Column:
     return F.xxhash64(*[F.col(c) for c in spec.group_cols])
 
 
+def row_hash(spec: ForestSpec) -> Column:
+    """The row's own hash of seed, group and key; each tree's draw hashes only that long and the tree id."""
+    return F.xxhash64(F.lit(spec.seed), F.lit("sample"), *[F.col(c) for c in [*spec.group_cols, *spec.key]])
+
+
 def group_sizes(rows: DataFrame, spec: ForestSpec) -> DataFrame:
     """Per group: row count, effective sample size and the candidate threshold."""
     g = spec.group_cols
@@ -169,16 +174,11 @@ def _candidates(
     follows in the same stage, so the ``rows x trees`` draws are never stored.
     """
     g = spec.group_cols
-    keys = [F.col(k) for k in spec.key]
-    gcols = [F.col(c) for c in g]
     joined = join_groups(
         rows, sizes.select(*g, "_sg_psi", "_sg_tau"), g, "inner", broadcast=_small_groups(sizes, n_groups)
     )
-    # The row's own hash (seed, group, key) is taken once; each tree's draw then
-    # hashes only that long and the tree id.
-    row_hash = F.xxhash64(F.lit(spec.seed), F.lit("sample"), *gcols, *keys).alias("_sg_rh")
     exploded = joined.select(
-        *g, *spec.key, *spec.feature_cols, "_sg_psi", "_sg_tau", row_hash,
+        *g, *spec.key, *spec.feature_cols, "_sg_psi", "_sg_tau", row_hash(spec).alias("_sg_rh"),
         F.explode(F.sequence(F.lit(0), F.lit(spec.trees - 1))).alias("tree_id"),
     ).withColumn("u", uniform(F.col("_sg_rh"), F.col("tree_id"))).drop("_sg_rh")
     if not exhaustive:
@@ -325,7 +325,7 @@ def grow_forest(samples: DataFrame, spec: ForestSpec, select: bool = False) -> D
     if select:
         cols += ["u", "_sg_psi", *[k for k in spec.key if k not in cols]]
     return (
-        samples.select(*cols, _group_hash(spec).alias("_sg_gh"))
+        samples.select(*cols, group_hash(spec).alias("_sg_gh"))
         .groupBy(*spec.group_cols, "_sg_block")
         .applyInPandas(_grow_fn(spec, select), schema)
     )
@@ -445,15 +445,18 @@ def fit_forest(df: DataFrame, spec: ForestSpec) -> ForestModel:
 # --------------------------------------------------------------------------- scoring
 
 
+def mean_lengths(h: np.ndarray, prefixes: tuple[int, ...] = ()) -> np.ndarray:
+    """Per row of ``h`` (rows x trees), the mean over all trees, or over the first ``t`` for each ``t`` of ``prefixes``."""
+    if prefixes:
+        return np.cumsum(h, axis=1)[:, np.array(prefixes) - 1] / np.array(prefixes)
+    return h.mean(axis=1)[:, None]
+
+
 def _mean_paths(x: np.ndarray, forest: K.FlatForest, prefixes: tuple[int, ...]) -> np.ndarray:
     """Mean path length of each row over all trees, or over the first ``t`` for each ``t`` of ``prefixes``."""
     out = np.empty((len(x), max(1, len(prefixes))))
     for start in range(0, len(x), WALK_ROWS):
-        h = K.path_lengths(x[start : start + WALK_ROWS], forest)
-        if prefixes:
-            out[start : start + WALK_ROWS] = np.cumsum(h, axis=1)[:, np.array(prefixes) - 1] / np.array(prefixes)
-        else:
-            out[start : start + WALK_ROWS, 0] = h.mean(axis=1)
+        out[start : start + WALK_ROWS] = mean_lengths(K.path_lengths(x[start : start + WALK_ROWS], forest), prefixes)
     return out
 
 
@@ -542,9 +545,9 @@ def _score_cogroup(rows: DataFrame, model: ForestModel, per_tree: bool, prefixes
         .agg(F.count(F.lit(1)).alias("_sg_rows"))
         .select(*g, F.greatest(F.lit(1), F.ceil(F.col("_sg_rows") / per_task)).cast("int").alias("_sg_slices"))
     )
-    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns if c not in spec.feature_cols])
+    content = F.xxhash64(*[F.col(c) for c in rows.columns if c not in spec.feature_cols])
     salted_rows = join_small(rows, slices, g, "inner").withColumn(
-        "_sg_salt", F.pmod(row_hash, F.col("_sg_slices")).cast("int")
+        "_sg_salt", F.pmod(content, F.col("_sg_slices")).cast("int")
     ).drop("_sg_slices")
     salted_forests = join_groups(_packed_forests(model), slices, g, "inner").select(
         "*", F.explode(F.sequence(F.lit(0), F.col("_sg_slices") - 1)).alias("_sg_salt")

@@ -1,4 +1,4 @@
-"""The two per-task kernels of the Isolation Forest: growing one tree and walking trees.
+"""The per-task kernels of the Isolation Forest: drawing samples, growing trees and walking them.
 
 Everything else (sampling, grouping, normalising, labelling, joining) is Spark.
 These functions see at most one tree's sample (``psi`` rows) or one Arrow batch of
@@ -83,6 +83,21 @@ def tree_draws(seed: int, group_hash: int, tree_id: int, height: int) -> tuple[n
     return rng.random(size), rng.random(size)
 
 
+def sample_draws(row_draw: np.ndarray, tree_id: int) -> np.ndarray:
+    """Each row's draw for a tree, as ``xxhash64(row hash, tree id)`` gives it in Spark.
+
+    ``row_draw`` is ``xxhash64(row hash)``. The hash takes in one value after the other, so
+    only the step for the tree id is left.
+    """
+    a, b, c = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+    h = row_draw.view(np.uint64) + np.uint64(0x27D4EB2F165667C5 + 4)
+    h ^= np.array([tree_id], dtype=np.uint64) * a
+    h = ((h << np.uint64(23)) | (h >> np.uint64(41))) * b + c
+    h = (h ^ (h >> np.uint64(33))) * b
+    h = (h ^ (h >> np.uint64(29))) * c
+    return h ^ (h >> np.uint64(32))
+
+
 NODE_COLUMNS = ["node_id", "depth", "kind", "n_rows", "feature", "split"]
 
 
@@ -183,6 +198,51 @@ def grow_trees(
     return np.vstack(parts)
 
 
+def grow_ordered(
+    x: np.ndarray, picked: np.ndarray, u_split: np.ndarray, limit: int, variant: str = RAW
+) -> np.ndarray:
+    """``grow_trees`` for a single feature whose values ``x`` are finite and sorted.
+
+    ``picked`` holds each tree's sample as ascending positions in ``x`` (trees x rows). The
+    rows of a node then lie side by side, so a split is one search instead of one comparison
+    per row.
+    """
+    trees, size = picked.shape
+    values = x[picked]
+    # How many rows of the tree's sample lie before each position of x.
+    before = np.zeros((trees, x.size + 1), dtype=np.int32)
+    before[np.arange(trees)[:, None], picked + 1] = 1
+    np.cumsum(before, axis=1, out=before)
+    tree, node = np.arange(trees), np.ones(trees, dtype=np.int64)
+    first, end = np.zeros(trees, dtype=np.int64), np.full(trees, size)
+    parts: list[np.ndarray] = []
+
+    def add(which: np.ndarray, level: int, kind: int, split: np.ndarray | float = np.nan) -> None:
+        part = np.empty((int(which.sum()), 7))
+        part[:, 0], part[:, 1], part[:, 2], part[:, 3] = tree[which], node[which], level, kind
+        part[:, 4], part[:, 5], part[:, 6] = (end - first)[which], 0 if kind == KIND_SPLIT else -1, split
+        parts.append(part)
+
+    depth = 0
+    while tree.size:
+        low, high = values[tree, first], values[tree, end - 1]
+        inner = (end - first > 1) & (depth < limit)
+        if variant == STANDARD:
+            inner &= high > low
+        split = (low + (high - low) * u_split[tree, node])[inner]
+        add(~inner, depth, KIND_LEAF)
+        add(inner, depth, KIND_SPLIT, split)
+        tree, node, first, end = tree[inner], node[inner], first[inner], end[inner]
+        middle = before[tree, np.searchsorted(x, split)]
+        tree, node = np.concatenate((tree, tree)), np.concatenate((2 * node, 2 * node + 1))
+        first, end = np.concatenate((first, middle)), np.concatenate((middle, end))
+        filled = end > first
+        depth += 1
+        add(~filled, depth, KIND_EMPTY)
+        tree, node, first, end = tree[filled], node[filled], first[filled], end[filled]
+    return np.vstack(parts)
+
+
 @dataclass
 class FlatForest:
     """A forest as compact node arrays, trees one after another.
@@ -279,3 +339,42 @@ def path_lengths(x: np.ndarray, forest: FlatForest) -> np.ndarray:
         value = column if feature is None else x[rows, feature[flat]]
         flat = left[flat] + (value >= split[flat])
     return forest.terminal[flat]
+
+
+@dataclass
+class PathSteps:
+    """A forest on a single feature, as one step function per tree.
+
+    Read from left to right, a tree's terminal nodes and splits alternate, and its splits
+    never fall. So a row stops at the terminal node that follows all splits up to its value.
+    ``terminal`` holds the path lengths and ``split`` the splits in that order, trees one
+    after another; ``last`` marks each tree's last terminal node.
+    """
+
+    terminal: np.ndarray
+    split: np.ndarray
+    last: np.ndarray
+
+
+def path_steps(nodes: np.ndarray, variant: str = RAW) -> PathSteps:
+    """The step functions of trees that ``grow_ordered`` returned."""
+    tree, node, depth, kind, n_rows, _, split = nodes.T
+    width = np.exp2(depth)
+    order = np.argsort(tree + (node - width + 0.5) / width)
+    tree, depth, kind, n_rows, split = tree[order], depth[order], kind[order], n_rows[order], split[order]
+    stop = kind != KIND_SPLIT
+    terminal = depth + np.where(kind == KIND_LEAF, leaf_corrections(n_rows, variant), 0.0)
+    return PathSteps(terminal[stop], split[~stop], np.append(tree[1:] != tree[:-1], True)[stop])
+
+
+def stepped_lengths(x: np.ndarray, steps: PathSteps) -> np.ndarray:
+    """``path_lengths`` of the values ``x``, found by one search per split instead of one walk per row."""
+    n, trees = x.size, int(steps.last.sum())
+    order = np.argsort(x)
+    # How many rows lie before the end of each step, counted on from tree to tree.
+    ends = np.full(steps.terminal.size, n)
+    ends[~steps.last] = np.searchsorted(x[order], steps.split)
+    ends += n * (np.cumsum(steps.last) - steps.last)
+    lengths = np.empty((n, trees))
+    lengths[order] = np.repeat(steps.terminal, np.diff(ends, prepend=0)).reshape(trees, n).T
+    return lengths

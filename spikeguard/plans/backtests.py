@@ -16,9 +16,10 @@ from spikeguard.ml.detector import IsolationForestDetector
 from spikeguard.operators.cleaning import BAR_KEY
 from spikeguard.operators.evaluate import contamination_baseline
 from spikeguard.operators.flags import attach_flags
-from spikeguard.operators.forest import ForestSpec, fit_forest
+from spikeguard.operators.forest import ForestSpec, raw_score
+from spikeguard.operators.group_forests import fit_and_score
 from spikeguard.operators.reasons import explain_rows
-from spikeguard.operators.scoring import apply_bounds, detect, label, score_rows
+from spikeguard.operators.scoring import detect, label
 from spikeguard.plans.detection import FLAGSHIP_SUBSAMPLE, FLAGSHIP_TREES, SEED, flagship_spec, staged_daily
 from spikeguard.session import reliable, work_path
 from spikeguard.sources.tables import BAR_PRICE_COLUMNS, read_flags
@@ -34,33 +35,27 @@ def walk_forward_detection(
     A symbol's first year has nothing to train on and gives no rows. Later years never
     change the scores of a year: its forest draws from its own training bars alone.
 
-    Each bar is scored once for every later year of its symbol, since those scores set
-    the bounds. The work grows with the bars times the years of history.
+    The bounds need each bar's score under the forest of every later year of its symbol, so
+    the work grows with the bars times the years of history. What is stored doesn't: each
+    forest lives only in the task that fits it, and only the year's own bars leave that task.
     """
     bars = staged_daily(spark, data_dir, "open").withColumn("own_year", utc_year(F.col("ts")))
     years = bars.groupBy("symbol").agg(F.sort_array(F.collect_set("own_year")).alias("years"))
     used_in = F.filter("years", lambda y: (y >= F.col("own_year")) & (y > F.get("years", F.lit(0))))
-    placed = reliable(
+    placed = (
         join_small(bars, years, ["symbol"])
         .select(*BAR_KEY, "open", "own_year", F.explode(used_in).alias("year"))
-        .select(*BAR_KEY, "open", "year", (F.col("own_year") < F.col("year")).alias("is_training")),
-        "yearly-bars",
+        .select(*BAR_KEY, "open", "year", (F.col("own_year") < F.col("year")).alias("is_training"))
     )
     spec = ForestSpec(
         features=("open",), by=("symbol", "year"), key=("ts",), trees=trees, subsample=subsample, seed=seed
     )
-    model = fit_forest(placed.where("is_training"), spec)
-    scored = reliable(score_rows(placed, model), "yearly-scores")
-    training = reliable(
-        scored.where("is_training")
-        .groupBy("symbol", "year")
-        .agg(F.count(F.lit(1)).alias("n_train"), F.min("raw_score").alias("min_raw"), F.max("raw_score").alias("max_raw")),
-        "yearly-bounds",
-    )
-    by = ["symbol", "year"]
-    out = apply_bounds(scored.where(~F.col("is_training")), training, by)
-    return join_small(out, training.select(*by, "n_train"), by).select(
-        *BAR_KEY, "open", "n_train", "raw_score", "norm_score", label(F.col("norm_score")).alias("anomaly_label")
+    scored = reliable(fit_and_score(placed, spec, training="is_training"), "yearly-scores")
+    # The longest path gives the smallest score.
+    low, high, raw = (raw_score(F.col(c)) for c in ("longest_path", "shortest_path", "mean_path"))
+    norm = F.when(high > low, (raw - low) / (high - low)).otherwise(F.lit(0.0))
+    return scored.select(*BAR_KEY, "open", "n_train", raw.alias("raw_score"), norm.alias("norm_score")).withColumn(
+        "anomaly_label", label(F.col("norm_score"))
     )
 
 
