@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from spikeguard.functions.columns import join_small, uniform
 from spikeguard.operators import isolation_kernels as K
-from spikeguard.operators.forest import ForestSpec, fit_forest, raw_score, score_paths
+from spikeguard.operators.forest import ForestSpec, fit_forest, raw_score
+from spikeguard.operators.group_forests import fit_and_score
 from spikeguard.operators.quantiles import exact_quantiles
 from spikeguard.operators.scoring import label, score_rows
 from spikeguard.session import reliable
@@ -107,8 +108,7 @@ def sweep_agreement(
     by = list(spec.by)
     scored, cells = df, {}
     for psi in subsamples:
-        model = fit_forest(df, replace(spec, trees=max(tree_counts), subsample=psi))
-        scored = score_paths(scored, model, prefixes=tuple(tree_counts), n_rows=model.n_rows if scored is df else None)
+        scored = fit_and_score(scored, replace(spec, trees=max(tree_counts), subsample=psi), tuple(tree_counts))
         for trees in tree_counts:
             cells[trees, psi] = f"_sg_s{len(cells)}"
             scored = scored.withColumn(cells[trees, psi], raw_score(F.col(f"mean_path_{trees}")))

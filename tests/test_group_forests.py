@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spikeguard.operators import forest, group_forests
 from spikeguard.operators import isolation_kernels as K
+from spikeguard.operators.evaluate import sweep_agreement
 from spikeguard.operators.forest import ForestSpec, fit_forest, score_paths
 from spikeguard.operators.group_forests import fit_and_score
 from spikeguard.plans import backtests
@@ -60,3 +61,9 @@ def test_backtest_stores_no_forest(spark, bars, no_stored_forests, monkeypatch):
     monkeypatch.setattr(backtests, "staged_daily", lambda *_: days)
     got = backtests.walk_forward_detection(spark, "", trees=3, subsample=16).groupBy("n_train").count()
     assert sorted(map(tuple, got.collect())) == [(122, 122), (244, 56)]
+
+
+def test_sweep_stores_no_forest(bars, no_stored_forests):
+    spec = ForestSpec(features=("open",), by=("symbol",), key=("ts",))
+    cells = sweep_agreement(bars.withColumn("other", F.lit(1)), "other", spec, (2, 4), (8, 16)).toPandas()
+    assert len(cells) == 12 and set(cells["n_rows"]) == {300, 151, 1}
