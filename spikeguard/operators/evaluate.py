@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from spikeguard.functions.columns import join_small, uniform
 from spikeguard.operators import isolation_kernels as K
-from spikeguard.operators.forest import ForestSpec, fit_forest, raw_score
+from spikeguard.operators.forest import ForestSpec, raw_score
 from spikeguard.operators.group_forests import fit_and_score
 from spikeguard.operators.quantiles import exact_quantiles
-from spikeguard.operators.scoring import label, score_rows
+from spikeguard.operators.scoring import fit_and_score_rows, label
 from spikeguard.session import reliable
 
 CONTAMINATION = 0.01
@@ -44,10 +44,7 @@ def contamination_baseline(
     """
     spec = ForestSpec(features=tuple(features), by=tuple(by), key=tuple(key), trees=trees,
                       subsample=subsample, variant=K.STANDARD, seed=seed)
-    model = fit_forest(df, spec)
-    scored = reliable(
-        score_rows(df, model, n_rows=model.n_rows).drop("mean_path").withColumnRenamed("raw_score", "score")
-    )
+    scored = reliable(fit_and_score_rows(df, spec).drop("mean_path").withColumnRenamed("raw_score", "score"))
     keys = list(by) if by else None
     src = scored if keys else scored.withColumn("_sg_one", F.lit(0))
     keys = keys or ["_sg_one"]

@@ -7,12 +7,15 @@ unpartitioned window, and never by collecting scores.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikeguard.functions.columns import join_small
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.operators.forest import GROUP_ALL, ForestModel, ForestSpec, fit_forest, raw_score, sample_sizes, score_paths
+from spikeguard.operators.group_forests import fit_and_score
 from spikeguard.session import reliable
 
 _ONE_GROUP = "_sg_one"
@@ -74,6 +77,19 @@ def score_rows(df: DataFrame, model: ForestModel, strategy: str = "auto", n_rows
     )
 
 
+def fit_and_score_rows(df: DataFrame, spec: ForestSpec) -> DataFrame:
+    """``score_rows`` of ``df`` under forests fitted on these same rows, which are not kept."""
+    by = list(spec.by) or [_ONE_GROUP]
+    rows = df if spec.by else df.withColumn(_ONE_GROUP, F.lit(0))
+    out = fit_and_score(rows, replace(spec, by=tuple(by)))
+    score = raw_score(F.col("mean_path"))
+    if spec.variant == K.STANDARD:
+        sizes = rows.groupBy(*by).agg(F.least(F.count(F.lit(1)), F.lit(spec.subsample)).alias("sample_size"))
+        out = join_small(out, sizes, by)
+        score = raw_score(F.col("mean_path"), K.STANDARD, F.col("sample_size"))
+    return out.withColumn("raw_score", score).select(*df.columns, "mean_path", "raw_score")
+
+
 def normalize_and_label(
     scored: DataFrame,
     by: list[str],
@@ -99,15 +115,19 @@ def normalize_and_label(
     return out.withColumn("anomaly_label", label(F.col("norm_score"), threshold))
 
 
-def detect(df: DataFrame, spec: ForestSpec, strategy: str = "auto") -> tuple[ForestModel, DataFrame]:
+def detect(
+    df: DataFrame, spec: ForestSpec, strategy: str = "auto", keep_forest: bool = True
+) -> tuple[ForestModel | None, DataFrame]:
     """Fit per-group forests on ``df``, score the same rows, normalise per group and label.
 
     The raw scores are checkpointed once because both the bounds and the final
-    rows read them. The model's ``bounds`` are set to the training bounds.
+    rows read them. The model's ``bounds`` are set to the training bounds. Without
+    ``keep_forest`` there is no model, and the forests are never stored.
     """
-    model = fit_forest(df, spec)
-    scored = reliable(score_rows(df, model, strategy, n_rows=model.n_rows))
+    model = fit_forest(df, spec) if keep_forest else None
+    scored = reliable(score_rows(df, model, strategy, n_rows=model.n_rows) if model else fit_and_score_rows(df, spec))
     by = list(spec.by)
     bounds = score_bounds(scored, by)
-    model.bounds = bounds
+    if model:
+        model.bounds = bounds
     return model, normalize_and_label(scored, by, "batch", bounds)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spikeguard.operators import forest, group_forests
 from spikeguard.operators import isolation_kernels as K
-from spikeguard.operators.evaluate import sweep_agreement
+from spikeguard.operators.evaluate import contamination_baseline, sweep_agreement
 from spikeguard.operators.forest import ForestSpec, fit_forest, score_paths
 from spikeguard.operators.group_forests import fit_and_score
 from spikeguard.plans import backtests
@@ -67,3 +67,8 @@ def test_sweep_stores_no_forest(bars, no_stored_forests):
     spec = ForestSpec(features=("open",), by=("symbol",), key=("ts",))
     cells = sweep_agreement(bars.withColumn("other", F.lit(1)), "other", spec, (2, 4), (8, 16)).toPandas()
     assert len(cells) == 12 and set(cells["n_rows"]) == {300, 151, 1}
+
+
+def test_baseline_stores_no_forest(bars, no_stored_forests):
+    flagged = contamination_baseline(bars, ["open"], ["symbol"], ["ts"], 0.05, trees=10, subsample=64).toPandas()
+    assert len(flagged) == 452 and 0 < (flagged["baseline_label"] == -1).sum() <= 24
