@@ -20,19 +20,43 @@ FINALISTS = 20
 
 # A core lies in a plane where a column, without what the others explain, has less than this share of its length left.
 FLAT = 1e-11
+# Above this share, distances may come from the columns' products, which keep half as many digits.
+CLEAR = 1e-3
 
 
-def _distances(x: np.ndarray, core: np.ndarray) -> tuple[float, np.ndarray]:
-    """The determinant of the covariance of the ``core`` rows, and every row's squared distance under it."""
-    mean = x[core].mean(axis=0)
-    spread = x[core] - mean
+def _triangle(x: np.ndarray, core: np.ndarray) -> tuple[float, np.ndarray, np.ndarray | None]:
+    """The determinant of the covariance of the ``core`` rows, their mean, and the triangle that measures distances.
+
+    Without volume the determinant is 0 and there is no triangle.
+    """
+    rows = x[core]
+    mean = rows.mean(axis=0)
+    spread = rows - mean
+    products = spread.T @ spread
+    lengths = np.sqrt(products.diagonal())
+    if (lengths > 0).all():
+        # Where the columns are clearly independent, their products lose nothing that matters.
+        try:
+            relative = np.linalg.cholesky(products / np.outer(lengths, lengths))
+        except np.linalg.LinAlgError:
+            relative = None
+        if relative is not None and relative.diagonal().min() > CLEAR:
+            triangle = (relative * lengths[:, None]).T
+            return float(np.prod(triangle.diagonal() ** 2 / len(core))), mean, triangle
     # The triangle of the rows keeps very different spreads apart, where the covariance would round them off.
     triangle = np.linalg.qr(spread, mode="r")
     left = np.abs(triangle.diagonal())
     if (left <= FLAT * np.linalg.norm(spread, axis=0)).any():
-        return 0.0, np.zeros(len(x))
-    standard = np.linalg.solve(triangle.T, (x - mean).T)
-    return float(np.prod(left**2 / len(core))), len(core) * (standard**2).sum(axis=0)
+        return 0.0, mean, None
+    return float(np.prod(left**2 / len(core))), mean, triangle
+
+
+def _squares(x: np.ndarray, size: int, mean: np.ndarray, triangle: np.ndarray | None) -> np.ndarray:
+    """Every row's squared distance from a core of ``size`` rows."""
+    if triangle is None:
+        return np.zeros(len(x))
+    standard = np.linalg.inv(triangle).T @ (x - mean).T
+    return size * np.einsum("ij,ij->j", standard, standard)
 
 
 def tightest_half(x: np.ndarray, seed: int = 0, starts: int = STARTS) -> tuple[np.ndarray, np.ndarray] | None:
@@ -45,27 +69,26 @@ def tightest_half(x: np.ndarray, seed: int = 0, starts: int = STARTS) -> tuple[n
     x = (x - np.median(x, axis=0)) / scale
     rng = np.random.default_rng(seed)
 
-    def nearest(core: np.ndarray) -> tuple[float, np.ndarray]:
-        determinant, squares = _distances(x, core)
-        return determinant, np.argpartition(squares, size - 1)[:size]
+    def nearest(taken: int, mean: np.ndarray, triangle: np.ndarray | None) -> np.ndarray:
+        return np.argpartition(_squares(x, taken, mean, triangle), size - 1)[:size]
 
     tried = []
     for _ in range(starts):
         order, taken = rng.permutation(n), width + 1
-        while _distances(x, order[:taken])[0] == 0.0:
+        while (found := _triangle(x, order[:taken]))[0] == 0.0:
             # Rows in one plane give no distances: take more of them.
             if taken >= n:
                 return None
             taken *= 2
-        core = order[:taken]
         for _ in range(2):
-            _, core = nearest(core)
-        tried.append((_distances(x, core)[0], len(tried), core))
+            core = nearest(taken, *found[1:])
+            taken, found = size, _triangle(x, core)
+        tried.append((found[0], len(tried), core))
     best = None
     for determinant, _, core in sorted(tried)[:FINALISTS]:
         while determinant > 0:
-            _, core = nearest(core)
-            smaller = _distances(x, core)[0]
+            core = nearest(size, *_triangle(x, core)[1:])
+            smaller = _triangle(x, core)[0]
             if smaller >= determinant * (1 - 1e-12):
                 break
             determinant = smaller
@@ -76,7 +99,7 @@ def tightest_half(x: np.ndarray, seed: int = 0, starts: int = STARTS) -> tuple[n
         return None
     inside = np.zeros(n, dtype=bool)
     inside[core] = True
-    return inside, np.sqrt(_distances(x, core)[1])
+    return inside, np.sqrt(_squares(x, size, *_triangle(x, core)[1:]))
 
 
 def robust_distances(rows: DataFrame, features: list[str], by: str, percentile: float = 99.0) -> DataFrame:

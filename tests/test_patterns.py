@@ -108,6 +108,14 @@ def test_core_is_the_tightest_half_and_ignores_outliers():
     assert robust.tightest_half(plane) is None
 
 
+def test_search_for_the_core_measures_all_rows_twice_per_start(monkeypatch):
+    measured = []
+    squares = robust._squares
+    monkeypatch.setattr(robust, "_squares", lambda *a: measured.append(1) or squares(*a))
+    robust.tightest_half(np.random.default_rng(0).normal(size=(400, 3)), starts=100)
+    assert len(measured) < 2 * 100 + robust.FINALISTS * 30
+
+
 def test_robust_distances_of_stored_bars(spark, small_dir):
     got = patterns.robust_distance(spark, small_dir).toPandas()
     assert len(got) and not got[patterns.MOVE_FEATURES].isna().any().any()
