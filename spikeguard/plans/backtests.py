@@ -155,8 +155,8 @@ def detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = staged_daily(spark, data_dir, *BAR_PRICE_COLUMNS)
     baseline = contamination_baseline(bars.select(*BAR_KEY, "open"), ["open"], ["symbol"], ["ts"])
     labelled = {
-        "flagship": detect(bars.select(*BAR_KEY, "open"), flagship_spec())[1],
-        "four_prices": detect(bars, flagship_spec(features=tuple(BAR_PRICE_COLUMNS)))[1],
+        "flagship": detect(bars.select(*BAR_KEY, "open"), flagship_spec(), keep_forest=False)[1],
+        "four_prices": detect(bars, flagship_spec(features=tuple(BAR_PRICE_COLUMNS)), keep_forest=False)[1],
         "baseline": baseline.withColumnRenamed("baseline_label", "anomaly_label"),
         "daily_moves": score_moves(bars, work_path(spark, "move-detector")),
     }

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spikeguard.operators import forest, group_forests
+from spikeguard.operators import forest, group_forests, scoring
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.operators.evaluate import contamination_baseline, sweep_agreement
 from spikeguard.operators.forest import ForestSpec, fit_forest, score_paths
@@ -72,3 +72,9 @@ def test_sweep_stores_no_forest(bars, no_stored_forests):
 def test_baseline_stores_no_forest(bars, no_stored_forests):
     flagged = contamination_baseline(bars, ["open"], ["symbol"], ["ts"], 0.05, trees=10, subsample=64).toPandas()
     assert len(flagged) == 452 and 0 < (flagged["baseline_label"] == -1).sum() <= 24
+
+
+def test_labels_without_a_stored_forest(bars, no_stored_forests):
+    spec = ForestSpec(features=("open", "close"), by=("symbol",), key=("ts",), trees=4, subsample=16)
+    model, labelled = scoring.detect(bars, spec, keep_forest=False)
+    assert model is None and set(labelled.toPandas()["anomaly_label"]) == {1, -1}
