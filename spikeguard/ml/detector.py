@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from spikeguard.functions.columns import all_finite, join_groups
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.operators.forest import ForestModel, ForestSpec, fit_forest
-from spikeguard.operators.scoring import normalize_and_label, score_bounds, score_rows
+from spikeguard.operators.scoring import fit_and_score_rows, normalize_and_label, score_bounds, score_rows
 from spikeguard.session import reliable
 
 SCORES = ["mean_path", "raw_score"]
@@ -153,7 +153,11 @@ class IsolationForestDetectorModel(Model, _DetectorParams, MLWritable, MLReadabl
         """Per group, the smallest and largest score of the training rows, which are scored when first asked for."""
         forest = self.forest
         if forest.bounds is None and self._training_rows is not None:
-            scored = score_rows(self._training_rows, forest, n_rows=forest.n_rows)
+            if forest.spec.by and forest.forest_bytes() > forest.spec.broadcast_limit_bytes:
+                # Growing the trees again beside the rows costs less than moving all their nodes there.
+                scored = fit_and_score_rows(self._training_rows, forest.spec)
+            else:
+                scored = score_rows(self._training_rows, forest, n_rows=forest.n_rows)
             forest.bounds = reliable(score_bounds(scored, list(forest.spec.by)), "training-bounds")
         return forest.bounds
 

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from spikeguard.ml.detector import IsolationForestDetector
 from spikeguard.operators import forest, group_forests, scoring
 from spikeguard.operators import isolation_kernels as K
 from spikeguard.operators.evaluate import contamination_baseline, sweep_agreement
@@ -78,3 +79,13 @@ def test_labels_without_a_stored_forest(bars, no_stored_forests):
     spec = ForestSpec(features=("open", "close"), by=("symbol",), key=("ts",), trees=4, subsample=16)
     model, labelled = scoring.detect(bars, spec, keep_forest=False)
     assert model is None and set(labelled.toPandas()["anomaly_label"]) == {1, -1}
+
+
+def test_training_bounds_do_not_move_the_nodes_of_a_large_forest(bars, monkeypatch):
+    finite = bars.where(F.col("open") < 1e9)
+    model = IsolationForestDetector(numTrees=4, subsampleSize=16).fit(finite)
+    expected = model.copy().trainingBounds.orderBy("symbol").collect()
+    model.forest.bounds = None
+    monkeypatch.setattr(forest.ForestModel, "forest_bytes", lambda self: 1 << 40)
+    monkeypatch.setattr(forest, "_packed_forests", None)
+    assert model.trainingBounds.orderBy("symbol").collect() == expected
